@@ -1,10 +1,11 @@
 """Runnable jobs over a folder of landed input tables.
 
 Each job takes a Spark session and the folder holding the landed tables
-(``quote_lines``, ``listing_lines``, ``universe_lists``, ``constituent_pages``,
-``fetch_replies`` as Parquet) and returns a DataFrame.  Jobs that build
+(``quote_lines``, ``listing_lines``, ``universe_lists``, ``constituent_pages``
+and ``fetch_replies`` as Parquet) and returns a DataFrame.  Jobs that build
 warehouse tables write them under a fresh folder inside the session's shared
-checkpoint folder and return what they wrote, read back.
+checkpoint folder and return what they wrote, read back.  The run timestamp of
+a job is the latest landing time of its inputs, so reruns are reproducible.
 """
 
 from __future__ import annotations
@@ -14,15 +15,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.operators import checks, envelopes, reconcile
 from closingbell.operators import staging as stg
 from closingbell.operators import star, windows
-from closingbell.operators.contracts import CANDLE_COLUMNS, DAILY, HISTORY, validate_candles, validate_listings
+from closingbell.operators.contracts import (
+    CANDLE_COLUMNS,
+    DAILY,
+    HISTORY,
+    LISTING_COLUMNS,
+    validate_candles,
+    validate_listings,
+)
+from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
 from closingbell.plans import loads
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
 from closingbell.sources import raw, tables
 
+CONTRACT_CANDLE_OUTPUT = [*CANDLE_COLUMNS, "doc_path", "pos", "reject_reason"]
+CONTRACT_LISTING_OUTPUT = ["doc_path", "pos", *LISTING_COLUMNS, "reject_reason"]
+NATURAL_FACT = star.FACT_COLUMNS
+DEFAULT_SOURCE = "eodfeed"
+
 
 def _inputs(spark: SparkSession, folder: str):
     prepare_session(spark)
@@ -33,21 +48,513 @@ def _inputs(spark: SparkSession, folder: str):
     )
 
 
-def run_timestamp(quote_lines: DataFrame) -> dt.datetime:
+def run_timestamp(lines: DataFrame) -> dt.datetime:
     """A deterministic run timestamp: the latest landing time of the inputs."""
-    return quote_lines.agg(F.max("landed_at").alias("t")).first().t
+    return lines.agg(F.max("landed_at").alias("t")).first().t
+
 
+def _replay(spark: SparkSession, folder: str):
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    wh, reports = replay_layers(spark, q, l, u, fresh_root(spark, "replay"), run_ts)
+    return wh, reports, run_ts
 
-# ------------------------------------------------------------ flagship
+
+# ------------------------------------------------------------------ marts
 
 
 def performance_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the warehouse from the landed documents and return the
     performance mart: per security its latest close and 30/60/90/180
     trading-day returns."""
-    q, l, u = _inputs(spark, folder)
-    wh, _ = replay_layers(spark, q, l, u, fresh_root(spark, "replay"), run_timestamp(q))
+    wh, _, _ = _replay(spark, folder)
     return loads.mart_rows(wh)
 
 
-replay_layers_job = performance_snapshot_job
+def replay_layers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild staging, the star schema and the mart into a fresh root; the mart rows."""
+    wh, _, _ = _replay(spark, folder)
+    return loads.mart_rows(wh)
+
+
+def _final_staging(spark: SparkSession, folder: str):
+    q, l, u = _inputs(spark, folder)
+    return stg.staging_candles(q, u), stg.staging_listings(l), q
+
+
+def _natural_fact(spark: SparkSession, folder: str) -> DataFrame:
+    candles, listings, _ = _final_staging(spark, folder)
+    return star.natural_fact(candles, listings)
+
+
+def _priced(spark: SparkSession, folder: str, price: str) -> DataFrame:
+    candles, listings, _ = _final_staging(spark, folder)
+    facts = star.natural_fact(candles, listings)
+    attrs = star.securities(listings).select("symbol", "cik", "sector", "sub_industry")
+    return facts.join(attrs, ["symbol", "cik"])
+
+
+def _snapshot(spark: SparkSession, folder: str, price: str, horizons) -> DataFrame:
+    q = tables.quote_lines(spark, folder)
+    run_ts = run_timestamp(q)
+    cand = windows.snapshot_candidates(_priced(spark, folder, price), horizons, price)
+    return cand.where(~F.col("invalid_return")).select(
+        "symbol",
+        "cik",
+        "sector",
+        F.col("sub_industry").alias("industry"),
+        F.col("latest_close").cast("decimal(12,4)").alias("latest_close"),
+        *[F.col(f"perf_{n}td") for n in horizons],
+        "as_of_date",
+        F.lit(run_ts).cast("timestamp").alias("refreshed_at"),
+    )
+
+
+def adjusted_performance_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The performance snapshot on adjusted close, so splits do not look like losses."""
+    return _snapshot(spark, folder, "adjusted_close", windows.DEFAULT_HORIZONS)
+
+
+def sector_performance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and industry of the latest snapshot: securities covered and
+    the average 30- and 180-day returns."""
+    snap = _snapshot(spark, folder, "close", windows.DEFAULT_HORIZONS)
+    return snap.groupBy("sector", "industry").agg(
+        F.count(F.lit(1)).alias("securities"),
+        F.avg(F.col("perf_30td").cast("double")).alias("avg_perf_30td"),
+        F.avg(F.col("perf_180td").cast("double")).alias("avg_perf_180td"),
+        F.max("as_of_date").alias("latest_as_of"),
+    )
+
+
+def performance_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 30/60/90/180 trading-day returns on every trading date of every security."""
+    return windows.performance_history(_natural_fact(spark, folder))
+
+
+def lag_close_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact row with the close 30, 60, 90 and 180 rows earlier."""
+    return windows.lag_close(_natural_fact(spark, folder))
+
+
+def recency_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact row numbered from its security's newest date."""
+    return windows.recency_rank(_natural_fact(spark, folder))
+
+
+def latest_per_security_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's newest fact row, when it has a close 30 rows earlier."""
+    return windows.latest_per_security(_natural_fact(spark, folder))
+
+
+def simple_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily simple return of each fact row against the security's previous row."""
+    return windows.simple_returns(_natural_fact(spark, folder))
+
+
+# ------------------------------------------------------------------ star schema
+
+
+def join_dimension_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging candles joined to securities (every CIK of the ticker) and dates."""
+    return _natural_fact(spark, folder)
+
+
+def curate_full_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage everything, build both dimensions and the fact; the fact in natural terms."""
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    wh = Warehouse(spark, fresh_root(spark, "curate-full"))
+    loads.stage_listing(wh, l, run_ts)
+    loads.stage_history(wh, q, u, run_ts)
+    loads.stage_daily_all(wh, q, run_ts)
+    loads.curate_full(wh, run_ts)
+    return loads.fact_rows(wh)
+
+
+def _history_warehouse(spark: SparkSession, folder: str, label: str):
+    """A warehouse whose staging holds history and listings, curated in full."""
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    wh = Warehouse(spark, fresh_root(spark, label))
+    loads.stage_listing(wh, l, run_ts)
+    loads.stage_history(wh, q, u, run_ts)
+    loads.curate_full(wh, run_ts)
+    return wh, q, run_ts
+
+
+def curate_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
+    """After a full curation of history, stage every daily file and add the
+    facts past the high-water mark; the fact rows this run added."""
+    wh, q, run_ts = _history_warehouse(spark, folder, "curate-incremental")
+    loads.stage_daily_all(wh, q, run_ts)
+    before = wh.read("curated.fact_stock_prices").select("stock_price_sk")
+    loads.curate_incremental(wh, run_ts)
+    added = wh.read("curated.fact_stock_prices").join(before, "stock_price_sk", "left_anti")
+    sec = wh.read("curated.dim_stock_meta").select(F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik")
+    dates = wh.read("curated.dim_trade_date").select(F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date"))
+    return added.join(sec, "symbol_sk").join(dates, "trade_date_sk").select(*NATURAL_FACT)
+
+
+def high_water_mark_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest date with a fact row after curating the history backfill."""
+    q, l, u = _inputs(spark, folder)
+    history = stg.first_candles(stg.history_candidates(q, u)).select(*CANDLE_COLUMNS)
+    fact = star.natural_fact(history, stg.staging_listings(l))
+    return fact.agg(F.max("trade_date").alias("mark"))
+
+
+def after_high_water_mark_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging candles (after every daily file) dated after the history fact's mark."""
+    mark = high_water_mark_job(spark, folder).first().mark
+    candles, _, _ = _final_staging(spark, folder)
+    if mark is None:
+        return candles.limit(0)
+    return candles.where(F.col("trade_date") > F.lit(mark))
+
+
+def dim_security_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging listings and the security dimension; its natural columns."""
+    q, l, _ = _inputs(spark, folder)
+    run_ts = run_timestamp(l)
+    wh = Warehouse(spark, fresh_root(spark, "dim-security"))
+    loads.stage_listing(wh, l, run_ts)
+    loads.load_dim_security(wh, run_ts)
+    return wh.read("curated.dim_stock_meta").select(*star.SECURITY_COLUMNS)
+
+
+def dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging candles and the date dimension; its natural columns."""
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    wh = Warehouse(spark, fresh_root(spark, "dim-date"))
+    loads.stage_history(wh, q, u, run_ts)
+    loads.stage_daily_all(wh, q, run_ts)
+    loads.load_dim_date(wh, run_ts)
+    return wh.read("curated.dim_trade_date").select("date", "day", "month", "year", "day_of_week")
+
+
+def join_star_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact joined back to both dimensions as one wide view."""
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    wh = Warehouse(spark, fresh_root(spark, "join-star"))
+    loads.stage_listing(wh, l, run_ts)
+    loads.stage_history(wh, q, u, run_ts)
+    loads.stage_daily_all(wh, q, run_ts)
+    loads.curate_full(wh, run_ts)
+    wide = star.join_star(
+        wh.read("curated.fact_stock_prices"), wh.read("curated.dim_stock_meta"), wh.read("curated.dim_trade_date")
+    )
+    return wide.select(
+        *NATURAL_FACT, "name", "sector", "sub_industry", "day", "month", "year", "day_of_week"
+    )
+
+
+def audit_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Security dimension loaded at t1 from all but the newest listing snapshot,
+    then at t2 from all snapshots: each pair keeps the stamp of its first load."""
+    _, l, _ = _inputs(spark, folder)
+    t1 = run_timestamp(l)
+    t2 = t1 + dt.timedelta(days=1)
+    newest = l.select(raw.path_snapshot().alias("s")).agg(F.max("s")).first()[0]
+    wh = Warehouse(spark, fresh_root(spark, "audit"))
+    loads.stage_listing(wh, l.where(raw.path_snapshot() < F.lit(newest)), t1)
+    loads.load_dim_security(wh, t1)
+    loads.stage_listing(wh, l, t2)
+    loads.load_dim_security(wh, t2)
+    return wh.read("curated.dim_stock_meta").select("symbol", "cik", "created_at")
+
+
+# ------------------------------------------------------------------ staging
+
+
+def stage_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill staging candles from the stored history documents; the table."""
+    q, _, u = _inputs(spark, folder)
+    wh = Warehouse(spark, fresh_root(spark, "stage-history"))
+    loads.stage_history(wh, q, u, run_timestamp(q))
+    return wh.read("staging.stocks")
+
+
+def stage_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging listings from every stored snapshot; the table."""
+    _, l, _ = _inputs(spark, folder)
+    wh = Warehouse(spark, fresh_root(spark, "stage-listing"))
+    loads.stage_listing(wh, l, run_timestamp(l))
+    return wh.read("staging.stocks_meta")
+
+
+def stage_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily staging load for the newest business date after history
+    and every earlier date; the rows that run inserted."""
+    q, _, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    dates = loads.daily_path_dates(q)
+    wh = Warehouse(spark, fresh_root(spark, "stage-daily"))
+    loads.stage_history(wh, q, u, run_ts)
+    if not dates:
+        return wh.read("staging.stocks").limit(0)
+    last = dates[-1]
+    earlier = q.where(~raw.is_daily() | (raw.path_date() < F.lit(last)))
+    loads.stage_daily_all(wh, earlier, run_ts)
+    before = wh.read("staging.stocks").select("symbol", "trade_date")
+    loads.stage_daily(wh, q, last + dt.timedelta(days=1), run_ts)
+    return wh.read("staging.stocks").join(before, ["symbol", "trade_date"], "left_anti").select(*CANDLE_COLUMNS)
+
+
+def insert_if_absent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging candles from history landed before the daily period, then every
+    valid daily record inserted if its key is new (earliest arrival wins)."""
+    q, _, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    first_daily = q.where(raw.is_daily()).agg(F.min("landed_at")).first()[0]
+    early = q.where(raw.is_history())
+    if first_daily is not None:
+        early = early.where(F.col("landed_at") < F.lit(first_daily))
+    wh = Warehouse(spark, fresh_root(spark, "insert-if-absent"))
+    loads.stage_history(wh, early, u, run_ts)
+    incoming = stg.valid(validate_candles(raw.scan_raw_daily(q).drop("path_domain", "path_date"), DAILY))
+    batch = first_per_key(incoming, stg.CANDLE_KEY, LINE_ARRIVAL).select(*CANDLE_COLUMNS)
+    wh.insert_new("staging.stocks", batch)
+    wh.insert_new("staging.stocks", batch)
+    return wh.read("staging.stocks")
+
+
+def load_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each load of a replay really inserted, per step and target."""
+    wh, _, _ = _replay(spark, folder)
+    log = wh.read("ops.load_log")
+    return log.groupBy("step", "target").agg(F.sum("inserted").cast("bigint").alias("inserted"))
+
+
+def load_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored price document: records inserted, dropped as repeats, or rejected."""
+    q, _, u = _inputs(spark, folder)
+    return reconcile.load_reconciliation(reconcile.price_candidates(q, u))
+
+
+def route_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of rejected price records written by a replay."""
+    wh, _, _ = _replay(spark, folder)
+    return (
+        wh.read("quality.quarantine")
+        .where(F.col("source_kind").isin("history", "daily"))
+        .select("doc_path", "pos", "reject_reason", "record")
+    )
+
+
+def unlisted_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging tickers no listing carries: candle count and date span."""
+    candles, listings, _ = _final_staging(spark, folder)
+    return star.unlisted_candles(candles, listings)
+
+
+def reused_tickers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers mapped to more than one CIK in staging listings."""
+    _, l, _ = _inputs(spark, folder)
+    return star.reused_tickers(stg.staging_listings(l))
+
+
+def late_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows a date-by-date catch-up misses but a full rebuild has: daily
+    candles dated on or before the high-water mark when they arrived."""
+    q, l, u = _inputs(spark, folder)
+    staged = reconcile.staged_with_step(reconcile.price_candidates(q, u))
+    listings = stg.staging_listings(l)
+    late = reconcile.late_staged(staged, listings)
+    keys = listings.select("symbol", "cik").distinct()
+    return late.join(keys, "symbol").select("symbol", "cik", "trade_date", "landed_at")
+
+
+def check_foreign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact and mart rows of a replay whose dimension keys have no parent."""
+    wh, _, _ = _replay(spark, folder)
+    from closingbell.operators.quality import check_foreign_keys
+
+    return check_foreign_keys(
+        wh.read("curated.fact_stock_prices"),
+        wh.read("mart.stock_perf_current"),
+        wh.read("curated.dim_stock_meta"),
+        wh.read("curated.dim_trade_date"),
+    )
+
+
+def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrogate keys of every dimension, fact and mart row after a replay of
+    the history backfill and a second run once the daily files arrived."""
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    root = fresh_root(spark, "surrogate-keys")
+    replay_layers(spark, q.where(raw.is_history()), l, u, root, run_ts)
+    wh, _ = replay_layers(spark, q, l, u, root, run_ts + dt.timedelta(days=1))
+    from closingbell.operators.quality import surrogate_keys
+
+    return surrogate_keys(wh)
+
+
+# ------------------------------------------------------------------ contracts and checks
+
+
+def contract_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored history line validated into a candle or a reject reason."""
+    q, _, _ = _inputs(spark, folder)
+    return validate_candles(raw.scan_raw_history(q).drop("path_domain", "path_symbol"), HISTORY).select(
+        *CONTRACT_CANDLE_OUTPUT
+    )
+
+
+def contract_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored daily line validated into a candle or a reject reason."""
+    q, _, _ = _inputs(spark, folder)
+    return validate_candles(raw.scan_raw_daily(q).drop("path_domain", "path_date"), DAILY).select(
+        *CONTRACT_CANDLE_OUTPUT
+    )
+
+
+def contract_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored listing line validated, labels normalised, CIK cast."""
+    _, l, _ = _inputs(spark, folder)
+    return validate_listings(raw.scan_raw_listing(l).drop("path_domain")).select(*CONTRACT_LISTING_OUTPUT)
+
+
+def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated candles and listings holding a null in a required column."""
+    return checks.check_not_null(
+        contract_history_job(spark, folder), contract_daily_job(spark, folder), contract_listing_job(spark, folder)
+    )
+
+
+def check_unique_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys repeated among valid history and daily lines."""
+    return checks.check_unique(contract_history_job(spark, folder).unionByName(contract_daily_job(spark, folder)))
+
+
+def check_required_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first missing required key of every price line."""
+    q, _, _ = _inputs(spark, folder)
+    return checks.check_required(q)
+
+
+def check_ingestion_type_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose ingestion tag does not match their loader."""
+    q, _, _ = _inputs(spark, folder)
+    return checks.check_ingestion_type(q)
+
+
+def check_volume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line's volume coerced to an integer, with a pass flag."""
+    q, _, _ = _inputs(spark, folder)
+    return checks.check_volume(q)
+
+
+def coerce_integers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumes and CIKs coerced to 64-bit integers."""
+    q, l, _ = _inputs(spark, folder)
+    return checks.coerce_integers(q, l)
+
+
+def quantize_prices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw price value rounded half away from zero to 4 places, or null."""
+    q, _, _ = _inputs(spark, folder)
+    return checks.quantize_prices(q)
+
+
+def parse_dates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's date text and the date it names, if real."""
+    q, _, _ = _inputs(spark, folder)
+    return checks.parse_dates(q)
+
+
+def date_parts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observed trade date split into day, month, year and ISO weekday."""
+    q, _, _ = _inputs(spark, folder)
+    return checks.date_parts_of(q)
+
+
+def parse_ingested_at_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope ingestion times of every landed price and listing document."""
+    q, l, _ = _inputs(spark, folder)
+    return checks.parse_ingested_at(q, l)
+
+
+def normalize_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing labels in lower snake case."""
+    _, l, _ = _inputs(spark, folder)
+    return checks.normalize_labels(l)
+
+
+# ------------------------------------------------------------------ raw scans
+
+
+def scan_raw_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every stored history document with the path's universe and ticker."""
+    q, _, _ = _inputs(spark, folder)
+    return raw.scan_raw_history(q)
+
+
+def scan_raw_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the stored daily documents of the newest business date."""
+    q, _, _ = _inputs(spark, folder)
+    dates = loads.daily_path_dates(q)
+    return raw.scan_raw_daily(q, dates[-1] if dates else dt.date(1970, 1, 1))
+
+
+def scan_raw_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each universe's stored listing document for the newest snapshot date."""
+    _, l, _ = _inputs(spark, folder)
+    newest = l.select(raw.path_snapshot().alias("s")).agg(F.max("s")).first()[0]
+    return raw.scan_raw_listing(l, newest)
+
+
+def scan_universe_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest ticker list of each universe as ordered rows."""
+    _, _, u = _inputs(spark, folder)
+    return raw.scan_universe(u)
+
+
+def universe_semi_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored history documents whose ticker is in its universe's latest list."""
+    q, _, u = _inputs(spark, folder)
+    return raw.universe_semi_join(q, u)
+
+
+def missing_history_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Universe tickers without a landed history document."""
+    q, _, u = _inputs(spark, folder)
+    return raw.missing_history_files(q, u)
+
+
+# ------------------------------------------------------------------ vendor replies
+
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    prepare_session(spark)
+    return tables.fetch_replies(spark, folder)
+
+
+def check_payload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each vendor reply is a usable, non-empty JSON array."""
+    return checks.check_payload(_replies(spark, folder))
+
+
+def landing_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Business date and landing folder of every daily reply."""
+    return envelopes.landing_partitions(_replies(spark, folder))
+
+
+def market_day_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which daily run dates go ahead (weekend business dates are skipped)."""
+    return envelopes.market_day_filter(_replies(spark, folder))
+
+
+def flatten_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of every usable reply."""
+    return envelopes.flatten_envelopes(_replies(spark, folder))
+
+
+def wrap_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable reply packed into a document envelope."""
+    replies = _replies(spark, folder)
+    run_ts = replies.agg(F.max("received_at")).first()[0]
+    return envelopes.wrap_envelopes(replies, DEFAULT_SOURCE, run_ts)
