@@ -22,11 +22,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strict_json_text(text) -> Column:
+    """JSON text with bare NaN/Infinity numbers rewritten as marked strings, so
+    strict JSON functions accept what Python's JSON reader accepts."""
+    return F.regexp_replace(_col(text), _BARE_NONFINITE, f'$1"{NONFINITE_MARK}$2"')
+
+
 def parse_json_text(text) -> Column:
     """Parse JSON text into a VARIANT; null when the text is not valid JSON."""
-    text = _col(text)
-    marked = F.regexp_replace(text, _BARE_NONFINITE, f'$1"{NONFINITE_MARK}$2"')
-    return F.try_parse_json(marked)
+    return F.try_parse_json(strict_json_text(text))
 
 
 def parse_json_object(text) -> Column:
@@ -52,18 +56,19 @@ def json_text(value: Column) -> Column:
     return F.regexp_replace(text, f'^"{NONFINITE_MARK}(.*)"$', "$1")
 
 
+# JSON type by the first character of a value's JSON text; anything else is a number.
+_TYPE_BY_HEAD = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+
+
 def json_type(value: Column) -> Column:
-    """One of string, number, boolean, null, object, array (SQL NULL when absent)."""
+    """One of string, number, boolean, null, object, array (SQL NULL when absent).
+
+    The value is serialised once and its first character looked up, so the
+    type costs one small ``to_json`` per value.
+    """
     head = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(head == '"', "string")
-        .when(head.isin("t", "f"), "boolean")
-        .when(head == "n", "null")
-        .when(head == "{", "object")
-        .when(head == "[", "array")
-        .otherwise("number")
-    )
+    lookup = F.create_map(*[F.lit(x) for pair in _TYPE_BY_HEAD.items() for x in pair])
+    return F.when(value.isNotNull(), F.coalesce(lookup[head], F.lit("number")))
 
 
 def as_string(value: Column) -> Column:

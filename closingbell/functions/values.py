@@ -28,6 +28,13 @@ def quantize_price(value: Column, kind: Column | None = None, text: Column | Non
     return F.when(ok, F.trim(text).try_cast(PRICE_TYPE))
 
 
+def quantize_text(text: Column) -> Column:
+    """A price given as the text of a JSON scalar (strings unquoted, numbers as
+    written or as their shortest double form) rounded half away from zero to 4
+    places; null for null, booleans, other text, NaN and values too large."""
+    return F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast(PRICE_TYPE))
+
+
 def coerce_integer(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """A JSON value coerced to a 64-bit integer the way the record contracts do.
 

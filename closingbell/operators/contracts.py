@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import parse_instant, parse_trade_date, parse_wall_clock
-from closingbell.functions.json_values import as_string, field, json_type, parse_json_object
+from closingbell.functions.json_values import as_string, json_type, strict_json_text
 from closingbell.functions.labels import normalize_label
-from closingbell.functions.values import coerce_integer, quantize_price
+from closingbell.functions.values import coerce_integer, quantize_text
+from closingbell.session import spread_for_cpu
 
 PRICE_FIELDS = ["open", "high", "low", "close", "adjusted_close"]
 
@@ -132,40 +133,33 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _e(key: str) -> str:
-    return f"_e_{key}"
+def _present(keys_col: str, key: str) -> Column:
+    return F.coalesce(F.array_contains(F.col(keys_col), F.lit(key)), F.lit(False))
 
 
-def _r(key: str) -> str:
-    return f"_r_{key}"
+def parse_lines(lines: DataFrame, envelope_keys, record_keys, typed_record_keys) -> DataFrame:
+    """Parse each line's envelope and record once.
 
-
-def with_fields(lines: DataFrame, envelope_keys, record_keys) -> DataFrame:
-    """Parse envelope and record once and expose each needed key as a VARIANT
-    column ``_e_<key>`` / ``_r_<key>`` (SQL NULL when the key is absent)."""
-    parsed = lines.withColumns(
-        {"_env": parse_json_object(F.col("envelope")), "_rec": parse_json_object(F.col("record"))}
+    Adds ``_ek``/``_rk`` (the top-level keys of the envelope and the record;
+    null when the text is not a JSON object), ``_e``/``_r`` (structs of the
+    needed values: JSON text for scalars, strings unquoted) and, for
+    ``typed_record_keys``, VARIANT values whose JSON type matters.  Python's
+    JSON rules apply: a bare NaN is a number and a repeated key keeps its
+    last value.
+    """
+    env_schema = ", ".join(f"`{k}` string" for k in envelope_keys)
+    rec_schema = ", ".join(
+        f"`{k}` {'variant' if k in typed_record_keys else 'string'}" for k in record_keys
+    )
+    lines = spread_for_cpu(lines)
+    return lines.withColumns(
+        {
+            "_ek": F.json_object_keys(F.col("envelope")),
+            "_e": F.from_json(F.col("envelope"), env_schema),
+            "_rk": F.json_object_keys(strict_json_text(F.col("record"))),
+            "_r": F.from_json(F.col("record"), rec_schema),
+        }
     )
-    cols = {_e(k): field(F.col("_env"), k) for k in envelope_keys}
-    cols.update({_r(k): field(F.col("_rec"), k) for k in record_keys})
-    with_values = parsed.withColumns(cols)
-    described = {}
-    for name in [_e(k) for k in envelope_keys] + [_r(k) for k in record_keys]:
-        described[f"{name}_kind"] = json_type(F.col(name))
-        described[f"{name}_text"] = as_string(F.col(name))
-    return with_values.withColumns(described)
-
-
-def _kind(name: str) -> Column:
-    return F.col(f"{name}_kind")
-
-
-def _text(name: str) -> Column:
-    return F.col(f"{name}_text")
-
-
-def _string(name: str) -> Column:
-    return F.when(_kind(name) == "string", _text(name))
 
 
 def validate_candles(lines: DataFrame, spec: CandleSpec) -> DataFrame:
@@ -176,45 +170,40 @@ def validate_candles(lines: DataFrame, spec: CandleSpec) -> DataFrame:
     ``reject_reason`` and, for ordering and quarantine, ``landed_at`` and
     ``record``.  Failure order: missing envelope keys, ingestion type, a
     record that is not a JSON object, missing record keys, each price,
-    volume, negative volume, ingestion time, trade date, null labels.
+    volume, negative volume, ingestion time, trade date, null values.
     """
-    f = with_fields(lines, spec.envelope_keys, spec.record_keys)
-    typed = f.withColumns(
+    parsed = parse_lines(lines, spec.envelope_keys, spec.record_keys, ("date", "volume"))
+    date_v, volume_v = F.col("_r.date"), F.col("_r.volume")
+    typed = parsed.withColumns(
         {
-            "_prices": F.struct(
-                *[
-                    quantize_price(F.col(_r(p)), _kind(_r(p)), _text(_r(p))).alias(p)
-                    for p in PRICE_FIELDS
-                ]
-            ),
-            "_volume": coerce_integer(F.col(_r("volume")), _kind(_r("volume")), _text(_r("volume"))),
-            "_ingested_at": parse_wall_clock(_string(_e("ingested_at"))),
-            "_trade_date": parse_trade_date(_string(_r("date"))),
-            "_found_type": _string(_e("ingestion_type")),
+            "_prices": F.struct(*[quantize_text(F.col(f"_r.{p}")).alias(p) for p in PRICE_FIELDS]),
+            "_volume": coerce_integer(volume_v),
+            "_ingested_at": parse_wall_clock(F.col("_e.ingested_at")),
+            "_trade_date": parse_trade_date(F.when(json_type(date_v) == "string", as_string(date_v))),
         }
     )
     checks: list[tuple[Column, str]] = []
-    checks += [(F.col(_e(k)).isNull(), f"missing:{k}") for k in spec.envelope_keys]
-    checks.append((~F.col("_found_type").eqNullSafe(spec.ingestion_type), "ingestion_type"))
-    checks.append((F.col("_rec").isNull(), "record"))
-    checks += [(F.col(_r(k)).isNull(), f"missing:{k}") for k in spec.record_keys]
+    checks += [(~_present("_ek", k), f"missing:{k}") for k in spec.envelope_keys]
+    checks.append((~F.col("_e.ingestion_type").eqNullSafe(spec.ingestion_type), "ingestion_type"))
+    checks.append((F.col("_rk").isNull(), "record"))
+    checks += [(~_present("_rk", k), f"missing:{k}") for k in spec.record_keys]
     checks += [(F.col(f"_prices.{p}").isNull(), f"price:{p}") for p in PRICE_FIELDS]
     checks.append((F.col("_volume").isNull(), "volume"))
     checks.append((F.col("_volume") < 0, "negative_volume"))
     checks.append((F.col("_ingested_at").isNull(), "ingested_at"))
     checks.append((F.col("_trade_date").isNull(), "date"))
-    null_sources = {
-        k: (_r(k) if (spec.symbol_in_record and k == spec.symbol_key) else _e(k)) for k in spec.null_keys
-    }
-    checks += [(_kind(name) == "null", f"null:{k}") for k, name in null_sources.items()]
+    for k in spec.null_keys:
+        in_record = spec.symbol_in_record and k == spec.symbol_key
+        value = F.col(f"_r.{k}") if in_record else F.col(f"_e.{k}")
+        checks.append((value.isNull(), f"null:{k}"))
 
     reasoned = typed.withColumn("reject_reason", _first_reason(checks))
     ok = F.col("reject_reason").isNull()
-    symbol_src = _r(spec.symbol_key) if spec.symbol_in_record else _e(spec.symbol_key)
+    symbol_src = F.col(f"_r.{spec.symbol_key}") if spec.symbol_in_record else F.col(f"_e.{spec.symbol_key}")
     values = {
-        "symbol": _text(symbol_src),
-        "domain": _text(_e("domain")),
-        "source": _text(_e("source")),
+        "symbol": symbol_src,
+        "domain": F.col("_e.domain"),
+        "source": F.col("_e.source"),
         "ingestion_type": F.lit(spec.ingestion_type),
         "ingested_at": F.col("_ingested_at"),
         "trade_date": F.col("_trade_date"),
@@ -250,36 +239,35 @@ def validate_listings(lines: DataFrame) -> DataFrame:
     that is null after normalisation.  The ticker is kept as written and the
     ingestion time is converted to UTC using its offset.
     """
-    f = with_fields(lines, LISTING_ENVELOPE_KEYS, LISTING_RECORD_KEYS)
-    typed = f.withColumns(
+    parsed = parse_lines(lines, LISTING_ENVELOPE_KEYS, LISTING_RECORD_KEYS, ("CIK",))
+    typed = parsed.withColumns(
         {
-            "_cik": coerce_integer(F.col(_r("CIK")), _kind(_r("CIK")), _text(_r("CIK"))),
-            "_ingested_at": parse_instant(_string(_e("ingested_at"))),
-            "_symbol": _text(_r("symbol")),
-            "_label_list": F.transform(F.array(*[_text(_r(k)) for k in LABEL_FIELDS]), normalize_label),
+            "_cik": coerce_integer(F.col("_r.CIK")),
+            "_ingested_at": parse_instant(F.col("_e.ingested_at")),
+            "_label_list": F.transform(F.array(*[F.col(f"_r.{k}") for k in LABEL_FIELDS]), normalize_label),
         }
     )
     typed = typed.withColumn(
         "_labels", F.struct(*[F.col("_label_list")[i].alias(k) for i, k in enumerate(LABEL_FIELDS)])
     )
     checks: list[tuple[Column, str]] = []
-    checks += [(F.col(_e(k)).isNull(), f"missing:{k}") for k in LISTING_ENVELOPE_KEYS]
-    checks.append((F.col("_rec").isNull(), "record"))
-    checks += [(F.col(_r(k)).isNull(), f"missing:{k}") for k in LISTING_RECORD_KEYS]
+    checks += [(~_present("_ek", k), f"missing:{k}") for k in LISTING_ENVELOPE_KEYS]
+    checks.append((F.col("_rk").isNull(), "record"))
+    checks += [(~_present("_rk", k), f"missing:{k}") for k in LISTING_RECORD_KEYS]
     checks.append((F.col("_cik").isNull(), "cik"))
     checks.append((F.col("_ingested_at").isNull(), "ingested_at"))
-    checks.append((F.col("_symbol").isNull(), "null:symbol"))
+    checks.append((F.col("_r.symbol").isNull(), "null:symbol"))
     checks += [(F.col(f"_labels.{k}").isNull(), f"null:{k}") for k in LABEL_FIELDS]
     reasoned = typed.withColumn("reject_reason", _first_reason(checks))
     ok = F.col("reject_reason").isNull()
     values = {
-        "symbol": F.col("_symbol"),
+        "symbol": F.col("_r.symbol"),
         "name": F.col("_labels.name"),
         "sector": F.col("_labels.sector"),
         "sub_industry": F.col("_labels.sub_industry"),
         "cik": F.col("_cik"),
-        "domain": _text(_e("domain")),
-        "source": _text(_e("source")),
+        "domain": F.col("_e.domain"),
+        "source": F.col("_e.source"),
         "ingested_at": F.col("_ingested_at"),
     }
     typed_values = F.struct(*[values[c].cast(LISTING_TYPES[c]).alias(c) for c in LISTING_COLUMNS])

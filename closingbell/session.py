@@ -47,6 +47,19 @@ def fresh_root(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_base(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over at least one partition per core before CPU-heavy parsing.
+
+    Only small inputs read as fewer splits than the session has cores are
+    redistributed (round robin); a large input already has many splits and is
+    left untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
