@@ -558,3 +558,98 @@ def wrap_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
     replies = _replies(spark, folder)
     run_ts = replies.agg(F.max("received_at")).first()[0]
     return envelopes.wrap_envelopes(replies, DEFAULT_SOURCE, run_ts)
+
+
+# ------------------------------------------------------------------ catch-up
+
+
+def daily_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse curated on history catches up every missed daily run in
+    order (stage the day, then add facts past the mark); the final fact."""
+    wh, q, run_ts = _history_warehouse(spark, folder, "catch-up")
+    loads.daily_catch_up(wh, q, run_ts)
+    return loads.fact_rows(wh)
+
+
+# ------------------------------------------------------------------ constituent pages
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    prepare_session(spark)
+    return tables.constituent_pages(spark, folder)
+
+
+def html_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing fields from the first table of every constituent page."""
+    from closingbell.sources import html
+
+    return html.html_listing(_pages(spark, folder))
+
+
+def html_universe_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers of the Symbol column of every page's first table."""
+    from closingbell.sources import html
+
+    return html.html_universe(_pages(spark, folder))
+
+
+def normalize_tickers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbol cells of the pages and their warehouse form."""
+    from closingbell.sources import html
+
+    return html.normalize_tickers(_pages(spark, folder))
+
+
+def land_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land one listing document per universe and snapshot date from the pages."""
+    from closingbell.plans import landing
+
+    return landing.land_listing(_pages(spark, folder), fresh_root(spark, "landing"), "constituents-page")
+
+
+def refresh_universe_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each universe's ticker list (dated and latest) from its newest page."""
+    from closingbell.plans import landing
+
+    root = fresh_root(spark, "universe")
+    return landing.refresh_universe(_pages(spark, folder), root)
+
+
+def land_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land usable history replies as raw history documents."""
+    from closingbell.plans import landing
+
+    replies = _replies(spark, folder)
+    run_ts = replies.agg(F.max("received_at")).first()[0]
+    return landing.land_history(replies, fresh_root(spark, "landing"), DEFAULT_SOURCE, run_ts)
+
+
+def land_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land usable daily replies once per universe and business date,
+    skipping paths already landed."""
+    from closingbell.plans import landing
+
+    replies = _replies(spark, folder)
+    run_ts = replies.agg(F.max("received_at")).first()[0]
+    existing = tables.quote_lines(spark, folder).where(raw.is_daily()).select("doc_path")
+    return landing.land_daily(replies, existing, fresh_root(spark, "landing"), DEFAULT_SOURCE, run_ts)
+
+
+# ------------------------------------------------------------------ SQL over the warehouse
+
+
+SECTOR_SUMMARY_SQL = """
+SELECT sector, count(*) AS securities, avg(perf_30td) AS avg_perf_30td, max(as_of_date) AS latest_as_of
+FROM stock_perf_current
+WHERE as_of_date >= :since
+GROUP BY sector
+"""
+
+
+def sql_query_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A parameterised SQL query over the tables of a replay (securities per
+    sector in the mart since a date)."""
+    from closingbell.plans.sql import run_sql
+
+    wh, _, _ = _replay(spark, folder)
+    return run_sql(wh, SECTOR_SUMMARY_SQL, {"since": dt.date(1900, 1, 1)})

@@ -370,3 +370,19 @@ def fact_rows(wh: Warehouse) -> DataFrame:
     return fact.join(bounded_broadcast(sec, SECURITY_BROADCAST_ROWS), "symbol_sk").join(
         bounded_broadcast(dates, DATE_BROADCAST_ROWS), "trade_date_sk"
     ).select("symbol", "cik", "trade_date", "open", "high", "low", "close", "adjusted_close", "volume")
+
+
+def daily_catch_up(wh: Warehouse, quote_lines: DataFrame, run_ts, dates: Sequence[dt.date] | None = None) -> list[LoadReport]:
+    """Catch up missed daily runs: for each business date in ascending order,
+    stage that day's documents, then add facts past the (moving) high-water mark.
+
+    Each step sees the tables the previous step wrote, so a late candle dated on
+    or before the mark at its arrival reaches staging but not the fact.  The
+    loop runs over dates (a handful of missed days); each step is a
+    distributed load.
+    """
+    reports = []
+    for day in dates if dates is not None else daily_path_dates(quote_lines):
+        reports.append(stage_daily(wh, quote_lines, day + dt.timedelta(days=1), run_ts))
+        reports.append(curate_incremental(wh, run_ts))
+    return reports
