@@ -27,10 +27,9 @@ from closingbell.operators.staging import (
     rejected,
     valid,
 )
-from closingbell.operators.star import DATE_BROADCAST_ROWS, SECURITY_BROADCAST_ROWS
+from closingbell.operators.star import SECURITY_BROADCAST_ROWS
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
 from closingbell.plans.warehouse import Warehouse
-from closingbell.session import bounded_broadcast
 from closingbell.sources.raw import missing_history_files, path_date
 
 DATE_KEY_FACTOR = 100_000_000  # fact and mart keys: security key * 10^8 + yyyyMMdd
@@ -51,6 +50,8 @@ def _ts(run_ts) -> F.Column:
 
 def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts) -> int:
     """Write rejected lines once per (doc_path, pos); a replay adds nothing."""
+    if rejected(candidates).isEmpty():
+        return 0
     bad = rejected(candidates).select(
         F.lit(source_kind).alias("source_kind"),
         "doc_path",
@@ -194,18 +195,21 @@ def load_dim_date(wh: Warehouse, run_ts) -> int:
     return wh.append("curated.dim_trade_date", out)
 
 
+def _security_keys(wh: Warehouse, *columns) -> DataFrame:
+    df = wh.read("curated.dim_stock_meta").select(*columns)
+    return wh.broadcast_if_small("curated.dim_stock_meta", df, SECURITY_BROADCAST_ROWS)
+
+
+def _date_keys(wh: Warehouse, *columns) -> DataFrame:
+    """The date dimension holds one row per calendar day, so it is small by
+    construction (36,525 rows per century) and always broadcast."""
+    return F.broadcast(wh.read("curated.dim_trade_date").select(*columns))
+
+
 def _fact_rows(wh: Warehouse, candles: DataFrame) -> DataFrame:
     """Candles swapped to dimension keys: every security row of the ticker, and the date."""
-    sec = bounded_broadcast(
-        wh.read("curated.dim_stock_meta").select("symbol", F.col("stock_meta_sk").alias("symbol_sk")),
-        SECURITY_BROADCAST_ROWS,
-    )
-    dates = bounded_broadcast(
-        wh.read("curated.dim_trade_date").select(
-            F.col("date").alias("trade_date"), F.col("date_sk").alias("trade_date_sk")
-        ),
-        DATE_BROADCAST_ROWS,
-    )
+    sec = _security_keys(wh, "symbol", F.col("stock_meta_sk").alias("symbol_sk"))
+    dates = _date_keys(wh, F.col("date").alias("trade_date"), F.col("date_sk").alias("trade_date_sk"))
     joined = candles.join(sec, "symbol").join(dates, "trade_date")
     return joined.select(
         (F.col("symbol_sk") * DATE_KEY_FACTOR + F.col("trade_date_sk")).alias("stock_price_sk"),
@@ -221,8 +225,8 @@ def _fact_rows(wh: Warehouse, candles: DataFrame) -> DataFrame:
 
 
 def _unlisted_count(wh: Warehouse, candles: DataFrame) -> int:
-    listed = wh.read("curated.dim_stock_meta").select("symbol").distinct()
-    return candles.join(bounded_broadcast(listed, SECURITY_BROADCAST_ROWS), "symbol", "left_anti").count()
+    listed = _security_keys(wh, "symbol").distinct()
+    return candles.join(listed, "symbol", "left_anti").count()
 
 
 def curate_full(wh: Warehouse, run_ts) -> LoadReport:
@@ -243,7 +247,7 @@ def curate_full(wh: Warehouse, run_ts) -> LoadReport:
 def high_water_mark(wh: Warehouse):
     """The latest trade date that has a fact row (through the date dimension); None if empty."""
     fact = wh.read("curated.fact_stock_prices").select("trade_date_sk").distinct()
-    dates = wh.read("curated.dim_trade_date").select(F.col("date_sk").alias("trade_date_sk"), "date")
+    dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), "date")
     row = fact.join(dates, "trade_date_sk").agg(F.max("date").alias("mark")).first()
     return row.mark if row else None
 
@@ -275,18 +279,8 @@ def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
 
 def priced_securities(wh: Warehouse, price: str = "close") -> DataFrame:
     """Fact rows with the security's natural key and attributes and the trade date."""
-    sec = bounded_broadcast(
-        wh.read("curated.dim_stock_meta").select(
-            F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik", "sector", "sub_industry"
-        ),
-        SECURITY_BROADCAST_ROWS,
-    )
-    dates = bounded_broadcast(
-        wh.read("curated.dim_trade_date").select(
-            F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date")
-        ),
-        DATE_BROADCAST_ROWS,
-    )
+    sec = _security_keys(wh, F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik", "sector", "sub_industry")
+    dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date"))
     fact = wh.read("curated.fact_stock_prices").select("symbol_sk", "trade_date_sk", price)
     return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk")
 
@@ -362,14 +356,10 @@ def mart_rows(wh: Warehouse) -> DataFrame:
 
 def fact_rows(wh: Warehouse) -> DataFrame:
     """The stored fact in natural terms (symbol, cik, trade_date, measures)."""
-    sec = wh.read("curated.dim_stock_meta").select(F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik")
-    dates = wh.read("curated.dim_trade_date").select(
-        F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date")
-    )
+    sec = _security_keys(wh, F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik")
+    dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date"))
     fact = wh.read("curated.fact_stock_prices")
-    return fact.join(bounded_broadcast(sec, SECURITY_BROADCAST_ROWS), "symbol_sk").join(
-        bounded_broadcast(dates, DATE_BROADCAST_ROWS), "trade_date_sk"
-    ).select("symbol", "cik", "trade_date", "open", "high", "low", "close", "adjusted_close", "volume")
+    return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk").select("symbol", "cik", "trade_date", "open", "high", "low", "close", "adjusted_close", "volume")
 
 
 def daily_catch_up(wh: Warehouse, quote_lines: DataFrame, run_ts, dates: Sequence[dt.date] | None = None) -> list[LoadReport]:
@@ -382,7 +372,8 @@ def daily_catch_up(wh: Warehouse, quote_lines: DataFrame, run_ts, dates: Sequenc
     distributed load.
     """
     reports = []
-    for day in dates if dates is not None else daily_path_dates(quote_lines):
-        reports.append(stage_daily(wh, quote_lines, day + dt.timedelta(days=1), run_ts))
-        reports.append(curate_incremental(wh, run_ts))
+    with wh.deferred_log():
+        for day in dates if dates is not None else daily_path_dates(quote_lines):
+            reports.append(stage_daily(wh, quote_lines, day + dt.timedelta(days=1), run_ts))
+            reports.append(curate_incremental(wh, run_ts))
     return reports

@@ -23,11 +23,12 @@ def replay_layers(
     daily documents by path date, each by landing time and position.
     """
     wh = Warehouse(spark, root)
-    reports = [
-        loads.stage_listing(wh, listing_lines, run_ts),
-        loads.stage_history(wh, quote_lines, universe_lists, run_ts),
-        loads.stage_daily_all(wh, quote_lines, run_ts),
-        loads.curate_full(wh, run_ts),
-        loads.performance_snapshot(wh, run_ts),
-    ]
+    with wh.deferred_log():
+        reports = [
+            loads.stage_listing(wh, listing_lines, run_ts),
+            loads.stage_history(wh, quote_lines, universe_lists, run_ts),
+            loads.stage_daily_all(wh, quote_lines, run_ts),
+            loads.curate_full(wh, run_ts),
+            loads.performance_snapshot(wh, run_ts),
+        ]
     return wh, reports

@@ -9,6 +9,7 @@ appends nothing.  Exactly one writer per table is assumed.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,6 +98,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare_session(spark)
         self.root = root.rstrip("/")
+        self._pending_log: list[tuple[str, str, int, object]] = []
+        self._log_deferred = 0
+        self._small: dict[tuple[str, int], bool] = {}
 
     def path(self, table: str) -> str:
         schema, name = table.split(".")
@@ -136,6 +140,7 @@ class Warehouse:
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))
+        self._small = {k: v for k, v in self._small.items() if k[0] != table}
         return int(counter.get.get("n", 0))
 
     def insert_new(self, table: str, incoming: DataFrame, key: Sequence[str] | None = None) -> int:
@@ -149,8 +154,39 @@ class Warehouse:
         fresh = absent_keys(incoming, self.read(table), key)
         return self.append(table, fresh)
 
+    def broadcast_if_small(self, table: str, df: DataFrame, max_rows: int) -> DataFrame:
+        """``df`` (read from ``table``) marked for broadcast once the table is
+        proven to hold at most ``max_rows`` rows; the verdict is kept until the
+        table is next written."""
+        key = (table, max_rows)
+        if key not in self._small:
+            self._small[key] = self.read(table).limit(max_rows + 1).count() <= max_rows
+        return F.broadcast(df) if self._small[key] else df
+
     def log(self, step: str, target: str, inserted: int, at) -> None:
-        row = self.spark.createDataFrame(
-            [(step, target, int(inserted))], "step string, target string, inserted bigint"
-        ).withColumn("logged_at", F.lit(at).cast("timestamp"))
-        self.append("ops.load_log", row)
+        """Record a load's inserted row count in ``ops.load_log`` (at once, or at
+        the end of an enclosing ``deferred_log`` block)."""
+        self._pending_log.append((step, target, int(inserted), at))
+        if not self._log_deferred:
+            self.flush_log()
+
+    @contextlib.contextmanager
+    def deferred_log(self):
+        """Collect the load counts of several steps and write them in one append."""
+        self._log_deferred += 1
+        try:
+            yield self
+        finally:
+            self._log_deferred -= 1
+            if not self._log_deferred:
+                self.flush_log()
+
+    def flush_log(self) -> None:
+        """Append the recorded load counts to ``ops.load_log`` in one write."""
+        if not self._pending_log:
+            return
+        rows = self.spark.createDataFrame(
+            self._pending_log, "step string, target string, inserted bigint, logged_at timestamp"
+        )
+        self._pending_log = []
+        self.append("ops.load_log", rows)

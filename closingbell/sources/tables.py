@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closingbell.session import spread_for_cpu
+
 LINE_COLUMNS = ["doc_path", "landed_at", "pos", "envelope", "record"]
 
 INPUT_TABLES = (
@@ -21,8 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def quote_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of a landed price document (history or daily)."""
-    return read_table(spark, folder, "quote_lines").select(*LINE_COLUMNS)
+    """One row per record of a landed price document (history or daily).
+
+    Records are parsed with CPU-heavy expressions, so a small input read as
+    fewer splits than cores is spread out first (a no-op for large inputs)."""
+    return spread_for_cpu(read_table(spark, folder, "quote_lines").select(*LINE_COLUMNS))
 
 
 def listing_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,9 @@ LINE_SCHEMA = "doc_path string, landed_at timestamp, pos int, envelope string, r
 def process_daily_batch(wh: Warehouse, lines: DataFrame, batch_id: int, run_ts) -> None:
     """Stage one micro-batch of daily lines, then add facts past the mark."""
     step = f"stream_daily:batch={batch_id}"
-    loads._load_candles(wh, daily_candidates(lines), step, "daily", run_ts)
-    loads.curate_incremental(wh, run_ts)
+    with wh.deferred_log():
+        loads._load_candles(wh, daily_candidates(lines), step, "daily", run_ts)
+        loads.curate_incremental(wh, run_ts)
 
 
 def stream_daily(
