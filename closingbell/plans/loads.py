@@ -265,7 +265,7 @@ def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
     report.inserted["curated.dim_trade_date"] = load_dim_date(wh, run_ts)
     facts = 0
     if mark is not None:
-        staging = wh.spark.read.parquet(wh.path("staging.stocks"))
+        staging = wh.read_partitioned("staging.stocks")
         newer = staging.where((F.col("trade_year") >= mark.year) & (F.col("trade_date") > F.lit(mark)))
         facts = wh.insert_new("curated.fact_stock_prices", _fact_rows(wh, newer.select(*CANDLE_COLUMNS)))
     report.inserted["curated.fact_stock_prices"] = facts

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from closingbell.operators.keyed import absent_keys
 from closingbell.session import prepare_session
@@ -122,8 +122,17 @@ class Warehouse:
         schema = self.schema(table)
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(table))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        stored = StructType(schema.fields + [StructField(p, IntegerType()) for p in TABLES[table].partition_by])
+        df = self.spark.read.schema(stored).parquet(self.path(table))
+        return df.select(*[F.col(f.name) for f in schema.fields])
+
+    def read_partitioned(self, table: str) -> DataFrame:
+        """The table with its partition column, for scans that prune on it."""
+        schema = self.schema(table)
+        stored = StructType(schema.fields + [StructField(p, IntegerType()) for p in TABLES[table].partition_by])
+        if not self.exists(table):
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Append ``rows`` (in the table's column order) and return how many were written."""
