@@ -66,3 +66,25 @@ def trading_days(start: dt.date, n: int) -> list[str]:
             out.append(d.isoformat())
         d += dt.timedelta(days=1)
     return out
+
+
+def history(symbol, closes, days, landed=None, domain="t1"):
+    """History lines of one made-up ticker."""
+    landed = landed or at(6)
+    env = history_envelope(symbol, domain)
+    return [(history_path(domain, symbol), landed, i, env, candle(d, c)) for i, (d, c) in enumerate(zip(days, closes))]
+
+
+def universe(spark, members, domain="t1"):
+    return spark.createDataFrame(
+        [(f"config/domains/{domain}_current/2024-01-01.json", f"{domain}_current", "2024-01-01", members)],
+        "file_path string, domain string, list_date string, symbols array<string>",
+    )
+
+
+def listing_lines(spark, pairs, day="2024-01-02"):
+    rows = [
+        (listing_path("t1", day), at(7, 2), i, listing_envelope(), listing_record(sym, cik, **extra))
+        for i, (sym, cik, extra) in enumerate(pairs)
+    ]
+    return spark.createDataFrame(rows, LINE_SCHEMA)

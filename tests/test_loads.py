@@ -12,12 +12,12 @@ from lines import (
     candle,
     daily_envelope,
     daily_path,
+    history,
     history_envelope,
     history_path,
-    listing_envelope,
-    listing_path,
-    listing_record,
+    listing_lines,
     trading_days,
+    universe,
 )
 from pyspark.sql import functions as F
 
@@ -26,32 +26,12 @@ from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
 
 RUN = dt.datetime(2024, 2, 1, 6, 0, 0)
-UNIVERSE = "universe_lists"
-
-
-def universe(spark, members, domain="t1"):
-    return spark.createDataFrame(
-        [(f"config/domains/{domain}_current/2024-01-01.json", f"{domain}_current", "2024-01-01", members)],
-        "file_path string, domain string, list_date string, symbols array<string>",
-    )
 
 
 def lines(spark, rows):
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
-def listing_lines(spark, pairs, day="2024-01-02"):
-    return lines(spark, [
-        (listing_path("t1", day), at(7, 2), i, listing_envelope(), listing_record(sym, cik, **extra))
-        for i, (sym, cik, extra) in enumerate(pairs)
-    ])
-
-
-def history(symbol, closes, days, landed=at(6)):
-    env = history_envelope(symbol)
-    return [(history_path("t1", symbol), landed, i, env, candle(d, c)) for i, (d, c) in enumerate(zip(days, closes))]
-
-
 @pytest.fixture()
 def wh(spark):
     return Warehouse(spark, fresh_root(spark, "test"))
