@@ -229,3 +229,30 @@ def check_unique(candles: DataFrame) -> DataFrame:
     return per_key.where("copies > 1").select(
         "symbol", "trade_date", F.col("copies").cast("bigint"), F.col("variants").cast("bigint")
     )
+
+
+# Reference SQL (DuckDB dialect) for the simpler checks; the test suite checks
+# the Spark jobs against it.
+
+CHECK_PAYLOAD_SQL = """
+SELECT reply_id,
+       CASE WHEN status <> 200 THEN 'status'
+            WHEN body IS NULL OR trim(body) = '' THEN 'empty_body'
+            WHEN NOT json_valid(body) THEN 'not_json'
+            WHEN json_type(body) <> 'ARRAY' THEN 'not_list'
+            WHEN json_array_length(body) = 0 THEN 'empty_list' END AS reason,
+       CASE WHEN body IS NOT NULL AND trim(body) <> '' AND json_valid(body) AND json_type(body) = 'ARRAY'
+            THEN CAST(json_array_length(body) AS INTEGER) END AS elements
+FROM fetch_replies
+"""
+
+CHECK_INGESTION_TYPE_SQL = """
+SELECT DISTINCT doc_path, landed_at,
+       CASE WHEN doc_path LIKE '%/historical/%' THEN 'historical'
+            WHEN doc_path LIKE '%/incremental/%' THEN 'incremental' END AS expected,
+       json_extract_string(envelope, '$.ingestion_type') AS found,
+       coalesce(json_extract_string(envelope, '$.ingestion_type') =
+                CASE WHEN doc_path LIKE '%/historical/%' THEN 'historical'
+                     WHEN doc_path LIKE '%/incremental/%' THEN 'incremental' END, false) AS ok
+FROM quote_lines
+"""

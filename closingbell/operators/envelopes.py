@@ -84,3 +84,22 @@ def wrap_envelopes(replies: DataFrame, source: str, run_ts) -> DataFrame:
     )
     return ok.select("reply_id", doc.alias("document"))
 
+
+
+# Reference SQL (DuckDB dialect) for the reply summaries above; the test suite
+# checks the Spark jobs against it.
+
+LANDING_PARTITIONS_SQL = """
+SELECT reply_id,
+       CAST(run_date - INTERVAL 1 DAY AS DATE) AS business_date,
+       'raw/stocks/daily/incremental/domain=' || domain || '/date='
+           || strftime(CAST(run_date - INTERVAL 1 DAY AS DATE), '%Y-%m-%d') AS folder
+FROM fetch_replies WHERE request_kind = 'daily'
+"""
+
+MARKET_DAY_FILTER_SQL = """
+SELECT DISTINCT run_date,
+       CAST(run_date - INTERVAL 1 DAY AS DATE) AS business_date,
+       dayofweek(run_date) NOT IN (0, 1) AS run
+FROM fetch_replies WHERE request_kind = 'daily'
+"""

@@ -172,3 +172,59 @@ def missing_history_files(quote_lines: DataFrame, universe_lists: DataFrame) ->
         .distinct()
     )
     return universe_members(universe_lists).join(landed, ["domain", "symbol"], "left_anti")
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) for
+# the scans above; the test suite checks the Spark jobs against it.
+
+SCAN_UNIVERSE_SQL = """
+WITH ranked AS (
+    SELECT domain, symbols,
+           row_number() OVER (PARTITION BY domain
+                              ORDER BY CAST(list_date AS DATE) DESC,
+                                       (file_path NOT LIKE '%/latest.json') DESC,
+                                       file_path DESC) AS rn
+    FROM universe_lists)
+SELECT domain, CAST(generate_subscripts(symbols, 1) - 1 AS INTEGER) AS pos, unnest(symbols) AS symbol
+FROM ranked WHERE rn = 1
+"""
+
+SCAN_RAW_HISTORY_SQL = """
+WITH h AS (SELECT * FROM quote_lines WHERE doc_path LIKE '%/historical/%'),
+     latest AS (SELECT doc_path, max(landed_at) AS landed_at FROM h GROUP BY doc_path)
+SELECT h.doc_path, h.landed_at, h.pos, h.envelope, h.record,
+       regexp_extract(h.doc_path, 'domain=([^/]+)', 1) AS path_domain,
+       regexp_extract(h.doc_path, 'symbol=([^/]+)', 1) AS path_symbol
+FROM h JOIN latest ON h.doc_path = latest.doc_path AND h.landed_at = latest.landed_at
+"""
+
+UNIVERSE_SEMI_JOIN_SQL = """
+WITH ranked AS (
+    SELECT domain, symbols,
+           row_number() OVER (PARTITION BY domain ORDER BY CAST(list_date AS DATE) DESC,
+                              (file_path NOT LIKE '%/latest.json') DESC, file_path DESC) AS rn
+    FROM universe_lists),
+     members AS (SELECT DISTINCT domain, unnest(symbols) AS symbol FROM ranked WHERE rn = 1),
+     docs AS (SELECT DISTINCT doc_path,
+                     regexp_extract(doc_path, 'domain=([^/]+)', 1) AS path_domain,
+                     regexp_extract(doc_path, 'symbol=([^/]+)', 1) AS path_symbol
+              FROM quote_lines WHERE doc_path LIKE '%/historical/%')
+SELECT doc_path, path_domain, path_symbol FROM docs
+WHERE EXISTS (SELECT 1 FROM members m WHERE m.domain = docs.path_domain || '_current'
+                                        AND m.symbol = docs.path_symbol)
+"""
+
+MISSING_HISTORY_FILES_SQL = """
+WITH ranked AS (
+    SELECT domain, symbols,
+           row_number() OVER (PARTITION BY domain ORDER BY CAST(list_date AS DATE) DESC,
+                              (file_path NOT LIKE '%/latest.json') DESC, file_path DESC) AS rn
+    FROM universe_lists),
+     members AS (SELECT DISTINCT domain, unnest(symbols) AS symbol FROM ranked WHERE rn = 1),
+     landed AS (SELECT DISTINCT regexp_extract(doc_path, 'domain=([^/]+)', 1) || '_current' AS domain,
+                                regexp_extract(doc_path, 'symbol=([^/]+)', 1) AS symbol
+                FROM quote_lines WHERE doc_path LIKE '%/historical/%')
+SELECT domain, symbol FROM members
+EXCEPT
+SELECT domain, symbol FROM landed
+"""
