@@ -18,6 +18,7 @@ from closingbell.functions.dates import parse_instant, parse_trade_date, parse_w
 from closingbell.functions.json_values import as_string, json_type, strict_json_text
 from closingbell.functions.labels import normalize_label
 from closingbell.functions.values import coerce_integer, quantize_text
+from closingbell.session import spread_for_cpu
 
 PRICE_FIELDS = ["open", "high", "low", "close", "adjusted_close"]
 
@@ -150,7 +151,7 @@ def parse_lines(lines: DataFrame, envelope_keys, record_keys, typed_record_keys)
     rec_schema = ", ".join(
         f"`{k}` {'variant' if k in typed_record_keys else 'string'}" for k in record_keys
     )
-    return lines.withColumns(
+    return spread_for_cpu(lines).withColumns(
         {
             "_ek": F.json_object_keys(F.col("envelope")),
             "_e": F.from_json(F.col("envelope"), env_schema),

@@ -33,8 +33,9 @@ CANDLE_KEY = ["symbol", "trade_date"]
 LISTING_KEY = ["symbol", "cik"]
 NOT_IN_UNIVERSE = "not_in_universe"
 
-# Universe lists hold index members: thousands of rows, far below this bound.
-UNIVERSE_BROADCAST_ROWS = 2_000_000
+# Universe lists hold index members: thousands of rows.  Two short strings a
+# row keep a broadcast under about 50 MB at this bound.
+UNIVERSE_BROADCAST_ROWS = 1_000_000
 
 PROVENANCE = ["doc_path", "pos", "reject_reason", "landed_at", "record", "phase", "path_date"]
 

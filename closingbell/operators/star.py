@@ -20,9 +20,10 @@ SECURITY_COLUMNS = ["symbol", "cik", "name", "sector", "sub_industry", "domain"]
 FACT_COLUMNS = ["symbol", "cik", "trade_date", *MEASURES]
 
 # Securities are index members and their CIK history: bounded by the listings,
-# not by the price history, and far below this bound.
-SECURITY_BROADCAST_ROWS = 5_000_000
-# One row per trading day: about 250 a year.
+# not by the price history.  At about 100 bytes a row this bound keeps a
+# broadcast security dimension under 50 MB; a larger one is shuffle-joined.
+SECURITY_BROADCAST_ROWS = 500_000
+# One row per calendar day at most (36,525 a century).
 DATE_BROADCAST_ROWS = 1_000_000
 
 

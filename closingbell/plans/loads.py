@@ -64,12 +64,24 @@ def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts) -
     return wh.insert_new("quality.quarantine", first_per_key(bad, ["doc_path", "pos"], ["landed_at"]))
 
 
-def _load_candles(wh: Warehouse, candidates: DataFrame, step: str, source_kind: str, run_ts) -> LoadReport:
+def _load_candles(
+    wh: Warehouse, candidates: DataFrame, step: str, source_kind: str, run_ts, prune_years: bool = False
+) -> LoadReport:
+    """Quarantine rejects and insert the first valid candle per key.
+
+    With ``prune_years`` (small daily batches), only the staging partitions of
+    the years the batch touches are read for existing keys."""
     candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = LoadReport(step)
         report.counts["rejected"] = quarantine(wh, candidates, source_kind, run_ts)
-        inserted = wh.insert_new("staging.stocks", first_candles(candidates).select(*CANDLE_COLUMNS))
+        partitions = None
+        if prune_years:
+            found = valid(candidates).select(F.year("trade_date").alias("y")).distinct().collect()
+            partitions = F.col("trade_year").isin([r.y for r in found])
+        inserted = wh.insert_new(
+            "staging.stocks", first_candles(candidates).select(*CANDLE_COLUMNS), partitions=partitions
+        )
         report.inserted["staging.stocks"] = inserted
         wh.log(step, "staging.stocks", inserted, run_ts)
         return report
@@ -104,7 +116,7 @@ def stage_daily(wh: Warehouse, quote_lines: DataFrame, run_date, run_ts) -> Load
     """Add the daily documents of business date ``run_date - 1`` to staging candles."""
     business = _as_date(run_date) - dt.timedelta(days=1)
     step = f"stage_daily:{business.isoformat()}"
-    return _load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts)
+    return _load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts, prune_years=True)
 
 
 def daily_path_dates(quote_lines: DataFrame) -> list[dt.date]:
@@ -245,11 +257,17 @@ def curate_full(wh: Warehouse, run_ts) -> LoadReport:
 
 
 def high_water_mark(wh: Warehouse):
-    """The latest trade date that has a fact row (through the date dimension); None if empty."""
-    fact = wh.read("curated.fact_stock_prices").select("trade_date_sk").distinct()
-    dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), "date")
-    row = fact.join(dates, "trade_date_sk").agg(F.max("date").alias("mark")).first()
-    return row.mark if row else None
+    """The latest trade date that has a fact row; None when the fact is empty.
+
+    A date key is its ``yyyyMMdd`` value, so the greatest key of the fact is
+    the greatest date with a fact row; it is resolved through the date
+    dimension, which holds every key the fact uses.
+    """
+    top = wh.read("curated.fact_stock_prices").agg(F.max("trade_date_sk").alias("k")).first().k
+    if top is None:
+        return None
+    row = wh.read("curated.dim_trade_date").where(F.col("date_sk") == F.lit(top)).select("date").first()
+    return row.date if row else None
 
 
 def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
@@ -267,7 +285,11 @@ def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
     if mark is not None:
         staging = wh.read_partitioned("staging.stocks")
         newer = staging.where((F.col("trade_year") >= mark.year) & (F.col("trade_date") > F.lit(mark)))
-        facts = wh.insert_new("curated.fact_stock_prices", _fact_rows(wh, newer.select(*CANDLE_COLUMNS)))
+        facts = wh.insert_new(
+            "curated.fact_stock_prices",
+            _fact_rows(wh, newer.select(*CANDLE_COLUMNS)),
+            partitions=F.col("trade_year") >= mark.year,
+        )
     report.inserted["curated.fact_stock_prices"] = facts
     for target, n in report.inserted.items():
         wh.log("curate_incremental", target, n, run_ts)

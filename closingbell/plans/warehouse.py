@@ -152,15 +152,21 @@ class Warehouse:
         self._small = {k: v for k, v in self._small.items() if k[0] != table}
         return int(counter.get.get("n", 0))
 
-    def insert_new(self, table: str, incoming: DataFrame, key: Sequence[str] | None = None) -> int:
+    def insert_new(
+        self, table: str, incoming: DataFrame, key: Sequence[str] | None = None, partitions=None
+    ) -> int:
         """Append the rows of ``incoming`` whose key the table does not hold.
 
         ``incoming`` must already hold at most one row per key (the earliest
-        arrival).  Returns the number of rows inserted; conflicts are not
-        counted.
+        arrival).  ``partitions``, a predicate on the partition column
+        (``trade_year``) covering every row ``incoming`` can conflict with,
+        limits the existing-key scan to those partitions, so a daily load does
+        not read the whole history.  Returns the number of rows inserted;
+        conflicts are not counted.
         """
         key = list(key or TABLES[table].key)
-        fresh = absent_keys(incoming, self.read(table), key)
+        existing = self.read(table) if partitions is None else self.read_partitioned(table).where(partitions)
+        fresh = absent_keys(incoming, existing, key)
         return self.append(table, fresh)
 
     def broadcast_if_small(self, table: str, df: DataFrame, max_rows: int) -> DataFrame:

@@ -48,14 +48,19 @@ def fresh_root(spark: SparkSession, label: str) -> str:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over at least one partition per core before CPU-heavy parsing.
+    """Spread rows over one partition per core before CPU-heavy parsing, when
+    the input is small enough to arrive in fewer splits than cores.
 
-    Only small inputs read as fewer splits than the session has cores are
-    redistributed (round robin); a large input already has many splits and is
-    left untouched, so no shuffle is added at scale.
+    The decision uses the optimizer's size estimate (no job runs): an input
+    under ``cores x spark.sql.files.maxPartitionBytes`` is redistributed round
+    robin, which costs little at that size; a large input already has many
+    splits and is left untouched, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate < cores * split:
         return df.repartition(cores)
     return df
 

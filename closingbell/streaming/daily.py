@@ -25,7 +25,7 @@ def process_daily_batch(wh: Warehouse, lines: DataFrame, batch_id: int, run_ts)
     """Stage one micro-batch of daily lines, then add facts past the mark."""
     step = f"stream_daily:batch={batch_id}"
     with wh.deferred_log():
-        loads._load_candles(wh, daily_candidates(lines), step, "daily", run_ts)
+        loads._load_candles(wh, daily_candidates(lines), step, "daily", run_ts, prune_years=True)
         loads.curate_incremental(wh, run_ts)
 
 
