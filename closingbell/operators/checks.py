@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_parts, parse_instant, parse_trade_date, parse_wall_clock
-from closingbell.functions.json_values import as_string, field, json_text, json_type, parse_json_object, parse_json_text
+from closingbell.functions.json_values import as_string, field, json_text, json_type, parse_json_object, strict_json_text
 from closingbell.functions.labels import normalize_label
-from closingbell.functions.values import coerce_integer, quantize_price
+from closingbell.functions.values import coerce_integer, quantize_text
 from closingbell.operators.contracts import (
     CANDLE_COLUMNS,
     DAILY,
     HISTORY,
     LABEL_FIELDS,
-    LISTING_COLUMNS,
     PRICE_FIELDS,
-    _barrier,
 )
 from closingbell.sources.raw import is_daily, is_history
 
@@ -53,54 +51,58 @@ def _required_keys(doc_path):
     return F.when(is_history(doc_path), F.lit("history")).when(is_daily(doc_path), F.lit("daily"))
 
 
+def _record_keys() -> F.Column:
+    """Top-level keys of each record; null when the record is not a JSON object."""
+    return F.json_object_keys(strict_json_text(F.col("record")))
+
+
+def _has(keys: F.Column, key: str) -> F.Column:
+    return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
+
+
 def check_required(quote_lines: DataFrame) -> DataFrame:
     """The first required key missing from each price line (envelope keys
     first); a present key holding null passes.  ``bad_json`` marks a record
     that is not a JSON object."""
-    env = parse_json_object(F.col("envelope"))
-    rec = parse_json_object(F.col("record"))
-    staged = quote_lines.select("doc_path", "pos", env.alias("_env"), rec.alias("_rec"))
-    staged = _barrier(staged, staged.columns)
+    staged = quote_lines.select(
+        "doc_path",
+        F.col("pos").cast("int").alias("pos"),
+        F.json_object_keys(F.col("envelope")).alias("_ek"),
+        _record_keys().alias("_rk"),
+    )
 
     def first_missing(spec):
         out = None
         for k in spec.envelope_keys:
-            cond = field(F.col("_env"), k).isNull()
+            cond = ~_has(F.col("_ek"), k)
             out = F.when(cond, F.lit(k)) if out is None else out.when(cond, F.lit(k))
         for k in spec.record_keys:
-            out = out.when(F.col("_rec").isNotNull() & field(F.col("_rec"), k).isNull(), F.lit(k))
+            out = out.when(F.col("_rk").isNotNull() & ~_has(F.col("_rk"), k), F.lit(k))
         return out
 
-    missing = (
-        F.when(is_history(), first_missing(HISTORY)).when(is_daily(), first_missing(DAILY))
-    )
-    return staged.select(
-        "doc_path",
-        F.col("pos").cast("int").alias("pos"),
-        missing.alias("missing_key"),
-        F.col("_rec").isNull().alias("bad_json"),
-    )
+    missing = F.when(is_history(), first_missing(HISTORY)).when(is_daily(), first_missing(DAILY))
+    return staged.select("doc_path", "pos", missing.alias("missing_key"), F.col("_rk").isNull().alias("bad_json"))
 
 
 def check_ingestion_type(quote_lines: DataFrame) -> DataFrame:
     """Per landed document, whether its ingestion tag matches its loader
     (``historical`` for history paths, ``incremental`` for daily paths)."""
     docs = quote_lines.select("doc_path", "landed_at", "envelope").dropDuplicates(["doc_path", "landed_at"])
-    tag = field(parse_json_object(F.col("envelope")), "ingestion_type")
-    found = F.when(json_type(tag) == "string", as_string(tag)).when(
-        json_type(tag) != "null", json_text(tag)
-    )
+    found = F.from_json(F.col("envelope"), "ingestion_type string").getField("ingestion_type")
     expected = F.when(is_history(), "historical").when(is_daily(), "incremental")
     return docs.select(
         "doc_path", "landed_at", expected.alias("expected"), found.alias("found")
     ).withColumn("ok", F.coalesce(F.col("found") == F.col("expected"), F.lit(False)))
 
 
+def _record_value(key: str, kind: str) -> F.Column:
+    return F.from_json(F.col("record"), f"`{key}` {kind}").getField(key)
+
+
 def check_volume(quote_lines: DataFrame) -> DataFrame:
     """Each line's volume coerced to an integer; ``ok`` false when it is not
     an integer or is negative."""
-    vol = field(parse_json_object(F.col("record")), "volume")
-    staged = quote_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), vol.alias("_v"))
+    staged = quote_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), _record_value("volume", "variant").alias("_v"))
     coerced = staged.select("doc_path", "pos", coerce_integer(F.col("_v")).alias("volume"))
     return coerced.withColumn("ok", F.coalesce(F.col("volume") >= 0, F.lit(False)))
 
@@ -108,45 +110,63 @@ def check_volume(quote_lines: DataFrame) -> DataFrame:
 def coerce_integers(quote_lines: DataFrame, listing_lines: DataFrame) -> DataFrame:
     """Volumes of price records and CIKs of listing records as 64-bit integers
     (sign not checked); one row per record that has the key."""
-    def one(lines: DataFrame, key: str, label: str) -> DataFrame:
-        v = field(parse_json_object(F.col("record")), key)
-        staged = lines.select("doc_path", F.col("pos").cast("int").alias("pos"), v.alias("_v"))
-        return staged.where(F.col("_v").isNotNull()).select(
-            "doc_path", "pos", F.lit(label).alias("field"), coerce_integer(F.col("_v")).alias("value")
+    def one(lines: DataFrame, key: str) -> DataFrame:
+        staged = lines.select(
+            "doc_path",
+            F.col("pos").cast("int").alias("pos"),
+            _record_keys().alias("_rk"),
+            _record_value(key, "variant").alias("_v"),
+        )
+        return staged.where(_has(F.col("_rk"), key)).select(
+            "doc_path", "pos", F.lit(key).alias("field"), coerce_integer(F.col("_v")).alias("value")
         )
 
-    return one(quote_lines, "volume", "volume").unionByName(one(listing_lines, "CIK", "CIK"))
+    return one(quote_lines, "volume").unionByName(one(listing_lines, "CIK"))
 
 
 def quantize_prices(quote_lines: DataFrame) -> DataFrame:
     """One row per price key present in a record that is a JSON object: the
     value's JSON text and the price rounded half away from zero to 4 places."""
-    rec = parse_json_object(F.col("record"))
+    texts = F.from_json(F.col("record"), ", ".join(f"`{p}` string" for p in PRICE_FIELDS))
+    values = parse_json_object(F.col("record"))
     staged = quote_lines.select(
         "doc_path",
         F.col("pos").cast("int").alias("pos"),
+        _record_keys().alias("_rk"),
         F.explode(
-            F.array(*[F.struct(F.lit(p).alias("field"), field(rec, p).alias("value")) for p in PRICE_FIELDS])
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(p).alias("field"),
+                        texts.getField(p).alias("text"),
+                        field(values, p).alias("value"),
+                    )
+                    for p in PRICE_FIELDS
+                ]
+            )
         ).alias("_f"),
     )
-    return staged.where(F.col("_f.value").isNotNull()).select(
+    return staged.where(F.array_contains(F.col("_rk"), F.col("_f.field"))).select(
         "doc_path",
         "pos",
         F.col("_f.field").alias("field"),
         json_text(F.col("_f.value")).alias("raw"),
-        quantize_price(F.col("_f.value")).alias("price"),
+        quantize_text(F.col("_f.text")).alias("price"),
     )
 
 
 def parse_dates(quote_lines: DataFrame) -> DataFrame:
     """Each record's date text and the calendar date it names, if any."""
-    d = field(parse_json_object(F.col("record")), "date")
-    staged = quote_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), d.alias("_d"))
-    raw = F.when(json_type(F.col("_d")) == "string", as_string(F.col("_d"))).when(
-        json_type(F.col("_d")) != "null", json_text(F.col("_d"))
+    staged = quote_lines.select(
+        "doc_path",
+        F.col("pos").cast("int").alias("pos"),
+        _record_keys().alias("_rk"),
+        _record_value("date", "variant").alias("_d"),
     )
-    text = F.when(json_type(F.col("_d")) == "string", as_string(F.col("_d")))
-    return staged.where(F.col("_d").isNotNull()).select(
+    kind = json_type(F.col("_d"))
+    raw = F.when(kind == "string", as_string(F.col("_d"))).when(kind != "null", json_text(F.col("_d")))
+    text = F.when(kind == "string", as_string(F.col("_d")))
+    return staged.where(_has(F.col("_rk"), "date")).select(
         "doc_path", "pos", raw.alias("raw"), parse_trade_date(text).alias("trade_date")
     )
 

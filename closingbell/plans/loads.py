@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_parts
 from closingbell.operators.contracts import CANDLE_COLUMNS, LISTING_COLUMNS
-from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
+from closingbell.operators.keyed import first_per_key
 from closingbell.operators.staging import (
     daily_candidates,
     first_candles,
