@@ -106,3 +106,23 @@ def simple_returns(fact: DataFrame, price: str = "close") -> DataFrame:
     return with_prev.where(F.col("_prev").isNotNull()).select(
         *SECURITY, "trade_date", exact_return(F.col("_p"), F.col("_prev")).alias("ret")
     )
+
+
+def stale_securities(fact: DataFrame) -> DataFrame:
+    """Securities whose newest fact row is older than the market's newest
+    trading day, with how many market trading days they are behind.
+
+    Market trading days are the distinct fact dates (one row per calendar day
+    at most, so ranking them in one window and broadcasting them is bounded);
+    each security's last date is matched to its rank with an equi-join.
+    """
+    days = fact.select("trade_date").distinct()
+    ranked = days.select(
+        F.col("trade_date").alias("last_date"),
+        (F.row_number().over(Window.orderBy(F.col("trade_date").desc())) - 1).alias("days_behind"),
+        F.max("trade_date").over(Window.partitionBy(F.lit(1))).alias("market_date"),
+    )
+    last = fact.groupBy(*SECURITY).agg(F.max("trade_date").alias("last_date"))
+    return last.join(F.broadcast(ranked), "last_date").where("days_behind > 0").select(
+        *SECURITY, "last_date", "market_date", F.col("days_behind").cast("int")
+    )

@@ -692,3 +692,8 @@ def fetch_daily_job(spark: SparkSession, folder: str) -> DataFrame:
         F.concat("domain", F.lit(raw.CURRENT_SUFFIX)).alias("domain"), F.explode(F.split("symbols", ",")).alias("symbol")
     )
     return vendor.fetch_daily(members, transport, run_date, batch_size=1000)
+
+
+def stale_securities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Securities that stopped trading before the market's newest day, and by how many trading days."""
+    return windows.stale_securities(_natural_fact(spark, folder))
