@@ -48,10 +48,13 @@ def join_dimension_keys(staging_candles: DataFrame, security_keys: DataFrame) ->
     return staging_candles.join(keys, "symbol", "inner")
 
 
-def natural_fact(staging_candles: DataFrame, staging_listings: DataFrame) -> DataFrame:
-    """The price fact in natural terms: (symbol, cik, trade_date) and measures."""
-    keys = staging_listings.select("symbol", "cik").distinct()
-    return join_dimension_keys(staging_candles, keys).select(*FACT_COLUMNS)
+def natural_fact(
+    staging_candles: DataFrame, staging_listings: DataFrame, attributes: tuple[str, ...] = ()
+) -> DataFrame:
+    """The price fact in natural terms: (symbol, cik, trade_date) and measures,
+    plus any security ``attributes`` (for example sector) carried by the same join."""
+    keys = staging_listings.select("symbol", "cik", *attributes).dropDuplicates(["symbol", "cik"])
+    return join_dimension_keys(staging_candles, keys).select(*FACT_COLUMNS, *attributes)
 
 
 def unlisted_candles(staging_candles: DataFrame, staging_listings: DataFrame) -> DataFrame:

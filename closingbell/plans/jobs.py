@@ -87,17 +87,15 @@ def _natural_fact(spark: SparkSession, folder: str) -> DataFrame:
     return star.natural_fact(candles, listings)
 
 
-def _priced(spark: SparkSession, folder: str, price: str) -> DataFrame:
+def _priced(spark: SparkSession, folder: str) -> DataFrame:
     candles, listings, _ = _final_staging(spark, folder)
-    facts = star.natural_fact(candles, listings)
-    attrs = star.securities(listings).select("symbol", "cik", "sector", "sub_industry")
-    return facts.join(attrs, ["symbol", "cik"])
+    return star.natural_fact(candles, listings, attributes=("sector", "sub_industry"))
 
 
 def _snapshot(spark: SparkSession, folder: str, price: str, horizons) -> DataFrame:
     q = tables.quote_lines(spark, folder)
     run_ts = run_timestamp(q)
-    cand = windows.snapshot_candidates(_priced(spark, folder, price), horizons, price)
+    cand = windows.snapshot_candidates(_priced(spark, folder), horizons, price)
     return cand.where(~F.col("invalid_return")).select(
         "symbol",
         "cik",

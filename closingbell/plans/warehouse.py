@@ -116,6 +116,22 @@ class Warehouse:
         fs = path.getFileSystem(jsc.hadoopConfiguration())
         return fs.exists(path)
 
+    def create_layers(self) -> list[str]:
+        """Create every table that does not exist yet as an empty Parquet table
+        with its declared columns; existing tables are left untouched.
+        Returns the tables created."""
+        created = []
+        for table, spec in TABLES.items():
+            if self.exists(table):
+                continue
+            stored = StructType(self.schema(table).fields + [StructField(p, IntegerType()) for p in spec.partition_by])
+            writer = self.spark.createDataFrame([], stored).write.mode("append")
+            if spec.partition_by:
+                writer = writer.partitionBy(*spec.partition_by)
+            writer.parquet(self.path(table))
+            created.append(table)
+        return created
+
     def read(self, table: str) -> DataFrame:
         """The table's rows with its declared columns (partition helpers dropped);
         an empty frame when nothing was written yet."""

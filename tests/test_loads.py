@@ -163,3 +163,11 @@ def test_zero_base_is_rejected_and_stale_security_keeps_its_date(spark, wh):
     (row,) = loads.mart_rows(wh).collect()
     assert row.symbol == "BBB"
     assert row.as_of_date == dt.date.fromisoformat(trading_days(dt.date(2023, 1, 2), 35)[-1])
+
+
+def test_create_layers_is_idempotent(spark, wh):
+    created = wh.create_layers()
+    assert "staging.stocks" in created and "mart.stock_perf_current" in created
+    assert wh.create_layers() == []
+    assert wh.read("curated.fact_stock_prices").columns[:3] == ["stock_price_sk", "symbol_sk", "trade_date_sk"]
+    assert wh.read("staging.stocks").count() == 0
