@@ -52,8 +52,11 @@ def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts) -
     """Write rejected lines once per (doc_path, pos); a replay adds nothing."""
     if rejected(candidates).isEmpty():
         return 0
+    kind = F.lit(source_kind)
+    if source_kind == "price":
+        kind = F.when(F.col("phase") == 0, F.lit("history")).otherwise(F.lit("daily"))
     bad = rejected(candidates).select(
-        F.lit(source_kind).alias("source_kind"),
+        kind.alias("source_kind"),
         "doc_path",
         "pos",
         "reject_reason",
@@ -163,6 +166,39 @@ def stage_daily_all(wh: Warehouse, quote_lines: DataFrame, run_ts) -> LoadReport
         candidates.unpersist()
 
 
+def stage_prices(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFrame, run_ts) -> LoadReport:
+    """Stage the history backfill and every landed daily document in one pass,
+    with the result of ``stage_history`` followed by ``stage_daily`` for each
+    path date in ascending order.
+
+    Every stored price line is validated once, rejects are quarantined in one
+    write, and the first valid record per key in arrival order (history
+    first, then daily by path date) is inserted in one write; the rows each
+    step would have inserted are counted during that write and logged per step.
+    """
+    dates = daily_path_dates(quote_lines)
+    candidates = history_candidates(quote_lines, universe_lists).unionByName(daily_candidates(quote_lines))
+    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = LoadReport("stage_prices")
+        report.counts["rejected"] = quarantine(wh, candidates, "price", run_ts)
+        winners = first_candles(candidates)
+        fresh = winners.join(wh.read("staging.stocks").select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
+        per_step = Observation("stage_prices_per_step")
+        metrics = [F.count_if(F.col("phase") == 0).alias("stage_history")]
+        metrics += [F.count_if(F.col("path_date") == F.lit(d)).alias(f"stage_daily:{d.isoformat()}") for d in dates]
+        wh.append("staging.stocks", fresh.observe(per_step, *metrics).select(*CANDLE_COLUMNS))
+        counts = per_step.get
+        for step in ["stage_history", *[f"stage_daily:{d.isoformat()}" for d in dates]]:
+            n = int(counts.get(step, 0))
+            report.inserted[step] = n
+            wh.log(step, "staging.stocks", n, run_ts)
+        report.counts["missing_history_files"] = missing_history_files(quote_lines, universe_lists).count()
+        return report
+    finally:
+        candidates.unpersist()
+
+
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
@@ -218,11 +254,21 @@ def _date_keys(wh: Warehouse, *columns) -> DataFrame:
     return F.broadcast(wh.read("curated.dim_trade_date").select(*columns))
 
 
-def _fact_rows(wh: Warehouse, candles: DataFrame) -> DataFrame:
-    """Candles swapped to dimension keys: every security row of the ticker, and the date."""
+def _fact_rows(wh: Warehouse, candles: DataFrame, unlisted: Observation | None = None) -> DataFrame:
+    """Candles swapped to dimension keys: every security row of the ticker, and the date.
+
+    With ``unlisted``, candles whose ticker has no security row are counted
+    (as ``n``) while the rows are produced, instead of in a separate job.
+    """
     sec = _security_keys(wh, "symbol", F.col("stock_meta_sk").alias("symbol_sk"))
     dates = _date_keys(wh, F.col("date").alias("trade_date"), F.col("date_sk").alias("trade_date_sk"))
-    joined = candles.join(sec, "symbol").join(dates, "trade_date")
+    if unlisted is None:
+        joined = candles.join(sec, "symbol").join(dates, "trade_date")
+    else:
+        matched = candles.join(sec, "symbol", "left").observe(
+            unlisted, F.count_if(F.col("symbol_sk").isNull()).alias("n")
+        )
+        joined = matched.where(F.col("symbol_sk").isNotNull()).join(dates, "trade_date")
     return joined.select(
         (F.col("symbol_sk") * DATE_KEY_FACTOR + F.col("trade_date_sk")).alias("stock_price_sk"),
         "symbol_sk",
@@ -236,21 +282,17 @@ def _fact_rows(wh: Warehouse, candles: DataFrame) -> DataFrame:
     )
 
 
-def _unlisted_count(wh: Warehouse, candles: DataFrame) -> int:
-    listed = _security_keys(wh, "symbol").distinct()
-    return candles.join(listed, "symbol", "left_anti").count()
-
-
 def curate_full(wh: Warehouse, run_ts) -> LoadReport:
     """Both dimensions, then every missing fact row; reports candles without a listing."""
     report = LoadReport("curate_full")
     report.inserted["curated.dim_stock_meta"] = load_dim_security(wh, run_ts)
     report.inserted["curated.dim_trade_date"] = load_dim_date(wh, run_ts)
     staging = wh.read("staging.stocks")
+    unlisted = Observation("unlisted_candles")
     report.inserted["curated.fact_stock_prices"] = wh.insert_new(
-        "curated.fact_stock_prices", _fact_rows(wh, staging)
+        "curated.fact_stock_prices", _fact_rows(wh, staging, unlisted)
     )
-    report.counts["unlisted_candles"] = _unlisted_count(wh, staging)
+    report.counts["unlisted_candles"] = int(unlisted.get.get("n", 0))
     for target, n in report.inserted.items():
         wh.log("curate_full", target, n, run_ts)
     return report

@@ -17,7 +17,8 @@ def replay_layers(
     run_ts,
 ) -> tuple[Warehouse, list[loads.LoadReport]]:
     """Listings, history, every daily path date in ascending order, the star
-    schema and the performance mart, written under ``root``.
+    schema and the performance mart, written under ``root``.  History and the
+    daily documents are staged in one first-wins pass (``stage_prices``).
 
     Arrival order reproduces a live warehouse: history documents first, then
     daily documents by path date, each by landing time and position.
@@ -26,8 +27,7 @@ def replay_layers(
     with wh.deferred_log():
         reports = [
             loads.stage_listing(wh, listing_lines, run_ts),
-            loads.stage_history(wh, quote_lines, universe_lists, run_ts),
-            loads.stage_daily_all(wh, quote_lines, run_ts),
+            loads.stage_prices(wh, quote_lines, universe_lists, run_ts),
             loads.curate_full(wh, run_ts),
             loads.performance_snapshot(wh, run_ts),
         ]
