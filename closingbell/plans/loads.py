@@ -48,9 +48,9 @@ def _ts(run_ts) -> F.Column:
     return F.lit(run_ts).cast("timestamp")
 
 
-def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts) -> int:
+def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts, known_empty: bool = False) -> int:
     """Write rejected lines once per (doc_path, pos); a replay adds nothing."""
-    if rejected(candidates).isEmpty():
+    if known_empty or rejected(candidates).isEmpty():
         return 0
     kind = F.lit(source_kind)
     if source_kind == "price":
@@ -77,11 +77,17 @@ def _load_candles(
     candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = LoadReport(step)
-        report.counts["rejected"] = quarantine(wh, candidates, source_kind, run_ts)
         partitions = None
+        known_empty = False
         if prune_years:
-            found = valid(candidates).select(F.year("trade_date").alias("y")).distinct().collect()
-            partitions = F.col("trade_year").isin([r.y for r in found])
+            # One pass over the (small) batch: does it hold rejects, and which years does it touch?
+            stats = candidates.agg(
+                F.count_if(F.col("reject_reason").isNotNull()).alias("bad"),
+                F.collect_set(F.year("trade_date")).alias("years"),
+            ).first()
+            known_empty = stats.bad == 0
+            partitions = F.col("trade_year").isin([int(y) for y in stats.years])
+        report.counts["rejected"] = quarantine(wh, candidates, source_kind, run_ts, known_empty)
         inserted = wh.insert_new(
             "staging.stocks", first_candles(candidates).select(*CANDLE_COLUMNS), partitions=partitions
         )
@@ -301,15 +307,17 @@ def curate_full(wh: Warehouse, run_ts) -> LoadReport:
 def high_water_mark(wh: Warehouse):
     """The latest trade date that has a fact row; None when the fact is empty.
 
-    A date key is its ``yyyyMMdd`` value, so the greatest key of the fact is
-    the greatest date with a fact row; it is resolved through the date
-    dimension, which holds every key the fact uses.
+    A date key is its ``yyyyMMdd`` value (see ``load_dim_date``), so the
+    greatest key of the fact is the greatest date with a fact row, and the
+    date dimension need not be read.
     """
     top = wh.read("curated.fact_stock_prices").agg(F.max("trade_date_sk").alias("k")).first().k
-    if top is None:
-        return None
-    row = wh.read("curated.dim_trade_date").where(F.col("date_sk") == F.lit(top)).select("date").first()
-    return row.date if row else None
+    return None if top is None else date_of_key(top)
+
+
+def date_of_key(date_sk: int) -> dt.date:
+    """The date a date-dimension key stands for (keys are ``yyyyMMdd``)."""
+    return dt.date(date_sk // 10000, date_sk // 100 % 100, date_sk % 100)
 
 
 def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
