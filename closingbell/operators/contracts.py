@@ -161,7 +161,7 @@ def parse_lines(lines: DataFrame, envelope_keys, record_keys, typed_record_keys)
     )
 
 
-def validate_candles(lines: DataFrame, spec: CandleSpec) -> DataFrame:
+def validate_candles(lines: DataFrame, spec: CandleSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Validate price lines into typed candles.
 
     Input: line rows (``doc_path``, ``landed_at``, ``pos``, ``envelope``,
@@ -170,6 +170,7 @@ def validate_candles(lines: DataFrame, spec: CandleSpec) -> DataFrame:
     ``record``.  Failure order: missing envelope keys, ingestion type, a
     record that is not a JSON object, missing record keys, each price,
     volume, negative volume, ingestion time, trade date, null values.
+    Input columns named in ``carry`` are passed through unchanged.
     """
     parsed = parse_lines(lines, spec.envelope_keys, spec.record_keys, ("date", "volume"))
     date_v, volume_v = F.col("_r.date"), F.col("_r.volume")
@@ -217,6 +218,7 @@ def validate_candles(lines: DataFrame, spec: CandleSpec) -> DataFrame:
         "reject_reason",
         "landed_at",
         "record",
+        *carry,
     )
     return _barrier(checked, checked.columns).select(
         *[F.col(f"_valid.{c}").alias(c) for c in CANDLE_COLUMNS],
@@ -225,6 +227,7 @@ def validate_candles(lines: DataFrame, spec: CandleSpec) -> DataFrame:
         "reject_reason",
         "landed_at",
         "record",
+        *carry,
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import business_date, daily_folder, is_market_run
@@ -103,3 +103,38 @@ SELECT DISTINCT run_date,
        dayofweek(run_date) NOT IN (0, 1) AS run
 FROM fetch_replies WHERE request_kind = 'daily'
 """
+
+
+def reply_audit(replies: DataFrame, landed_paths: DataFrame) -> DataFrame:
+    """What the landing jobs do with each vendor reply, and why.
+
+    ``outcome`` is ``failed`` (with the payload check's reason), ``skipped``
+    for a daily reply whose path is already landed (``landed_paths.doc_path``),
+    ``superseded`` for a reply that loses to another reply of the same path
+    in this run (the earliest daily reply, the latest history reply wins), or
+    ``landed``.
+    """
+    from closingbell.functions.dates import daily_path, history_path
+
+    checked = replies.join(check_payload(replies), "reply_id")
+    path = F.when(
+        F.col("request_kind") == DAILY_KIND, daily_path(F.col("domain"), business_date(F.col("run_date")))
+    ).otherwise(history_path(F.col("domain"), F.col("symbols")))
+    with_path = checked.withColumn("doc_path", path)
+    existing = landed_paths.select("doc_path").distinct().withColumn("_landed", F.lit(True))
+    flagged = with_path.join(existing, "doc_path", "left")
+    usable = F.col("reason").isNull() & F.col("_landed").isNull()
+    order = F.when(F.col("request_kind") == DAILY_KIND, F.col("received_at").cast("long")).otherwise(
+        -F.col("received_at").cast("long")
+    )
+    w = Window.partitionBy("doc_path", usable.alias("_u")).orderBy(order, "reply_id")
+    rank = F.row_number().over(w)
+    outcome = (
+        F.when(F.col("reason").isNotNull(), "failed")
+        .when(F.col("_landed").isNotNull() & (F.col("request_kind") == DAILY_KIND), "skipped")
+        .when(rank > 1, "superseded")
+        .otherwise("landed")
+    )
+    return flagged.select(
+        "reply_id", "request_kind", "domain", "run_date", "doc_path", outcome.alias("outcome"), "reason"
+    )

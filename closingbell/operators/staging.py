@@ -43,32 +43,30 @@ PROVENANCE = ["doc_path", "pos", "reject_reason", "landed_at", "record", "phase"
 def history_candidates(quote_lines: DataFrame, universe_lists: DataFrame) -> DataFrame:
     """Every line of every stored history document, validated.
 
-    Documents whose path ticker is not in the latest list of their universe are
-    not parsed; their lines are rejected as ``not_in_universe``.
+    Lines of documents whose path ticker is not in the latest list of their
+    universe are rejected as ``not_in_universe``.  Membership is a left join
+    with the (broadcast, bounded) member list, so the lines are read once.
     """
     docs = scan_raw_history(quote_lines).withColumn(
         "_universe", F.concat(F.col("path_domain"), F.lit(CURRENT_SUFFIX))
     )
     members = bounded_broadcast(
         universe_members(universe_lists).select(
-            F.col("domain").alias("_universe"), F.col("symbol").alias("path_symbol")
+            F.col("domain").alias("_universe"), F.col("symbol").alias("path_symbol"), F.lit(True).alias("_member")
         ),
         UNIVERSE_BROADCAST_ROWS,
     )
-    inside = docs.join(members, ["_universe", "path_symbol"], "left_semi")
-    outside = docs.join(members, ["_universe", "path_symbol"], "left_anti")
-    validated = validate_candles(inside, HISTORY)
-    rejected = outside.select(
-        *[F.lit(None).cast(validated.schema[c].dataType).alias(c) for c in CANDLE_COLUMNS],
+    flagged = docs.join(members, ["_universe", "path_symbol"], "left")
+    validated = validate_candles(flagged, HISTORY, carry=("_member",))
+    outside = F.col("_member").isNull()
+    return validated.select(
+        *[F.when(~outside, F.col(c)).alias(c) for c in CANDLE_COLUMNS],
         "doc_path",
-        F.col("pos").cast("int").alias("pos"),
-        F.lit(NOT_IN_UNIVERSE).alias("reject_reason"),
+        "pos",
+        F.when(outside, F.lit(NOT_IN_UNIVERSE)).otherwise(F.col("reject_reason")).alias("reject_reason"),
         "landed_at",
         "record",
-    )
-    return validated.unionByName(rejected).withColumns(
-        {"phase": F.lit(0), "path_date": F.lit(None).cast("date")}
-    )
+    ).withColumns({"phase": F.lit(0), "path_date": F.lit(None).cast("date")})
 
 
 def daily_candidates(quote_lines: DataFrame, business_date=None) -> DataFrame:

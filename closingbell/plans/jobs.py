@@ -695,3 +695,10 @@ def fetch_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 def stale_securities_job(spark: SparkSession, folder: str) -> DataFrame:
     """Securities that stopped trading before the market's newest day, and by how many trading days."""
     return windows.stale_securities(_natural_fact(spark, folder))
+
+
+def vendor_reply_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor reply's landing outcome: landed, skipped as already landed,
+    superseded by another reply for the same path, or failed with its reason."""
+    landed = tables.quote_lines(spark, folder).select("doc_path")
+    return envelopes.reply_audit(_replies(spark, folder), landed)

@@ -143,3 +143,12 @@ def test_market_day_filter(spark):
     df = spark.createDataFrame(rows, replies(spark).schema)
     got = {r.run_date.day: (r.business_date.day, r.run) for r in envelopes.market_day_filter(df).collect()}
     assert got == {6: (5, True), 7: (6, False), 8: (7, False), 9: (8, True)}
+
+
+def test_reply_audit_agrees_with_landing(spark):
+    existing = spark.createDataFrame([("raw/stocks/daily/incremental/domain=t1/date=2024-01-09/eod_incremental.json",)], "doc_path string")
+    audit = {r.reply_id: (r.outcome, r.reason) for r in envelopes.reply_audit(replies(spark), existing).collect()}
+    assert audit == {
+        1: ("failed", "not_json"), 2: ("landed", None), 3: ("failed", "status"),
+        4: ("landed", None), 5: ("superseded", None), 6: ("failed", "empty_list"), 7: ("skipped", None),
+    }
