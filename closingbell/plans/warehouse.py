@@ -10,6 +10,7 @@ appends nothing.  Exactly one writer per table is assumed.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -92,6 +93,15 @@ TABLES = {
 }
 
 
+def as_datetime(value) -> dt.datetime:
+    """A run timestamp given as a datetime, a date or ISO text."""
+    if isinstance(value, dt.datetime):
+        return value
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
+    return dt.datetime.fromisoformat(str(value))
+
+
 class Warehouse:
     """Tables under ``root``; each table is the folder ``root/<schema>/<table>``."""
 
@@ -197,7 +207,7 @@ class Warehouse:
     def log(self, step: str, target: str, inserted: int, at) -> None:
         """Record a load's inserted row count in ``ops.load_log`` (at once, or at
         the end of an enclosing ``deferred_log`` block)."""
-        self._pending_log.append((step, target, int(inserted), at))
+        self._pending_log.append((step, target, int(inserted), as_datetime(at)))
         if not self._log_deferred:
             self.flush_log()
 

@@ -171,3 +171,10 @@ def test_create_layers_is_idempotent(spark, wh):
     assert wh.create_layers() == []
     assert wh.read("curated.fact_stock_prices").columns[:3] == ["stock_price_sk", "symbol_sk", "trade_date_sk"]
     assert wh.read("staging.stocks").count() == 0
+
+
+def test_run_timestamp_as_text(spark, wh):
+    q = lines(spark, history("AAA", [1], ["2024-01-02"]))
+    loads.stage_history(wh, q, universe(spark, ["AAA"]), "2024-02-01 06:00:00")
+    (row,) = wh.read("ops.load_log").collect()
+    assert row.logged_at == dt.datetime(2024, 2, 1, 6, 0) and row.inserted == 1
