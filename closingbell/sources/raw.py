@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closingbell.session import bounded_broadcast
+
 HISTORY_MARK = "/historical/"
 DAILY_MARK = "/incremental/"
 
@@ -46,16 +48,23 @@ def is_daily(doc_path="doc_path"):
     return F.col(doc_path).contains(DAILY_MARK)
 
 
+# One row per document path (about 100 bytes): at this bound the chosen
+# landings broadcast in under 50 MB; more paths fall back to a shuffle join.
+STORED_COPY_BROADCAST_ROWS = 500_000
+
+
 def stored_copies(lines: DataFrame, latest: bool) -> DataFrame:
     """Lines of the stored landing of each path: the latest (``latest=True``)
     or the earliest landing.  Repeated lines of that landing are all kept.
 
-    The landing times per path are aggregated first (two narrow columns, with a
-    partial aggregate before the shuffle) and joined back on
-    ``(doc_path, landed_at)``; one landing per path, so the join cannot grow.
+    The landing time per path is aggregated first (two narrow columns, with a
+    partial aggregate before the shuffle) and semi-joined back on
+    ``(doc_path, landed_at)``.  That side holds one row per path, so once its
+    size is proven it is broadcast and the lines are not shuffled at all.
     """
     pick = F.max("landed_at") if latest else F.min("landed_at")
     chosen = lines.groupBy("doc_path").agg(pick.alias("landed_at"))
+    chosen = bounded_broadcast(chosen, STORED_COPY_BROADCAST_ROWS)
     return lines.join(chosen, ["doc_path", "landed_at"], "left_semi")
 
 
