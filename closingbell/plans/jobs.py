@@ -164,8 +164,7 @@ def curate_full_job(spark: SparkSession, folder: str) -> DataFrame:
     run_ts = run_timestamp(q)
     wh = Warehouse(spark, fresh_root(spark, "curate-full"))
     loads.stage_listing(wh, l, run_ts)
-    loads.stage_history(wh, q, u, run_ts)
-    loads.stage_daily_all(wh, q, run_ts)
+    loads.stage_prices(wh, q, u, run_ts)
     loads.curate_full(wh, run_ts)
     return loads.fact_rows(wh)
 
@@ -226,8 +225,7 @@ def dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     q, l, u = _inputs(spark, folder)
     run_ts = run_timestamp(q)
     wh = Warehouse(spark, fresh_root(spark, "dim-date"))
-    loads.stage_history(wh, q, u, run_ts)
-    loads.stage_daily_all(wh, q, run_ts)
+    loads.stage_prices(wh, q, u, run_ts)
     loads.load_dim_date(wh, run_ts)
     return wh.read("curated.dim_trade_date").select("date", "day", "month", "year", "day_of_week")
 
@@ -238,8 +236,7 @@ def join_star_job(spark: SparkSession, folder: str) -> DataFrame:
     run_ts = run_timestamp(q)
     wh = Warehouse(spark, fresh_root(spark, "join-star"))
     loads.stage_listing(wh, l, run_ts)
-    loads.stage_history(wh, q, u, run_ts)
-    loads.stage_daily_all(wh, q, run_ts)
+    loads.stage_prices(wh, q, u, run_ts)
     loads.curate_full(wh, run_ts)
     wide = star.join_star(
         wh.read("curated.fact_stock_prices"), wh.read("curated.dim_stock_meta"), wh.read("curated.dim_trade_date")

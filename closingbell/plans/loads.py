@@ -121,10 +121,16 @@ def stage_history(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFra
     return report
 
 
-def stage_daily(wh: Warehouse, quote_lines: DataFrame, run_date, run_ts) -> LoadReport:
-    """Add the daily documents of business date ``run_date - 1`` to staging candles."""
+def stage_daily(wh: Warehouse, quote_lines: DataFrame, run_date, run_ts, skip_weekends: bool = False) -> LoadReport:
+    """Add the daily documents of business date ``run_date - 1`` to staging candles.
+
+    With ``skip_weekends``, a Sunday or Monday run (a weekend business date)
+    does nothing; holidays are not considered.
+    """
     business = _as_date(run_date) - dt.timedelta(days=1)
     step = f"stage_daily:{business.isoformat()}"
+    if skip_weekends and business.weekday() >= 5:
+        return LoadReport(step)
     return _load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts, prune_years=True)
 
 

@@ -178,3 +178,10 @@ def test_run_timestamp_as_text(spark, wh):
     loads.stage_history(wh, q, universe(spark, ["AAA"]), "2024-02-01 06:00:00")
     (row,) = wh.read("ops.load_log").collect()
     assert row.logged_at == dt.datetime(2024, 2, 1, 6, 0) and row.inserted == 1
+
+
+def test_weekend_run_is_skipped_when_asked(spark, wh):
+    daily = lines(spark, [(daily_path("t1", "2024-01-06"), at(6, 7), 0, daily_envelope("2024-01-06"),
+                           candle("2024-01-05", 3, code="AAA"))])
+    assert loads.stage_daily(wh, daily, dt.date(2024, 1, 7), RUN, skip_weekends=True).inserted == {}
+    assert loads.stage_daily(wh, daily, dt.date(2024, 1, 7), RUN).inserted["staging.stocks"] == 1
