@@ -23,19 +23,23 @@ def price_candidates(quote_lines: DataFrame, universe_lists: DataFrame) -> DataF
 
 
 def mark_winners(candidates: DataFrame) -> DataFrame:
-    """Candidates with ``inserted``: true on the one line per key that staging keeps."""
-    w = Window.partitionBy(*CANDLE_KEY).orderBy(*PRICE_ARRIVAL)
-    rank = F.when(F.col("reject_reason").isNull(), F.row_number().over(w))
+    """Candidates with ``inserted``: true on the one line per key that staging keeps.
+
+    Valid lines are grouped by their natural key; a rejected line has no key
+    and is grouped by its own (doc_path, pos), so rejects never pile into one
+    window partition, however many there are.
+    """
+    bad = F.col("reject_reason").isNotNull()
+    w = Window.partitionBy(
+        bad, F.when(bad, F.col("doc_path")), F.when(bad, F.col("pos")), *CANDLE_KEY
+    ).orderBy(*PRICE_ARRIVAL)
+    rank = F.when(~bad, F.row_number().over(w))
     return candidates.withColumn("inserted", F.coalesce(rank == 1, F.lit(False)))
 
 
 def load_reconciliation(candidates: DataFrame) -> DataFrame:
-    """Per stored document: records = inserted + duplicates + rejected.
-
-    Rejected lines are ordered last within their key's window (their key
-    columns are null), so ranking all lines in one window needs no second
-    pass.
-    """
+    """Per stored document: records = inserted + duplicates + rejected,
+    from one window over all stored lines and one partial aggregate per document."""
     marked = mark_winners(candidates)
     return marked.groupBy("doc_path").agg(
         F.count(F.lit(1)).alias("records"),
