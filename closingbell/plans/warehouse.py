@@ -169,6 +169,11 @@ class Warehouse:
             date_col = "trade_date" if "trade_date" in out.columns else None
             year = F.year(date_col) if date_col else (F.col("trade_date_sk") / 10000).cast("int")
             out = out.withColumn("trade_year", year.cast("int"))
+        if spec.partition_by:
+            # Group rows by partition before writing so each year gets a few
+            # right-sized files; adaptive execution splits a hot year and
+            # merges small ones instead of every task writing every year.
+            out = out.hint("rebalance", *spec.partition_by)
         counter = Observation(f"rows_{table}")
         observed = out.observe(counter, F.count(F.lit(1)).alias("n"))
         writer = observed.write.mode("append")
