@@ -29,7 +29,8 @@ from closingbell.operators.staging import (
 )
 from closingbell.operators.star import SECURITY_BROADCAST_ROWS
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
-from closingbell.plans.warehouse import Warehouse
+from closingbell.plans.warehouse import SINGLE_WRITER_BYTES, Warehouse
+from closingbell.session import estimated_bytes
 from closingbell.sources.raw import missing_history_files, path_date
 
 DATE_KEY_FACTOR = 100_000_000  # fact and mart keys: security key * 10^8 + yyyyMMdd
@@ -341,10 +342,12 @@ def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
     if mark is not None:
         staging = wh.read_partitioned("staging.stocks")
         newer = staging.where((F.col("trade_year") >= mark.year) & (F.col("trade_date") > F.lit(mark)))
+        newer = newer.select(*CANDLE_COLUMNS)
         facts = wh.insert_new(
             "curated.fact_stock_prices",
-            _fact_rows(wh, newer.select(*CANDLE_COLUMNS)),
+            _fact_rows(wh, newer),
             partitions=F.col("trade_year") >= mark.year,
+            single_writer=estimated_bytes(newer) <= SINGLE_WRITER_BYTES,
         )
     report.inserted["curated.fact_stock_prices"] = facts
     for target, n in report.inserted.items():

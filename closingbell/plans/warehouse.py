@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from closingbell.operators.keyed import absent_keys
-from closingbell.session import prepare_session
+from closingbell.session import estimated_bytes, prepare_session
 
 
 @dataclass(frozen=True)
@@ -102,6 +102,10 @@ def as_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+# Appends estimated below this size are written by one task (one file per year).
+SINGLE_WRITER_BYTES = 16 << 20
+
+
 class Warehouse:
     """Tables under ``root``; each table is the folder ``root/<schema>/<table>``."""
 
@@ -160,8 +164,13 @@ class Warehouse:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(self.path(table))
 
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Append ``rows`` (in the table's column order) and return how many were written."""
+    def append(self, table: str, rows: DataFrame, single_writer: bool | None = None) -> int:
+        """Append ``rows`` (in the table's column order) and return how many were written.
+
+        A partitioned table gets one writer for a small append (decided from
+        the optimizer's estimate unless ``single_writer`` says so) and a
+        rebalance by partition for a large one.
+        """
         spec = TABLES[table]
         schema = self.schema(table)
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -170,10 +179,15 @@ class Warehouse:
             year = F.year(date_col) if date_col else (F.col("trade_date_sk") / 10000).cast("int")
             out = out.withColumn("trade_year", year.cast("int"))
         if spec.partition_by:
-            # Group rows by partition before writing so each year gets a few
-            # right-sized files; adaptive execution splits a hot year and
-            # merges small ones instead of every task writing every year.
-            out = out.hint("rebalance", *spec.partition_by)
+            if single_writer is None:
+                single_writer = estimated_bytes(out) <= SINGLE_WRITER_BYTES
+            if single_writer:
+                # A small append (a daily batch) is written by one task: one file per year, no shuffle.
+                out = out.coalesce(1)
+            else:
+                # Group rows by partition so each year gets a few right-sized files;
+                # adaptive execution splits a hot year and merges small ones.
+                out = out.hint("rebalance", *spec.partition_by)
         counter = Observation(f"rows_{table}")
         observed = out.observe(counter, F.count(F.lit(1)).alias("n"))
         writer = observed.write.mode("append")
@@ -184,7 +198,12 @@ class Warehouse:
         return int(counter.get.get("n", 0))
 
     def insert_new(
-        self, table: str, incoming: DataFrame, key: Sequence[str] | None = None, partitions=None
+        self,
+        table: str,
+        incoming: DataFrame,
+        key: Sequence[str] | None = None,
+        partitions=None,
+        single_writer: bool | None = None,
     ) -> int:
         """Append the rows of ``incoming`` whose key the table does not hold.
 
@@ -198,7 +217,7 @@ class Warehouse:
         key = list(key or TABLES[table].key)
         existing = self.read(table) if partitions is None else self.read_partitioned(table).where(partitions)
         fresh = absent_keys(incoming, existing, key)
-        return self.append(table, fresh)
+        return self.append(table, fresh, single_writer)
 
     def broadcast_if_small(self, table: str, df: DataFrame, max_rows: int) -> DataFrame:
         """``df`` (read from ``table``) marked for broadcast once the table is

@@ -47,6 +47,20 @@ def fresh_root(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_base(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The input split size, ``spark.sql.files.maxPartitionBytes``."""
+    value = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    if value and value[-1] in units:
+        return int(float(value[:-1]) * units[value[-1]])
+    return int(value or 134217728)
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over one partition per core before CPU-heavy parsing, when
     the input is small enough to arrive in fewer splits than cores.
@@ -58,9 +72,7 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate < cores * split:
+    if estimated_bytes(df) < cores * split_bytes(spark):
         return df.repartition(cores)
     return df
 
