@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.llm.byte_bpe import token_digests
 from closingbell.llm.contamination import find_items
+from closingbell.llm.language import document_languages
+from closingbell.llm.licences import find_licences
+from closingbell.llm.passages import shared_passages
 from closingbell.llm.repeats import repeat_digests
+from closingbell.llm.sharding import document_shards
 from closingbell.llm.simhash import simhash_groups
 from closingbell.llm.token_files import token_file_digests
 from closingbell.llm.vectors import close_vectors
@@ -51,3 +55,23 @@ def close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that hold a benchmark item."""
     return find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the passages of 50 words or more that documents share."""
+    return shared_passages(documents(spark, folder))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into eight shards of equal row counts."""
+    return document_shards(documents(spark, folder))
+
+
+def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document from its text and the page it was taken from."""
+    return document_languages(documents(spark, folder), spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """List the licence notices in all documents with their spans."""
+    return find_licences(documents(spark, folder))

@@ -296,7 +296,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     All rows and columns stay.  What a cut leaves of a character of several bytes goes too.
     """
-    place = docs.columns.index(text_col)
+    names = docs.columns
+    place = names.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -310,6 +311,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     texts.append(text.as_py())
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return with_repeats(docs, id_col, text_col, length).mapInArrow(cut, docs.schema)
