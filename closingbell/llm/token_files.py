@@ -8,9 +8,11 @@ Elias-Fano sequences of document ids (less the smallest) and of document ends; t
 from __future__ import annotations
 
 import re
+import string
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +29,11 @@ from closingbell.session import fresh_root
 MAGIC = b"TOKENIDS"
 HEADER = struct.Struct("<8sqqq")
 FILE_TOKENS = 1 << 24
-CHUNK_CHARS = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+PUNCTUATION = string.punctuation.encode()
+# Byte-level vocabularies write a byte without a visible Latin-1 character as one from 256 on.
+HIDDEN_BYTES = [k for k in range(256) if not (33 <= k <= 126 or 161 <= k <= 172 or k >= 174)]
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(HIDDEN_BYTES)}
 END_ID = 1
 
 
@@ -37,28 +42,40 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
-class WordEncoder:
-    """Encodes texts for a tokenizer that never joins characters across a blank or line feed.
+class WordEncoder(dict):
+    """Packed token ids by word, for byte-level tokenizers that lower-case, drop white space and part
+    letters from punctuation.
 
-    Each distinct word is tokenised once and remembered, so running text costs a lookup a word.
+    Running text then costs a lookup a word.  A word not seen before is tokenised without the
+    punctuation at its end, which is looked up by itself; words of letters go straight to the model.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self.kind = "<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The token ids of each text as packed integers."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        needed = set().union(*words)
-        if len(self._known) > CACHED_WORDS:
-            self._known = {word: ids for word, ids in self._known.items() if word in needed}
-        new = list(needed.difference(self._known))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, dtype=self.kind).tobytes()
-        return [b"".join(map(self._known.__getitem__, each)) for each in words]
+        self._model = self._tokenizer.model
+        self.kind = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(PUNCTUATION)
+        if core != word and core[-1:].isalnum():
+            ids = self[core] + self[word[len(core) :]]
+        else:
+            text = word.decode()
+            plain = text if text.isascii() else self._tokenizer.normalizer.normalize_str(text)
+            if plain.isalpha():
+                found = [token.id for token in self._model.tokenize(plain.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                found = self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids = array(self.kind, found).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The token ids of a text as packed integers."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().replace(b"\n", b" ").split(b" ")))
 
 
 def write_file(folder: str, kind: str, ids: list[int | None], encoded: list[bytes]) -> tuple[str, int]:
@@ -113,7 +130,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place = WordEncoder(rules.value), 0
-        end = np.array([end_id], dtype=encoder.kind).tobytes()
+        end = array(encoder.kind, [end_id]).tobytes()
         part, ids, encoded, size = 0, [], [], 0
 
         def flush() -> pa.RecordBatch:
@@ -121,15 +138,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col:
             return pa.RecordBatch.from_pylist([{"part": part, "place": place, "file": name, "n_docs": len(ids), "n_tokens": tokens}])
 
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            part, texts = batch.column(2)[0].as_py(), batch.column(1)
-            step = max(1, CHUNK_CHARS * batch.num_rows // max(1, texts.nbytes))
-            for k in range(0, batch.num_rows, step):
-                ids += batch.column(0).slice(k, step).to_pylist()
-                new = [one + end for one in encoder.encode(texts.slice(k, step).to_pylist())]
-                encoded += new
-                size += sum(map(len, new))
+            for key, text, partition in zip(*(column.to_pylist() for column in batch.columns)):
+                part = partition
+                ids.append(key)
+                encoded.append(encoder.encode(text) + end)
+                size += len(encoded[-1])
                 if size >= FILE_TOKENS * len(end):
                     yield flush()
                     ids, encoded, size, place = [], [], 0, place + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 SHINGLE_WORDS = 5
-PIECE_BYTES = 1 << 16
+PIECE_BYTES = (1 << 16) - 1
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
