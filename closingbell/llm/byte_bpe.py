@@ -6,7 +6,6 @@ import base64
 import hashlib
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -34,7 +33,6 @@ PIECES_AT_ONCE = 1 << 17
 CACHED_PIECES = 500_000
 
 
-@cache
 def character_classes() -> np.ndarray:
     """LETTER, NUMBER, SPACE_WITHIN or OTHER for every code point."""
     classes = np.full(0x110000, OTHER, dtype=np.uint8)
@@ -47,7 +45,6 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-@cache
 def transitions() -> tuple[np.ndarray, np.ndarray]:
     """By symbol and state: the next state, and whether the character starts a piece."""
     follow, starts = np.zeros((16, 8), dtype=np.uint8), np.ones((16, 8), dtype=bool)
@@ -70,9 +67,13 @@ def transitions() -> tuple[np.ndarray, np.ndarray]:
     return follow, starts
 
 
+CLASSES = character_classes()
+FOLLOW, STARTS = transitions()
+
+
 def symbols(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The symbol of each code point; ``first`` holds the positions where a text starts."""
-    symbol = character_classes()[points]
+    symbol = CLASSES[points]
     ends = np.zeros(len(points) + 2, dtype=bool)
     ends[first], ends[len(points) :] = True, True
     following = np.append(symbol[1:], SPACE_WITHIN)
@@ -95,12 +96,11 @@ def piece_starts(symbol: np.ndarray) -> np.ndarray:
     the state after it for every state before it; an associative scan over these functions
     gives each row's true first state, from which all rows are then followed at once.
     """
-    follow, starts = transitions()
     rows = -(-len(symbol) // ROW_CHARS)
     grid = np.full(rows * ROW_CHARS, FIRST + OTHER, dtype=np.uint8)
     grid[: len(symbol)] = symbol
     grid = np.ascontiguousarray(grid.reshape(rows, ROW_CHARS).T)
-    table = follow.ravel()
+    table = FOLLOW.ravel()
     composed = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
     for column in grid:
         composed = table[column[:, None] * np.intp(8) + composed]
@@ -112,7 +112,7 @@ def piece_starts(symbol: np.ndarray) -> np.ndarray:
     found = np.empty(grid.shape, dtype=bool)
     for k, column in enumerate(grid):
         at = column * np.intp(8) + state
-        found[k] = starts.ravel()[at]
+        found[k] = STARTS.ravel()[at]
         state = table[at].astype(np.intp)
     found = found.T.ravel()[: len(symbol)]
     found[symbol >= FIRST] = True

@@ -125,10 +125,10 @@ def find_items(
     documents, so memory stays bounded for a benchmark of any size.
     """
     spark = docs.sparkSession
-    chosen = items.select(F.col(item_col), F.col(item_text_col).cast("binary")).where(f"`{item_text_col}` is not null")
+    chosen = items.select(F.col(item_col), F.lower(item_text_col).cast("binary").alias("content")).where("content is not null")
     schema = StructType([docs.schema[id_col], StructField(item_col, items.schema[item_col].dataType), StructField("containment", DoubleType())])
     blocks = max(1, -(-chosen.count() // ITEMS_PER_SCAN))
-    texts = docs.select(id_col, F.col(text_col).cast("binary")).where(F.col(text_col).isNotNull())
+    texts = docs.select(id_col, F.lower(text_col).cast("binary")).where(F.col(text_col).isNotNull())
 
     def scan_for(known) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +144,7 @@ def find_items(
 
     found = []
     for block in range(blocks):
-        part = chosen.where(F.pmod(F.xxhash64(item_col, item_text_col), F.lit(blocks)) == block).collect()
+        part = chosen.where(F.pmod(F.xxhash64(item_col, "content"), F.lit(blocks)) == block).collect()
         found.append(scan_for(spark.sparkContext.broadcast([(row[0], bytes(row[1])) for row in part])))
     return reduce(DataFrame.unionByName, found)
 

@@ -6,7 +6,7 @@ import struct
 
 import numpy as np
 
-HEADER = struct.Struct("<QBQ")
+HEADER = "<QBQ"  # number of values, bits in the low part, bytes of the high part
 SAMPLE = 512  # a stored position for every so many values
 
 
@@ -22,15 +22,15 @@ def encode(values: np.ndarray) -> bytes:
     high[ones] = 1
     high = np.packbits(high)
     samples = ones[::SAMPLE].astype("<u8")
-    return HEADER.pack(count, width, len(high)) + samples.tobytes() + low.tobytes() + high.tobytes()
+    return struct.pack(HEADER, count, width, len(high)) + samples.tobytes() + low.tobytes() + high.tobytes()
 
 
 class Sequence:
     """Reads values out of an encoded sequence without decoding the rest."""
 
     def __init__(self, content: bytes):
-        self.count, self.width, high_bytes = HEADER.unpack_from(content)
-        at, n_samples = HEADER.size, -(-self.count // SAMPLE)
+        self.count, self.width, high_bytes = struct.unpack_from(HEADER, content)
+        at, n_samples = struct.calcsize(HEADER), -(-self.count // SAMPLE)
         self._samples = np.frombuffer(content, "<u8", n_samples, at)
         at += 8 * n_samples
         low_bytes = (self.count * self.width + 7) // 8

@@ -104,8 +104,8 @@ def find_licences(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_
     """Find licence texts and notices in documents.
 
     Returns the id, ``licence``, ``coverage`` (the share of the template's words found in order) and the
-    matched span (``start``, ``stop``) in bytes, one row per place.  Case and punctuation do not
-    matter.  Null and blank texts have none; rows with a null or shared id are read one by one.
+    matched span (``start``, ``stop``) in bytes, one row per place.  Punctuation and the case of
+    A-Z do not matter.  Null and blank texts have none; rows with a null or shared id are read one by one.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

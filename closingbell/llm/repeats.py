@@ -133,10 +133,11 @@ def settled(samples: DataFrame) -> DataFrame:
     return samples.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(judge, samples.schema.add("open", "boolean"))
 
 
-def induced_repeats(codes: np.ndarray, left: np.ndarray, right: np.ndarray, reach: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def induced_repeats(codes: np.ndarray, left: np.ndarray, right: np.ndarray, reach: np.ndarray, count: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Find strings that an earlier row of the same group also holds.
 
-    Rows come in text order within each group.  ``right`` holds the bytes from the sample on,
+    Rows come in text order within each group, and ``place`` numbers them so; rows of one place are
+    copies and not earlier than each other.  ``right`` holds the bytes from the sample on,
     ``left`` those before it, nearest first.  Starting from the sorted samples, each step moves
     all suffixes one byte to the left: a stable sort by that byte keeps the order known so far,
     and the common prefix of two new neighbours is one more than the least between them.
@@ -153,18 +154,18 @@ def induced_repeats(codes: np.ndarray, left: np.ndarray, right: np.ndarray, reac
             within = np.flatnonzero(reach[order] >= distance)
             byte, group = left[order[within], distance - 1], codes[order[within]]
             sort = np.lexsort((byte, group))
-            place, byte, group = within[sort], byte[sort], group[sort]
+            moved, byte, group = within[sort], byte[sort], group[sort]
             together = np.flatnonzero((byte[1:] == byte[:-1]) & (group[1:] == group[:-1])) + 1
-            spans = np.stack([place[together - 1] + 1, place[together] + 1], axis=1).ravel()
-            order, old, prefix = order[place], np.append(prefix, -1), np.full(len(place), -1)
+            spans = np.stack([moved[together - 1] + 1, moved[together] + 1], axis=1).ravel()
+            order, old, prefix = order[moved], np.append(prefix, -1), np.full(len(moved), -1)
             if len(together):
                 prefix[together] = np.minimum.reduceat(old, spans)[::2] + 1
         equal = np.cumsum(prefix < length)
         owned = distance > reach[order] - count[order]
         row, equal = order[owned], equal[owned]
         earliest = np.full(len(order) + 1, len(codes))
-        np.minimum.at(earliest, equal, row)
-        later = row[row != earliest[equal]]
+        np.minimum.at(earliest, equal, place[row])
+        later = row[place[row] != earliest[equal]]
         rows.append(later)
         distances.append(np.full(len(later), distance))
     return np.concatenate(rows), np.concatenate(distances)
@@ -199,7 +200,9 @@ def compared(around: DataFrame, length: int) -> DataFrame:
             right = b"".join([x[r : r + length].ljust(length, b"\0") for x, r in zip(covered, reach.tolist())])
             left = b"".join([x[:r].rjust(width, b"\0")[::-1] for x, r in zip(covered, reach.tolist())])
             left, right = (np.frombuffer(x, dtype=np.uint8).reshape(len(codes), -1) for x in (left, right))
-            rows, distances = induced_repeats(codes, left, right, reach, count)
+            docs = table.column("doc").combine_chunks().dictionary_encode().indices.to_numpy()
+            place = np.cumsum(np.diff(codes, prepend=0).astype(bool) | np.diff(docs, prepend=0).astype(bool) | np.diff(start, prepend=0).astype(bool))
+            rows, distances = induced_repeats(codes, left, right, reach, count, place)
             offsets = reach[rows] - distances
             order = np.lexsort((offsets, rows))
             rows, offsets = rows[order], offsets[order]

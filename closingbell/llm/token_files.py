@@ -27,7 +27,7 @@ from closingbell.llm.tables import stored
 from closingbell.session import fresh_root
 
 MAGIC = b"TOKENIDS"
-HEADER = struct.Struct("<8sqqq")
+HEADER = "<8sqqq"
 FILE_TOKENS = 1 << 24
 CACHED_WORDS = 1_000_000
 PUNCTUATION = string.punctuation.encode()
@@ -87,7 +87,7 @@ def write_file(folder: str, kind: str, ids: list[int | None], encoded: list[byte
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
     with system.open_output_stream(f"{path}/{name}") as out:
-        out.write(HEADER.pack(MAGIC, np.dtype(kind).itemsize, len(ids) - len(named), least))
+        out.write(struct.pack(HEADER, MAGIC, np.dtype(kind).itemsize, len(ids) - len(named), least))
         for sequence in (named - least, ends):
             out.write(elias_fano.encode(sequence))
         for one in encoded:
@@ -102,12 +102,14 @@ class TokenFile:
         system, path = open_folder(folder)
         with system.open_input_stream(f"{path}/{name}") as source:
             content = source.read()
-        magic, width, self.unnamed, self.least = HEADER.unpack_from(content)
+        magic, width, self.unnamed, self.least = struct.unpack_from(HEADER, content)
         if magic != MAGIC:
             raise ValueError(f"{name} is not a token file")
-        self.names = elias_fano.Sequence(content[HEADER.size :])
-        self.ends = elias_fano.Sequence(content[HEADER.size + self.names.size :])
-        self.tokens = np.frombuffer(content, f"<u{width}", offset=HEADER.size + self.names.size + self.ends.size)
+        at = struct.calcsize(HEADER)
+        self.names = elias_fano.Sequence(content[at:])
+        at += self.names.size
+        self.ends = elias_fano.Sequence(content[at:])
+        self.tokens = np.frombuffer(content, f"<u{width}", offset=at + self.ends.size)
 
     def ids(self) -> list[int | None]:
         return [None] * self.unnamed + (self.names.values().astype(np.int64) + self.least).tolist()
@@ -172,7 +174,7 @@ def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -
                     names=[id_col, "start", "n_tokens", "ids_crc32"],
                 )
 
-    spread = placed.select("file", "start").repartition("file")
+    spread = placed.select("file", "start").repartition(max(1, manifest.count()), "file")
     return spread.mapInArrow(scan, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
 
 
