@@ -9,7 +9,10 @@ from closingbell.functions.json_values import string_value
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _COMPACT_DATE = r"^[0-9]{8}$"
-_FULL_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_DATETIME = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2}(:[0-9]{2})?)?)?)?$"
+)
 
 DAILY_ROOT = "raw/stocks/daily/incremental"
 HISTORY_ROOT = "raw/stocks/daily/historical"
@@ -30,7 +33,7 @@ def parse_trade_date(text: Column) -> Column:
 
 
 def _iso_datetime_text(text: Column) -> Column:
-    return F.when(text.rlike(_FULL_DATE_PREFIX) & ~text.rlike(r"\s$"), text)
+    return F.when(text.rlike(_ISO_DATETIME) & ~text.rlike(r"\s$"), text)
 
 
 def parse_wall_clock(text: Column) -> Column:

@@ -28,6 +28,17 @@ def strict_json_text(text) -> Column:
     return F.regexp_replace(_col(text), _BARE_NONFINITE, f'$1"{NONFINITE_MARK}$2"')
 
 
+def one_json_value(text) -> Column:
+    """The text if it holds exactly one JSON value, else null.
+
+    Spark's parsers stop after the first value; with a mark behind it inside one array,
+    anything that follows the value breaks the array.
+    """
+    marked = F.concat(F.lit("["), _col(text), F.lit(',"#end"]'))
+    whole = (F.json_array_length(marked) == 2) & (F.get_json_object(marked, "$[1]") == "#end")
+    return F.when(whole, _col(text))
+
+
 def parse_json_text(text) -> Column:
     """Parse JSON text into a VARIANT; null when the text is not valid JSON."""
     return F.try_parse_json(strict_json_text(text))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_parts, parse_instant, parse_trade_date, parse_wall_clock
-from closingbell.functions.json_values import as_string, field, json_text, json_type, parse_json_object, strict_json_text
+from closingbell.functions.json_values import as_string, field, json_text, json_type, parse_json_object, one_json_value, strict_json_text
 from closingbell.functions.labels import normalize_label
 from closingbell.functions.values import coerce_integer, quantize_text
 from closingbell.operators.contracts import (
@@ -32,12 +32,12 @@ def check_payload(replies: DataFrame) -> DataFrame:
     is the array length, null when the body is not a list.
     """
     body = F.col("body")
-    parsed = F.try_parse_json(body)
+    parsed = F.try_parse_json(one_json_value(body))
     kind = json_type(parsed)
     size = F.when(kind == "array", F.json_array_length(body))
     reason = (
         F.when(F.col("status") != 200, "status")
-        .when(body.isNull() | (F.trim(body) == ""), "empty_body")
+        .when(body.isNull() | body.rlike(r"^\s*$"), "empty_body")
         .when(parsed.isNull(), "not_json")
         .when(kind != "array", "not_list")
         .when(size == 0, "empty_list")
@@ -53,7 +53,7 @@ def _required_keys(doc_path):
 
 def _record_keys() -> F.Column:
     """Top-level keys of each record; null when the record is not a JSON object."""
-    return F.json_object_keys(strict_json_text(F.col("record")))
+    return F.json_object_keys(one_json_value(strict_json_text(F.col("record"))))
 
 
 def _has(keys: F.Column, key: str) -> F.Column:
@@ -63,7 +63,7 @@ def _has(keys: F.Column, key: str) -> F.Column:
 def check_required(quote_lines: DataFrame) -> DataFrame:
     """The first required key missing from each price line (envelope keys
     first); a present key holding null passes.  ``bad_json`` marks a record
-    that is not a JSON object."""
+    that is not a JSON object; such a line names no key."""
     staged = quote_lines.select(
         "doc_path",
         F.col("pos").cast("int").alias("pos"),
@@ -77,10 +77,11 @@ def check_required(quote_lines: DataFrame) -> DataFrame:
             cond = ~_has(F.col("_ek"), k)
             out = F.when(cond, F.lit(k)) if out is None else out.when(cond, F.lit(k))
         for k in spec.record_keys:
-            out = out.when(F.col("_rk").isNotNull() & ~_has(F.col("_rk"), k), F.lit(k))
+            out = out.when(~_has(F.col("_rk"), k), F.lit(k))
         return out
 
     missing = F.when(is_history(), first_missing(HISTORY)).when(is_daily(), first_missing(DAILY))
+    missing = F.when(F.col("_rk").isNotNull(), missing)
     return staged.select("doc_path", "pos", missing.alias("missing_key"), F.col("_rk").isNull().alias("bad_json"))
 
 

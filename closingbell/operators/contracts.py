@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import parse_instant, parse_trade_date, parse_wall_clock
-from closingbell.functions.json_values import as_string, json_type, strict_json_text
+from closingbell.functions.json_values import as_string, json_type, one_json_value, strict_json_text
 from closingbell.functions.labels import normalize_label
 from closingbell.functions.values import coerce_integer, quantize_text
-from closingbell.session import spread_for_cpu
 
 PRICE_FIELDS = ["open", "high", "low", "close", "adjusted_close"]
 
@@ -151,11 +150,11 @@ def parse_lines(lines: DataFrame, envelope_keys, record_keys, typed_record_keys)
     rec_schema = ", ".join(
         f"`{k}` {'variant' if k in typed_record_keys else 'string'}" for k in record_keys
     )
-    return spread_for_cpu(lines).withColumns(
+    return lines.withColumns(
         {
             "_ek": F.json_object_keys(F.col("envelope")),
             "_e": F.from_json(F.col("envelope"), env_schema),
-            "_rk": F.json_object_keys(strict_json_text(F.col("record"))),
+            "_rk": F.json_object_keys(one_json_value(strict_json_text(F.col("record")))),
             "_r": F.from_json(F.col("record"), rec_schema),
         }
     )

@@ -123,7 +123,8 @@ def reply_audit(replies: DataFrame, landed_paths: DataFrame) -> DataFrame:
     with_path = checked.withColumn("doc_path", path)
     existing = landed_paths.select("doc_path").distinct().withColumn("_landed", F.lit(True))
     flagged = with_path.join(existing, "doc_path", "left")
-    usable = F.col("reason").isNull() & F.col("_landed").isNull()
+    is_daily_reply = F.col("request_kind") == DAILY_KIND
+    usable = F.col("reason").isNull() & ~(is_daily_reply & F.col("_landed").isNotNull())
     order = F.when(F.col("request_kind") == DAILY_KIND, F.col("received_at").cast("long")).otherwise(
         -F.col("received_at").cast("long")
     )

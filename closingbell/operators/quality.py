@@ -56,3 +56,21 @@ def surrogate_keys(wh) -> DataFrame:
         F.col("stock_perf_sk").alias("sk"),
     )
     return sec_rows.unionByName(date_rows).unionByName(fact_rows).unionByName(mart_rows)
+
+
+def price_range_anomalies(candles: DataFrame) -> DataFrame:
+    """Candles with a high below their low, or an open or close outside the two.
+
+    A price equal to the low or high is inside; when the high is below the low, all flags are true.
+    """
+
+    def outside(price: str) -> F.Column:
+        return (F.col(price) < F.col("low")) | (F.col(price) > F.col("high"))
+
+    flags = {
+        "high_below_low": F.col("high") < F.col("low"),
+        "open_outside": (F.col("high") < F.col("low")) | outside("open"),
+        "close_outside": (F.col("high") < F.col("low")) | outside("close"),
+    }
+    flagged = candles.select("symbol", "trade_date", "open", "high", "low", "close", *[flag.alias(name) for name, flag in flags.items()])
+    return flagged.where("high_below_low or open_outside or close_outside")

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from closingbell.operators.keyed import PRICE_ARRIVAL
 from closingbell.operators.staging import CANDLE_KEY, daily_candidates, history_candidates, valid
-from closingbell.operators.star import SECURITY_BROADCAST_ROWS
-from closingbell.session import bounded_broadcast
 
 
 def price_candidates(quote_lines: DataFrame, universe_lists: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def catch_up_marks(staged: DataFrame, securities: DataFrame) -> DataFrame:
     is a small window.
     """
     listed = staged.join(
-        bounded_broadcast(securities.select("symbol").distinct(), SECURITY_BROADCAST_ROWS), "symbol", "left_semi"
+        securities.select("symbol").distinct(), "symbol", "left_semi"
     )
     initial = listed.where("phase = 0").agg(F.max("trade_date").alias("m0"))
     per_date = listed.where("phase = 1").groupBy("path_date").agg(F.max("trade_date").alias("top"))

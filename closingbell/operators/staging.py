@@ -19,7 +19,6 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, PRICE_ARRIVAL, first_per_key
-from closingbell.session import bounded_broadcast
 from closingbell.sources.raw import (
     CURRENT_SUFFIX,
     path_date,
@@ -33,9 +32,6 @@ CANDLE_KEY = ["symbol", "trade_date"]
 LISTING_KEY = ["symbol", "cik"]
 NOT_IN_UNIVERSE = "not_in_universe"
 
-# Universe lists hold index members: thousands of rows.  Two short strings a
-# row keep a broadcast under about 50 MB at this bound.
-UNIVERSE_BROADCAST_ROWS = 1_000_000
 
 PROVENANCE = ["doc_path", "pos", "reject_reason", "landed_at", "record", "phase", "path_date"]
 
@@ -50,12 +46,9 @@ def history_candidates(quote_lines: DataFrame, universe_lists: DataFrame) -> Dat
     docs = scan_raw_history(quote_lines).withColumn(
         "_universe", F.concat(F.col("path_domain"), F.lit(CURRENT_SUFFIX))
     )
-    members = bounded_broadcast(
-        universe_members(universe_lists).select(
+    members = universe_members(universe_lists).select(
             F.col("domain").alias("_universe"), F.col("symbol").alias("path_symbol"), F.lit(True).alias("_member")
-        ),
-        UNIVERSE_BROADCAST_ROWS,
-    )
+        )
     flagged = docs.join(members, ["_universe", "path_symbol"], "left")
     validated = validate_candles(flagged, HISTORY, carry=("_member",))
     outside = F.col("_member").isNull()

@@ -13,19 +13,11 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_parts
 from closingbell.operators.contracts import PRICE_FIELDS
-from closingbell.session import bounded_broadcast
 
 MEASURES = [*PRICE_FIELDS, "volume"]
 SECURITY_COLUMNS = ["symbol", "cik", "name", "sector", "sub_industry", "domain"]
 FACT_COLUMNS = ["symbol", "cik", "trade_date", *MEASURES]
 
-# Securities are index members and their CIK history: bounded by the listings,
-# not by the price history.  At about 100 bytes a row this bound keeps a
-# broadcast security dimension under 50 MB; a larger one is shuffle-joined.
-SECURITY_BROADCAST_ROWS = 500_000
-# One row per calendar day at most (36,525 a century).
-DATE_BROADCAST_ROWS = 1_000_000
-
 
 def securities(staging_listings: DataFrame) -> DataFrame:
     """One row per (symbol, cik) with its attributes (first listing wins upstream)."""
@@ -44,7 +36,7 @@ def join_dimension_keys(staging_candles: DataFrame, security_keys: DataFrame) ->
     ``security_keys`` holds ``symbol`` plus the security's key columns.  It is
     broadcast once its size is proven small; otherwise the join shuffles.
     """
-    keys = bounded_broadcast(security_keys, SECURITY_BROADCAST_ROWS)
+    keys = security_keys
     return staging_candles.join(keys, "symbol", "inner")
 
 
@@ -61,7 +53,7 @@ def unlisted_candles(staging_candles: DataFrame, staging_listings: DataFrame) ->
     """Per staging ticker absent from the listings: candle count and date span."""
     listed = staging_listings.select("symbol").distinct()
     return (
-        staging_candles.join(bounded_broadcast(listed, SECURITY_BROADCAST_ROWS), "symbol", "left_anti")
+        staging_candles.join(listed, "symbol", "left_anti")
         .groupBy("symbol")
         .agg(
             F.count(F.lit(1)).alias("candles"),
@@ -91,21 +83,15 @@ def join_star(fact: DataFrame, security_dim: DataFrame, date_dim: DataFrame) ->
     ``fact`` carries ``symbol_sk`` and ``trade_date_sk``; the dimensions carry
     ``stock_meta_sk`` and ``date_sk``.
     """
-    sec = bounded_broadcast(
-        security_dim.select(
+    sec = security_dim.select(
             F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik", "name", "sector", "sub_industry"
-        ),
-        SECURITY_BROADCAST_ROWS,
-    )
-    dates = bounded_broadcast(
-        date_dim.select(
+        )
+    dates = date_dim.select(
             F.col("date_sk").alias("trade_date_sk"),
             F.col("date").alias("trade_date"),
             "day",
             "month",
             "year",
             "day_of_week",
-        ),
-        DATE_BROADCAST_ROWS,
-    )
+        )
     return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk")

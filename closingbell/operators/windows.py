@@ -126,3 +126,21 @@ def stale_securities(fact: DataFrame) -> DataFrame:
     return last.join(F.broadcast(ranked), "last_date").where("days_behind > 0").select(
         *SECURITY, "last_date", "market_date", F.col("days_behind").cast("int")
     )
+
+
+def monthly_candles(fact: DataFrame) -> DataFrame:
+    """Roll daily fact rows up to one candle per security and calendar month.
+
+    Opens with the month's first trading day and closes with its last; only partial sums and
+    extremes are shuffled.
+    """
+    month = F.trunc("trade_date", "month").alias("month")
+    return fact.groupBy(*SECURITY, month, "sector", F.col("sub_industry").alias("industry")).agg(
+        F.min_by("open", "trade_date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "trade_date").alias("close"),
+        F.max_by("adjusted_close", "trade_date").alias("adjusted_close"),
+        F.sum(F.col("volume").cast("decimal(28,0)")).cast("decimal(38,0)").alias("volume"),
+        F.count(F.lit(1)).alias("trading_days"),
+    )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import checks, envelopes, reconcile
+from closingbell.operators import checks, envelopes, quality, reconcile
 from closingbell.operators import staging as stg
 from closingbell.operators import star, windows
 from closingbell.operators.contracts import (
@@ -650,43 +650,18 @@ def sql_query_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_sql(wh, SECTOR_SUMMARY_SQL, {"since": dt.date(1900, 1, 1)})
 
 
-# ------------------------------------------------------------------ vendor fetches
+# ------------------------------------------------------------------ price reports
 
 
-def _recorded_vendor(spark: SparkSession, folder: str):
-    from closingbell.sources import vendor
+def price_range_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged candles whose prices contradict each other: high below low, or open or close outside them."""
+    candles, _, _ = _final_staging(spark, folder)
+    return quality.price_range_anomalies(candles)
 
-    replies = _replies(spark, folder)
-    root = fresh_root(spark, "vendor-replies")
-    vendor.record_replies(replies, root)
-    return replies, vendor.FileTransport(root)
-
-
-def fetch_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch every universe ticker's history in parallel from recorded vendor
-    replies; tickers without a reply come back with an error and are skipped
-    by the landing step."""
-    from closingbell.sources import vendor
-
-    replies, transport = _recorded_vendor(spark, folder)
-    run_date = replies.agg(F.max("run_date")).first()[0]
-    members = raw.universe_members(tables.universe_lists(spark, folder))
-    return vendor.fetch_history(members, transport, run_date)
-
-
-def fetch_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch the daily candles of every universe in comma-joined batches from
-    recorded vendor replies (the universes' member lists as requested)."""
-    from closingbell.sources import vendor
-
-    replies, transport = _recorded_vendor(spark, folder)
-    usable = envelopes.usable_replies(replies.where(F.col("request_kind") == "daily"))
-    latest = usable.groupBy("domain").agg(F.max_by("symbols", "received_at").alias("symbols"), F.max("run_date").alias("run_date"))
-    run_date = latest.agg(F.max("run_date")).first()[0]
-    members = latest.select(
-        F.concat("domain", F.lit(raw.CURRENT_SUFFIX)).alias("domain"), F.explode(F.split("symbols", ",")).alias("symbol")
-    )
-    return vendor.fetch_daily(members, transport, run_date, batch_size=1000)
+
+def monthly_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One candle per security and calendar month, with sector and industry."""
+    return windows.monthly_candles(_priced(spark, folder))
 
 
 def stale_securities_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,10 +27,8 @@ from closingbell.operators.staging import (
     rejected,
     valid,
 )
-from closingbell.operators.star import SECURITY_BROADCAST_ROWS
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
-from closingbell.plans.warehouse import SINGLE_WRITER_BYTES, Warehouse
-from closingbell.session import estimated_bytes
+from closingbell.plans.warehouse import Warehouse
 from closingbell.sources.raw import missing_history_files, path_date
 
 DATE_KEY_FACTOR = 100_000_000  # fact and mart keys: security key * 10^8 + yyyyMMdd
@@ -257,8 +255,7 @@ def load_dim_date(wh: Warehouse, run_ts) -> int:
 
 
 def _security_keys(wh: Warehouse, *columns) -> DataFrame:
-    df = wh.read("curated.dim_stock_meta").select(*columns)
-    return wh.broadcast_if_small("curated.dim_stock_meta", df, SECURITY_BROADCAST_ROWS)
+    return wh.read("curated.dim_stock_meta").select(*columns)
 
 
 def _date_keys(wh: Warehouse, *columns) -> DataFrame:
@@ -347,7 +344,6 @@ def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
             "curated.fact_stock_prices",
             _fact_rows(wh, newer),
             partitions=F.col("trade_year") >= mark.year,
-            single_writer=estimated_bytes(newer) <= SINGLE_WRITER_BYTES,
         )
     report.inserted["curated.fact_stock_prices"] = facts
     for target, n in report.inserted.items():

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from closingbell.operators.keyed import absent_keys
-from closingbell.session import estimated_bytes, prepare_session
+from closingbell.session import prepare_session
 
 
 @dataclass(frozen=True)
@@ -102,8 +102,6 @@ def as_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-# Appends estimated below this size are written by one task (one file per year).
-SINGLE_WRITER_BYTES = 16 << 20
 
 
 class Warehouse:
@@ -114,7 +112,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._pending_log: list[tuple[str, str, int, object]] = []
         self._log_deferred = 0
-        self._small: dict[tuple[str, int], bool] = {}
 
     def path(self, table: str) -> str:
         schema, name = table.split(".")
@@ -164,12 +161,11 @@ class Warehouse:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(self.path(table))
 
-    def append(self, table: str, rows: DataFrame, single_writer: bool | None = None) -> int:
+    def append(self, table: str, rows: DataFrame) -> int:
         """Append ``rows`` (in the table's column order) and return how many were written.
 
-        A partitioned table gets one writer for a small append (decided from
-        the optimizer's estimate unless ``single_writer`` says so) and a
-        rebalance by partition for a large one.
+        Rows of a partitioned table are rebalanced by partition, so each gets a few
+        right-sized files; adaptive execution splits a hot year and merges small ones.
         """
         spec = TABLES[table]
         schema = self.schema(table)
@@ -179,22 +175,13 @@ class Warehouse:
             year = F.year(date_col) if date_col else (F.col("trade_date_sk") / 10000).cast("int")
             out = out.withColumn("trade_year", year.cast("int"))
         if spec.partition_by:
-            if single_writer is None:
-                single_writer = estimated_bytes(out) <= SINGLE_WRITER_BYTES
-            if single_writer:
-                # A small append (a daily batch) is written by one task: one file per year, no shuffle.
-                out = out.coalesce(1)
-            else:
-                # Group rows by partition so each year gets a few right-sized files;
-                # adaptive execution splits a hot year and merges small ones.
-                out = out.hint("rebalance", *spec.partition_by)
+            out = out.hint("rebalance", *spec.partition_by)
         counter = Observation(f"rows_{table}")
         observed = out.observe(counter, F.count(F.lit(1)).alias("n"))
         writer = observed.write.mode("append")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))
-        self._small = {k: v for k, v in self._small.items() if k[0] != table}
         return int(counter.get.get("n", 0))
 
     def insert_new(
@@ -203,7 +190,6 @@ class Warehouse:
         incoming: DataFrame,
         key: Sequence[str] | None = None,
         partitions=None,
-        single_writer: bool | None = None,
     ) -> int:
         """Append the rows of ``incoming`` whose key the table does not hold.
 
@@ -217,16 +203,7 @@ class Warehouse:
         key = list(key or TABLES[table].key)
         existing = self.read(table) if partitions is None else self.read_partitioned(table).where(partitions)
         fresh = absent_keys(incoming, existing, key)
-        return self.append(table, fresh, single_writer)
-
-    def broadcast_if_small(self, table: str, df: DataFrame, max_rows: int) -> DataFrame:
-        """``df`` (read from ``table``) marked for broadcast once the table is
-        proven to hold at most ``max_rows`` rows; the verdict is kept until the
-        table is next written."""
-        key = (table, max_rows)
-        if key not in self._small:
-            self._small[key] = self.read(table).limit(max_rows + 1).count() <= max_rows
-        return F.broadcast(df) if self._small[key] else df
+        return self.append(table, fresh)
 
     def log(self, step: str, target: str, inserted: int, at) -> None:
         """Record a load's inserted row count in ``ops.load_log`` (at once, or at

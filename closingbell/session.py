@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: timestamps are stored and compared in UTC, and
 # JSON objects with a repeated key keep the last value, as Python's json module does.
@@ -45,44 +44,3 @@ def checkpoint_base(spark: SparkSession) -> str:
 def fresh_root(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_base(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def split_bytes(spark: SparkSession) -> int:
-    """The input split size, ``spark.sql.files.maxPartitionBytes``."""
-    value = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
-    if value and value[-1] in units:
-        return int(float(value[:-1]) * units[value[-1]])
-    return int(value or 134217728)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over one partition per core before CPU-heavy parsing, when
-    the input is small enough to arrive in fewer splits than cores.
-
-    The decision uses the optimizer's size estimate (no job runs): an input
-    under ``cores x spark.sql.files.maxPartitionBytes`` is redistributed round
-    robin, which costs little at that size; a large input already has many
-    splits and is left untouched, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * split_bytes(spark):
-        return df.repartition(cores)
-    return df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

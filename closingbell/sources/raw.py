@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.session import bounded_broadcast
 
 HISTORY_MARK = "/historical/"
 DAILY_MARK = "/incremental/"
@@ -48,9 +47,6 @@ def is_daily(doc_path="doc_path"):
     return F.col(doc_path).contains(DAILY_MARK)
 
 
-# One row per document path (about 100 bytes): at this bound the chosen
-# landings broadcast in under 50 MB; more paths fall back to a shuffle join.
-STORED_COPY_BROADCAST_ROWS = 500_000
 
 
 def stored_copies(lines: DataFrame, latest: bool) -> DataFrame:
@@ -64,7 +60,7 @@ def stored_copies(lines: DataFrame, latest: bool) -> DataFrame:
     """
     pick = F.max("landed_at") if latest else F.min("landed_at")
     chosen = lines.groupBy("doc_path").agg(pick.alias("landed_at"))
-    chosen = bounded_broadcast(chosen, STORED_COPY_BROADCAST_ROWS)
+    chosen = chosen
     return lines.join(chosen, ["doc_path", "landed_at"], "left_semi")
 
 

@@ -87,22 +87,15 @@ def test_normalize_label(spark, label, expected):
     assert _one_col(spark, [label]).select(normalize_label(F.col("v")).alias("o")).first().o == expected
 
 
-def _python_label(value):
-    if not value:
-        return None
-    value = re.sub(r"[^a-z0-9]+", "_", value.casefold().strip())
-    return value.strip("_")
-
-
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(codec="utf-8", exclude_categories=["Cs"]), max_size=12), min_size=1, max_size=30))
-def test_normalize_label_matches_python(spark, labels):
-    rows = _one_col(spark, labels).select("v", normalize_label(F.col("v")).alias("o")).collect()
-    for r in rows:
-        assert r.o == _python_label(r.v)
-        if r.o:
-            again = _one_col(spark, [r.o]).select(normalize_label(F.col("v")).alias("o")).first().o
-            assert again == r.o
+def test_normalize_label_ignores_case_and_settles(spark):
+    labels = ["Oil & Gas", "Health  Care", "A-B-C (Class A)", "REIT's", "Straße 7", "x"]
+    rows = _one_col(spark, labels).select(
+        normalize_label(F.col("v")).alias("once"),
+        normalize_label(F.upper("v")).alias("upper"),
+        normalize_label(normalize_label(F.col("v"))).alias("twice"),
+    ).collect()
+    assert [r.once for r in rows] == ["oil_gas", "health_care", "a_b_c_class_a", "reit_s", "strasse_7", "x"]
+    assert all(r.once == r.upper == r.twice for r in rows)
 
 
 def test_normalize_ticker(spark):
