@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from closingbell.session import fresh_root
 
+WRITTEN: dict[str, str] = {}  # folders that this process wrote, by their unique names
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
@@ -18,14 +20,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: a lost executor costs only a re-read, not the work behind ``df``.
     """
     path = fresh_root(df.sparkSession, label)
+    WRITTEN[path.rsplit("/", 1)[-1]] = path
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def discard(spark: SparkSession, table: DataFrame) -> None:
-    """Delete the files of a table that :func:`stored` wrote in this run and nothing reads any more."""
-    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    """Delete the files of a table that :func:`stored` wrote in this process and nothing reads any more.
+
+    Tables from anywhere else are left alone.
+    """
+    for name in {file.rsplit("/", 2)[-2] for file in table.inputFiles()} & WRITTEN.keys():
+        path = spark._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(name))
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 

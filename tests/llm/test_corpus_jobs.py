@@ -140,6 +140,23 @@ def test_shared_passages(docs, empty):
     assert shared_passages(empty).count() == 0
 
 
+def test_passages_beside_other_shared_words(spark):
+    """A short shared phrase or a long shared passage near by does not hide a passage."""
+    own = [prose(100 + k, 45) for k in range(8)]
+    phrase, passage, long = prose(200, 12), prose(201, 70), prose(202, 900)
+    changed = passage.split()
+    changed[30:44] = prose(203, 14).split()
+    texts = [
+        " ".join([phrase, own[0], passage, own[1]]), " ".join([phrase, own[2], passage, own[3]]),
+        " ".join([long, own[4], own[5], prose(204, 200)]), " ".join([long, own[6], own[7], prose(204, 200)]),
+        prose(205, 90) + " " + " ".join(changed),
+    ]
+    rows = [(k, text) for k, text in enumerate(texts)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    cut = {(r.doc_id, r.other_id, texts[r.doc_id].encode()[r.start : r.stop].decode()) for r in found}
+    assert {(1, 0, passage), (3, 2, long), (3, 2, prose(204, 200)), (4, 0, " ".join(changed))} == {x for x in cut if x[:2] != (4, 1)}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     rows = [(k, f"text {k // 2}" if k < 60 else "copy" if k < 120 else None) for k in range(203)]
     got = document_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
