@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.operators.keyed import PRICE_ARRIVAL
+from closingbell.operators.contracts import PRICE_FIELDS
+from closingbell.operators.keyed import LINE_ARRIVAL, PRICE_ARRIVAL
 from closingbell.operators.staging import CANDLE_KEY, daily_candidates, history_candidates, valid
 
 
@@ -97,3 +98,17 @@ def late_staged(staged: DataFrame, securities: DataFrame) -> DataFrame:
     marks = catch_up_marks(staged, securities)
     daily = staged.where("phase = 1").join(F.broadcast(marks), "path_date", "left")
     return daily.where(F.col("mark").isNull() | (F.col("trade_date") <= F.col("mark"))).drop("mark")
+
+
+def outdated_candles(candidates: DataFrame) -> DataFrame:
+    """Staged candles that differ from the vendor's newest valid record for the same key.
+
+    Staging keeps the first record and never takes over corrections.  Gives the newest record's
+    values, its document, and the names of the columns that ``changed``.
+    """
+    values = [*PRICE_FIELDS, "volume"]
+    staged = F.min_by(F.struct(*values), F.struct(*PRICE_ARRIVAL)).alias("staged")
+    newest = F.max_by(F.struct(*values, "doc_path"), F.struct(*LINE_ARRIVAL)).alias("newest")
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"staged.{v}").eqNullSafe(F.col(f"newest.{v}")), F.lit(v)) for v in values]))
+    both = valid(candidates).groupBy(*CANDLE_KEY).agg(staged, newest)
+    return both.select(*CANDLE_KEY, "newest.*", changed.alias("changed")).where(F.size("changed") > 0)

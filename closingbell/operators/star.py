@@ -8,11 +8,13 @@ never reaches the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_parts
 from closingbell.operators.contracts import PRICE_FIELDS
+from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
+from closingbell.sources.raw import path_snapshot
 
 MEASURES = [*PRICE_FIELDS, "volume"]
 SECURITY_COLUMNS = ["symbol", "cik", "name", "sector", "sub_industry", "domain"]
@@ -95,3 +97,18 @@ def join_star(fact: DataFrame, security_dim: DataFrame, date_dim: DataFrame) ->
             "day_of_week",
         )
     return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk")
+
+
+def listing_history(listings: DataFrame) -> DataFrame:
+    """Each security's name, sector and industry over time.
+
+    ``listings`` are valid listing rows with their provenance.  The first row of a security in a
+    snapshot counts.  A period starts where a label changes and ends where the next one starts; a
+    snapshot that leaves the security out ends nothing.
+    """
+    security, labels = ["symbol", "cik"], ["name", "sector", "sub_industry"]
+    dated = first_per_key(listings.withColumn("valid_from", path_snapshot()), [*security, "valid_from"], LINE_ARRIVAL)
+    by_date = Window.partitionBy(*security).orderBy("valid_from")
+    now = F.struct(*labels)
+    changes = dated.withColumn("starts", ~now.eqNullSafe(F.lag(now).over(by_date))).where("starts")
+    return changes.select(*security, *labels, "valid_from", F.lead("valid_from").over(by_date).alias("valid_to"))

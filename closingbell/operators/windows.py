@@ -41,17 +41,21 @@ def recency_rank(fact: DataFrame) -> DataFrame:
     return fact.select(*SECURITY, "trade_date", F.row_number().over(w).alias("rn"))
 
 
-def _priced(fact: DataFrame, horizons: Sequence[int], price: str) -> DataFrame:
+def _priced(fact: DataFrame, horizons: Sequence[int], price: str, load: str | None = None) -> DataFrame:
     """Bases for every horizon plus a newest-row flag, from one ascending sort.
+    With ``load``, the newest row of each load of a security is flagged.
 
     ``lead(trade_date) IS NULL`` marks the newest row, so no second,
     descending window is needed.
     """
     w = _by_date()
+    newest = F.lead("trade_date", 1).over(w).isNull()
+    if load:
+        newest = newest | (F.lead(load, 1).over(w) != F.col(load))
     return fact.select(
         "*",
         *[F.lag(price, n).over(w).alias(f"_base_{n}") for n in horizons],
-        F.lead("trade_date", 1).over(w).isNull().alias("_newest"),
+        newest.alias("_newest"),
     )
 
 
@@ -78,12 +82,15 @@ def performance_history(
 
 
 def snapshot_candidates(
-    fact: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS, price: str = "close"
+    fact: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS, price: str = "close", load: str | None = None
 ) -> DataFrame:
     """Per security, the newest row with a base for the smallest horizon, its
     returns, and ``invalid_return`` when a base is zero or a return does not
-    fit decimal(10,6).  Extra columns of ``fact`` are carried through."""
-    p = _priced(fact, horizons, price)
+    fit decimal(10,6).  Extra columns of ``fact`` are carried through.
+
+    ``load`` names a column that tells which load added a row.  If each load added later
+    dates only, this gives the snapshots that were taken after every load."""
+    p = _priced(fact, horizons, price, load)
     first = min(horizons)
     newest = p.where(F.col("_newest") & F.col(f"_base_{first}").isNotNull())
     perf = {f"perf_{n}td": exact_return(F.col(price), F.col(f"_base_{n}")) for n in horizons}
@@ -144,3 +151,37 @@ def monthly_candles(fact: DataFrame) -> DataFrame:
         F.sum(F.col("volume").cast("decimal(28,0)")).cast("decimal(38,0)").alias("volume"),
         F.count(F.lit(1)).alias("trading_days"),
     )
+
+
+def snapshot_drift(snapshots: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """How each trailing return changed since the security's snapshot before.
+
+    A sudden change points to a bad price that entered the mart.  A security's first snapshot
+    gives no row; a change is null where either return is.
+    """
+    returns = [f"perf_{n}td" for n in horizons]
+    before = F.lag(F.struct("as_of_date", "latest_close", *returns)).over(Window.partitionBy(*SECURITY).orderBy("as_of_date"))
+    return snapshots.withColumn("before", before).where("before is not null").select(
+        *SECURITY, "as_of_date", F.col("before.as_of_date").alias("previous_as_of_date"),
+        "latest_close", F.col("before.latest_close").alias("previous_close"),
+        *[(F.col(name) - F.col(f"before.{name}")).alias(name.replace("perf", "change")) for name in returns],
+    )
+
+
+def trading_gaps(candles: DataFrame) -> DataFrame:
+    """Stretches of trading days inside a ticker's history for which it has no candle.
+
+    Returns count rows, so a gap silently lengthens their period.  A trading day is a date on which
+    any ticker has a candle; the window that numbers them holds one row per calendar day.
+    """
+    calendar = Window.orderBy("trade_date")
+    days = candles.select("trade_date").distinct().select(
+        "trade_date", F.row_number().over(calendar).cast("long").alias("day"),
+        F.lag("trade_date").over(calendar).alias("day_before"), F.lead("trade_date").over(calendar).alias("day_after"),
+    )
+    following = F.lead(F.struct("day", "day_before")).over(Window.partitionBy("symbol").orderBy("trade_date"))
+    numbered = candles.select("symbol", "trade_date").join(days, "trade_date").withColumn("following", following)
+    return numbered.where(F.col("following.day") > F.col("day") + 1).select(
+        "symbol", F.col("day_after").alias("gap_start"), F.col("following.day_before").alias("gap_end"),
+        (F.col("following.day") - F.col("day") - 1).alias("missing_days"),
+    )

@@ -27,7 +27,7 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
-from closingbell.plans import loads
+from closingbell.plans import daily, loads
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
@@ -351,12 +351,20 @@ def reused_tickers_job(spark: SparkSession, folder: str) -> DataFrame:
     return star.reused_tickers(stg.staging_listings(l))
 
 
+def _staged_by_load(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The key and close of every staged candle with the load that added it, written once, and the listings."""
+    q, l, u = _inputs(spark, folder)
+    staged = reconcile.staged_with_step(reconcile.price_candidates(q, u))
+    staged = staged.select("symbol", "trade_date", "close", "phase", "path_date", "landed_at")
+    root = fresh_root(spark, "staged-by-load")
+    staged.write.parquet(root)
+    return spark.read.schema(staged.schema).parquet(root), stg.staging_listings(l)
+
+
 def late_candles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows a date-by-date catch-up misses but a full rebuild has: daily
     candles dated on or before the high-water mark when they arrived."""
-    q, l, u = _inputs(spark, folder)
-    staged = reconcile.staged_with_step(reconcile.price_candidates(q, u))
-    listings = stg.staging_listings(l)
+    staged, listings = _staged_by_load(spark, folder)
     late = reconcile.late_staged(staged, listings)
     keys = listings.select("symbol", "cik").distinct()
     return late.join(keys, "symbol").select("symbol", "cik", "trade_date", "landed_at")
@@ -669,6 +677,53 @@ def stale_securities_job(spark: SparkSession, folder: str) -> DataFrame:
     return windows.stale_securities(_natural_fact(spark, folder))
 
 
+def snapshot_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of each security's returns between the mart snapshots of a catch-up, one taken after every date."""
+    staged, listings = _staged_by_load(spark, folder)
+    reached = reconcile.catch_up_staged(staged, listings).join(listings.select("symbol", "cik").distinct(), "symbol")
+    loaded = reached.withColumn("load", F.coalesce("path_date", F.lit("0001-01-01").cast("date")))
+    return windows.snapshot_drift(windows.snapshot_candidates(loaded, load="load").where(~F.col("invalid_return")))
+
+
+def trading_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of trading days for which a ticker has no staged candle."""
+    candles, _, _ = _final_staging(spark, folder)
+    return windows.trading_gaps(candles)
+
+
+def outdated_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged candles that the vendor has since corrected or adjusted."""
+    q, _, u = _inputs(spark, folder)
+    return reconcile.outdated_candles(reconcile.price_candidates(q, u))
+
+
+def listing_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's name, sector and industry by period."""
+    _, l, _ = _inputs(spark, folder)
+    return star.listing_history(stg.valid(stg.listing_candidates(l)))
+
+
+# ------------------------------------------------------------------ whole runs
+
+
+def bootstrap_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a warehouse from vendor replies and constituent pages alone; its fact."""
+    replies = _replies(spark, folder)
+    run_ts = replies.agg(F.max("received_at")).first()[0]
+    return loads.fact_rows(daily.bootstrap_warehouse(spark, fresh_root(spark, "bootstrap"), replies, _pages(spark, folder), DEFAULT_SOURCE, run_ts))
+
+
+def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily cycle for every waiting reply on a warehouse built by a replay; the facts it added."""
+    wh, _, _ = _replay(spark, folder)
+    replies = _replies(spark, folder)
+    run_ts = replies.agg(F.max("received_at")).first()[0]
+    before = loads.fact_rows(wh).select("symbol", "cik", "trade_date")
+    landed = tables.quote_lines(spark, folder).where(raw.is_daily()).select("doc_path")
+    daily.daily_run(wh, replies, landed, DEFAULT_SOURCE, run_ts)
+    return loads.fact_rows(wh).join(before, ["symbol", "cik", "trade_date"], "left_anti").select(*NATURAL_FACT)
+
+
 def vendor_reply_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor reply's landing outcome: landed, skipped as already landed,
     superseded by another reply for the same path, or failed with its reason."""

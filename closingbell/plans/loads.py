@@ -19,6 +19,7 @@ from closingbell.functions.dates import date_parts
 from closingbell.operators.contracts import CANDLE_COLUMNS, LISTING_COLUMNS
 from closingbell.operators.keyed import first_per_key
 from closingbell.operators.staging import (
+    CANDLE_KEY,
     daily_candidates,
     first_candles,
     first_listings,
@@ -29,7 +30,8 @@ from closingbell.operators.staging import (
 )
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
 from closingbell.plans.warehouse import Warehouse
-from closingbell.sources.raw import missing_history_files, path_date
+from closingbell.session import fresh_root
+from closingbell.sources.raw import is_daily, missing_history_files, path_date
 
 DATE_KEY_FACTOR = 100_000_000  # fact and mart keys: security key * 10^8 + yyyyMMdd
 
@@ -67,15 +69,19 @@ def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts, k
 
 
 def _load_candles(
-    wh: Warehouse, candidates: DataFrame, step: str, source_kind: str, run_ts, prune_years: bool = False
+    wh: Warehouse, candidates: DataFrame, step: str, source_kind: str, run_ts, prune_years: bool = False,
+    on_error: str = "quarantine",
 ) -> LoadReport:
-    """Quarantine rejects and insert the first valid candle per key.
+    """Quarantine rejects and insert the first valid candle per key.  With ``on_error="fail"``
+    a rejected record raises instead, before anything is written.
 
     With ``prune_years`` (small daily batches), only the staging partitions of
     the years the batch touches are read for existing keys."""
     candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = LoadReport(step)
+        if on_error == "fail" and (bad := rejected(candidates).select("doc_path", "pos", "reject_reason").first()):
+            raise ValueError(f"{step}: record {bad.pos} of {bad.doc_path} is rejected: {bad.reject_reason}")
         partitions = None
         known_empty = False
         if prune_years:
@@ -120,17 +126,18 @@ def stage_history(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFra
     return report
 
 
-def stage_daily(wh: Warehouse, quote_lines: DataFrame, run_date, run_ts, skip_weekends: bool = False) -> LoadReport:
+def stage_daily(wh: Warehouse, quote_lines: DataFrame, run_date, run_ts, skip_weekends: bool = False, on_error: str = "quarantine") -> LoadReport:
     """Add the daily documents of business date ``run_date - 1`` to staging candles.
 
     With ``skip_weekends``, a Sunday or Monday run (a weekend business date)
-    does nothing; holidays are not considered.
+    does nothing; holidays are not considered.  With ``on_error="fail"`` a rejected
+    record stops the load before it writes.
     """
     business = _as_date(run_date) - dt.timedelta(days=1)
     step = f"stage_daily:{business.isoformat()}"
     if skip_weekends and business.weekday() >= 5:
         return LoadReport(step)
-    return _load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts, prune_years=True)
+    return _load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts, prune_years=True, on_error=on_error)
 
 
 def daily_path_dates(quote_lines: DataFrame) -> list[dt.date]:
@@ -146,32 +153,41 @@ def daily_path_dates(quote_lines: DataFrame) -> list[dt.date]:
     return [r.d for r in rows]
 
 
+def _only_rejects_keep_text(candidates: DataFrame) -> DataFrame:
+    """Only the quarantine needs a record's text, so valid rows are held without it."""
+    return candidates.withColumn("record", F.when(F.col("reject_reason").isNotNull(), F.col("record")))
+
+
+def _insert_by_step(wh: Warehouse, candidates: DataFrame) -> dict[tuple[int, dt.date | None], int]:
+    """Insert the first valid candle of every new key; counts by phase and path date what was inserted."""
+    known = wh.read("staging.stocks").select(*CANDLE_KEY)
+    fresh = first_candles(candidates).join(known, CANDLE_KEY, "left_anti").select(*CANDLE_COLUMNS, "phase", "path_date")
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.append("staging.stocks", fresh.select(*CANDLE_COLUMNS))
+        return {(r["phase"], r["path_date"]): r["count"] for r in fresh.groupBy("phase", "path_date").count().collect()}
+    finally:
+        fresh.unpersist()
+
+
 def stage_daily_all(wh: Warehouse, quote_lines: DataFrame, run_ts) -> LoadReport:
     """Stage every landed daily document as if ``stage_daily`` ran for each
     path date in ascending order, in one pass.
 
     Arrival order puts earlier path dates first, so the first valid record of
     a key across all dates is the one the date-by-date runs would insert.
-    Inserted rows are counted per path date in the same write.
     """
     dates = daily_path_dates(quote_lines)
     report = LoadReport("stage_daily")
     if not dates:
         return report
-    candidates = daily_candidates(quote_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = _only_rejects_keep_text(daily_candidates(quote_lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report.counts["rejected"] = quarantine(wh, candidates, "daily", run_ts)
-        winners = first_candles(candidates)
-        fresh = winners.join(wh.read("staging.stocks").select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-        per_date = Observation("stage_daily_per_date")
-        metrics = [F.count_if(F.col("path_date") == F.lit(d)).alias(d.isoformat()) for d in dates]
-        observed = fresh.observe(per_date, *metrics)
-        wh.append("staging.stocks", observed.select(*CANDLE_COLUMNS))
-        counts = per_date.get
+        counts = _insert_by_step(wh, candidates)
         for d in dates:
-            n = int(counts.get(d.isoformat(), 0))
-            report.inserted[f"stage_daily:{d.isoformat()}"] = n
-            wh.log(f"stage_daily:{d.isoformat()}", "staging.stocks", n, run_ts)
+            report.inserted[f"stage_daily:{d.isoformat()}"] = counts.get((1, d), 0)
+            wh.log(f"stage_daily:{d.isoformat()}", "staging.stocks", counts.get((1, d), 0), run_ts)
         return report
     finally:
         candidates.unpersist()
@@ -185,25 +201,18 @@ def stage_prices(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFram
     Every stored price line is validated once, rejects are quarantined in one
     write, and the first valid record per key in arrival order (history
     first, then daily by path date) is inserted in one write; the rows each
-    step would have inserted are counted during that write and logged per step.
+    step would have inserted are logged per step.
     """
     dates = daily_path_dates(quote_lines)
     candidates = history_candidates(quote_lines, universe_lists).unionByName(daily_candidates(quote_lines))
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = _only_rejects_keep_text(candidates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = LoadReport("stage_prices")
         report.counts["rejected"] = quarantine(wh, candidates, "price", run_ts)
-        winners = first_candles(candidates)
-        fresh = winners.join(wh.read("staging.stocks").select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-        per_step = Observation("stage_prices_per_step")
-        metrics = [F.count_if(F.col("phase") == 0).alias("stage_history")]
-        metrics += [F.count_if(F.col("path_date") == F.lit(d)).alias(f"stage_daily:{d.isoformat()}") for d in dates]
-        wh.append("staging.stocks", fresh.observe(per_step, *metrics).select(*CANDLE_COLUMNS))
-        counts = per_step.get
-        for step in ["stage_history", *[f"stage_daily:{d.isoformat()}" for d in dates]]:
-            n = int(counts.get(step, 0))
-            report.inserted[step] = n
-            wh.log(step, "staging.stocks", n, run_ts)
+        counts = _insert_by_step(wh, candidates)
+        for step, key in [("stage_history", (0, None)), *((f"stage_daily:{d.isoformat()}", (1, d)) for d in dates)]:
+            report.inserted[step] = counts.get(key, 0)
+            wh.log(step, "staging.stocks", counts.get(key, 0), run_ts)
         report.counts["missing_history_files"] = missing_history_files(quote_lines, universe_lists).count()
         return report
     finally:
@@ -324,9 +333,10 @@ def date_of_key(date_sk: int) -> dt.date:
     return dt.date(date_sk // 10000, date_sk // 100 % 100, date_sk % 100)
 
 
-def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
+def curate_incremental(wh: Warehouse, run_ts, bootstrap: bool = False) -> LoadReport:
     """New staging dates into the date dimension, then facts strictly after the
-    high-water mark taken before the run.  Securities are not refreshed.
+    high-water mark taken before the run.  Securities are not refreshed.  An empty
+    fact has no mark and stays empty, unless ``bootstrap`` asks to fill it completely.
 
     The mark is used as a literal, so the staging scan prunes to the
     ``trade_year`` partitions at or after it.
@@ -336,6 +346,8 @@ def curate_incremental(wh: Warehouse, run_ts) -> LoadReport:
     report.counts["mark"] = mark
     report.inserted["curated.dim_trade_date"] = load_dim_date(wh, run_ts)
     facts = 0
+    if mark is None and bootstrap:
+        facts = wh.insert_new("curated.fact_stock_prices", _fact_rows(wh, wh.read("staging.stocks")))
     if mark is not None:
         staging = wh.read_partitioned("staging.stocks")
         newer = staging.where((F.col("trade_year") >= mark.year) & (F.col("trade_date") > F.lit(mark)))
@@ -386,19 +398,23 @@ def snapshot_rows(
 
 
 def performance_snapshot(
-    wh: Warehouse, run_ts, price: str = "close", horizons: Sequence[int] = DEFAULT_HORIZONS
+    wh: Warehouse, run_ts, price: str = "close", horizons: Sequence[int] = DEFAULT_HORIZONS, on_conflict: str = "skip"
 ) -> LoadReport:
     """Append each security's latest trailing returns to the mart.
 
     Securities whose base is zero or whose return does not fit are written to
     ``quality.rejected_snapshots`` instead.  Earlier snapshots are kept, and a
-    rerun adds no second row per (security, as_of_date).
+    rerun adds no second row per (security, as_of_date); with ``on_conflict="error"`` it
+    raises before it writes.
     """
     rows = snapshot_rows(priced_securities(wh, price), run_ts, price, horizons).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         report = LoadReport("performance_snapshot")
+        known = wh.read("mart.stock_perf_current").select("stock_meta_sk", "as_of_date")
+        if on_conflict == "error" and (row := rows.join(known, ["stock_meta_sk", "as_of_date"], "left_semi").first()):
+            raise ValueError(f"the mart already holds {row.symbol} as of {row.as_of_date}")
         bad = rows.where("invalid_return").select(
             "symbol", "cik", "as_of_date", F.lit("invalid_return").alias("reason"), "refreshed_at"
         )
@@ -446,11 +462,17 @@ def daily_catch_up(wh: Warehouse, quote_lines: DataFrame, run_ts, dates: Sequenc
     Each step sees the tables the previous step wrote, so a late candle dated on
     or before the mark at its arrival reaches staging but not the fact.  The
     loop runs over dates (a handful of missed days); each step is a
-    distributed load.
+    distributed load.  The daily lines are first written by path date, so that each step
+    reads the lines of its own date only.
     """
+    folder = fresh_root(wh.spark, "lines-by-date")
+    by_date = quote_lines.where(is_daily()).withColumn("path_day", path_date()).where("path_day is not null")
+    by_date.hint("rebalance", "path_day").write.partitionBy("path_day").parquet(folder)
+    by_date = wh.spark.read.schema(by_date.schema).parquet(folder)
     reports = []
     with wh.deferred_log():
         for day in dates if dates is not None else daily_path_dates(quote_lines):
-            reports.append(stage_daily(wh, quote_lines, day + dt.timedelta(days=1), run_ts))
+            lines = by_date.where(F.col("path_day") == F.lit(day))
+            reports.append(stage_daily(wh, lines, day + dt.timedelta(days=1), run_ts))
             reports.append(curate_incremental(wh, run_ts))
     return reports

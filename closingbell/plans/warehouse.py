@@ -84,6 +84,8 @@ TABLES = {
             "symbol string, cik bigint, as_of_date date, reason string, refreshed_at timestamp",
             ("symbol", "cik", "as_of_date"),
         ),
+        TableSpec("quality.failed_replies", "reply_id bigint, reason string, reported_at timestamp", ("reply_id",)),
+        TableSpec("quality.unusable_pages", "page_id bigint, url string, reason string, reported_at timestamp", ("page_id",)),
         TableSpec(
             "ops.load_log",
             "step string, target string, inserted bigint, logged_at timestamp",
