@@ -24,6 +24,15 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def stored_texts(spark: SparkSession, folder: str, part: str) -> DataFrame:
+    """Every file below ``folder`` as one ``value``, with ``domain`` and ``part`` from its path as text."""
+    schema = f"value string, domain string, {part} string"
+    # A folder that no document was written to yet has no parts to read.
+    if not folder_exists(spark, folder) or part not in spark.read.text(folder).columns:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(folder, wholetext=True)
+
+
 def document_lines(spark: SparkSession, raw_root: str, kind: str, date: str | None = None) -> DataFrame:
     """The records of all stored documents of one kind, or of one ``date`` (ISO text) only.
 
@@ -31,9 +40,9 @@ def document_lines(spark: SparkSession, raw_root: str, kind: str, date: str | No
     numbers.  ``landed_at`` is when the reply or page behind the document was received.
     """
     folder, part, path = KINDS[kind]
-    if not folder_exists(spark, f"{raw_root}/{folder}"):
+    if not folder_exists(spark, f"{raw_root}/{LANDING_TIMES}"):
         return spark.createDataFrame([], LINE_SCHEMA)
-    docs = spark.read.schema(f"value string, domain string, {part} string").text(f"{raw_root}/{folder}", wholetext=True)
+    docs = stored_texts(spark, f"{raw_root}/{folder}", part)
     if date is not None:
         docs = docs.where(F.col(part) == date)
     elements = F.try_variant_get(F.try_parse_json("value"), "$.data", "array<variant>")
@@ -48,7 +57,7 @@ def document_lines(spark: SparkSession, raw_root: str, kind: str, date: str | No
 
 def saved_universes(spark: SparkSession, config_root: str) -> DataFrame:
     """The ticker lists saved under ``config_root``, one row per file."""
-    files = spark.read.schema("value string, domain string, file string").text(f"{config_root}/config/domains", wholetext=True)
+    files = stored_texts(spark, f"{config_root}/config/domains", "file")
     saved = F.from_json("value", "date string, symbols array<string>")
     path = F.concat(F.lit("config/domains/"), "domain", F.lit("/"), "file", F.lit(".json"))
     return files.select(path.alias("file_path"), "domain", saved["date"].alias("list_date"), saved["symbols"].alias("symbols"))

@@ -140,6 +140,9 @@ def test_warehouse_from_replies_and_pages(spark):
         assert [r.reject_reason for r in wh.read("quality.quarantine").collect()] == ["missing:volume"]
         assert rows(wh.read("quality.failed_replies").select("reply_id", "reason")) == {(3, "status")}
         assert rows(wh.read("quality.unusable_pages").select("page_id", "reason")) == {(2, "no_table")}
+    idle = replies.where("reply_id = 3")  # lands nothing and is no error
+    fresh = Warehouse(spark, fresh_root(spark, "test"))
+    assert all(not sum(r.inserted.values()) for r in daily.daily_run(fresh, idle, spark.createDataFrame([], "doc_path string"), "test-feed", RUN))
     later = replies.where("reply_id = 2").selectExpr("4L as reply_id", "request_kind", "domain", "symbols", "date'2024-01-09' as run_date", "received_at", "status", "replace(body, '2024-01-04', '2024-01-08') as body")
     reports = daily.daily_run(wh, later, spark.createDataFrame([], "doc_path string"), "test-feed", RUN)
     assert [r.inserted.get("curated.fact_stock_prices") for r in reports] == [None, 1, None]
