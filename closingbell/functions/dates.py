@@ -51,19 +51,6 @@ def parse_instant(text: Column) -> Column:
     return _iso_datetime_text(text).try_cast("timestamp")
 
 
-def json_trade_date(value: Column) -> Column:
-    """A record's ``date`` value, which must be a JSON string."""
-    return parse_trade_date(string_value(value))
-
-
-def json_wall_clock(value: Column) -> Column:
-    return parse_wall_clock(string_value(value))
-
-
-def json_instant(value: Column) -> Column:
-    return parse_instant(string_value(value))
-
-
 def iso_weekday(d: Column) -> Column:
     """ISO day of week, Monday 1 to Sunday 7."""
     return (F.weekday(d) + 1).cast("int")

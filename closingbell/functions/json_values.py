@@ -57,10 +57,6 @@ def field(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$['{key}']", "variant")
 
 
-def has_key(obj: Column, key: str) -> Column:
-    return field(obj, key).isNotNull()
-
-
 def json_text(value: Column) -> Column:
     """Compact JSON text of a VARIANT value, with marked non-finite numbers restored."""
     text = F.to_json(value)
@@ -90,7 +86,3 @@ def as_string(value: Column) -> Column:
 def string_value(value: Column) -> Column:
     """The content when ``value`` is a JSON string, else null."""
     return F.when(json_type(value) == "string", as_string(value))
-
-
-def is_json_null(value: Column) -> Column:
-    return json_type(value) == "null"

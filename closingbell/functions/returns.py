@@ -38,8 +38,3 @@ def exact_return(close: Column, base: Column) -> Column:
     fits = F.abs(signed) < RETURN_LIMIT * 1000000
     as_decimal = (signed.cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast(RETURN_TYPE)
     return F.when(fits, as_decimal)
-
-
-def return_is_invalid(close: Column, base: Column) -> Column:
-    """True when a base exists but is zero or the return is too large to store."""
-    return base.isNotNull() & close.isNotNull() & exact_return(close, base).isNull()

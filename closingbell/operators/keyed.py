@@ -36,11 +36,3 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
 def absent_keys(incoming: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` whose key is not in ``target`` (a stored row wins)."""
     return incoming.join(target.select(*key), list(key), "left_anti")
-
-
-def insert_if_absent(
-    target: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
-    """The rows an insert-if-absent load appends: the earliest incoming row of
-    each key that the target does not hold yet."""
-    return absent_keys(first_per_key(incoming, key, order), target, key)

@@ -27,7 +27,7 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
-from closingbell.plans import daily, loads
+from closingbell.plans import daily, landing, loads
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
@@ -319,8 +319,7 @@ def insert_if_absent_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each load of a replay really inserted, per step and target."""
     wh, _, _ = _replay(spark, folder)
-    log = wh.read("ops.load_log")
-    return log.groupBy("step", "target").agg(F.sum("inserted").cast("bigint").alias("inserted"))
+    return wh.load_counts()
 
 
 def load_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -604,38 +603,38 @@ def normalize_tickers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_listing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Land one listing document per universe and snapshot date from the pages."""
-    from closingbell.plans import landing
-
-    return landing.land_listing(_pages(spark, folder), fresh_root(spark, "landing"), "constituents-page")
+    """Land one listing document per universe and snapshot date from the pages; pages without a
+    members table go to ``quality.unusable_pages``."""
+    pages, wh = _pages(spark, folder), Warehouse(spark, fresh_root(spark, "landing"))
+    daily.report_unusable_pages(wh, pages, pages.agg(F.max("fetched_at")).first()[0])
+    return landing.land_listing(pages, wh.root, daily.PAGE_SOURCE)
 
 
 def refresh_universe_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Save each universe's ticker list (dated and latest) from its newest page."""
-    from closingbell.plans import landing
-
-    root = fresh_root(spark, "universe")
-    return landing.refresh_universe(_pages(spark, folder), root)
+    """Save each universe's ticker list (dated and latest) from its newest page; pages without a
+    members table go to ``quality.unusable_pages``."""
+    pages, wh = _pages(spark, folder), Warehouse(spark, fresh_root(spark, "universe"))
+    daily.report_unusable_pages(wh, pages, pages.agg(F.max("fetched_at")).first()[0])
+    return landing.refresh_universe(pages, wh.root)
 
 
 def land_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Land usable history replies as raw history documents."""
-    from closingbell.plans import landing
-
-    replies = _replies(spark, folder)
+    """Land usable history replies as raw history documents; the others go to
+    ``quality.failed_replies`` with their reason."""
+    replies, wh = _replies(spark, folder), Warehouse(spark, fresh_root(spark, "landing"))
     run_ts = replies.agg(F.max("received_at")).first()[0]
-    return landing.land_history(replies, fresh_root(spark, "landing"), DEFAULT_SOURCE, run_ts)
+    daily.report_failed_replies(wh, replies, envelopes.HISTORY_KIND, run_ts)
+    return landing.land_history(replies, wh.root, DEFAULT_SOURCE, run_ts)
 
 
 def land_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land usable daily replies once per universe and business date,
-    skipping paths already landed."""
-    from closingbell.plans import landing
-
-    replies = _replies(spark, folder)
+    skipping paths already landed; unusable replies go to ``quality.failed_replies``."""
+    replies, wh = _replies(spark, folder), Warehouse(spark, fresh_root(spark, "landing"))
     run_ts = replies.agg(F.max("received_at")).first()[0]
+    daily.report_failed_replies(wh, replies, envelopes.DAILY_KIND, run_ts)
     existing = tables.quote_lines(spark, folder).where(raw.is_daily()).select("doc_path")
-    return landing.land_daily(replies, existing, fresh_root(spark, "landing"), DEFAULT_SOURCE, run_ts)
+    return landing.land_daily(replies, existing, wh.root, DEFAULT_SOURCE, run_ts)
 
 
 # ------------------------------------------------------------------ SQL over the warehouse

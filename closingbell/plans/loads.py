@@ -72,7 +72,8 @@ def _load_candles(
     wh: Warehouse, candidates: DataFrame, step: str, source_kind: str, run_ts, prune_years: bool = False,
     on_error: str = "quarantine",
 ) -> LoadReport:
-    """Quarantine rejects and insert the first valid candle per key.  With ``on_error="fail"``
+    """Quarantine rejects and insert the first valid candle per key.  Valid records whose key
+    is stored already or came earlier in the batch are reported as ``duplicates``.  With ``on_error="fail"``
     a rejected record raises instead, before anything is written.
 
     With ``prune_years`` (small daily batches), only the staging partitions of
@@ -82,21 +83,19 @@ def _load_candles(
         report = LoadReport(step)
         if on_error == "fail" and (bad := rejected(candidates).select("doc_path", "pos", "reject_reason").first()):
             raise ValueError(f"{step}: record {bad.pos} of {bad.doc_path} is rejected: {bad.reject_reason}")
-        partitions = None
-        known_empty = False
-        if prune_years:
-            # One pass over the (small) batch: does it hold rejects, and which years does it touch?
-            stats = candidates.agg(
-                F.count_if(F.col("reject_reason").isNotNull()).alias("bad"),
-                F.collect_set(F.year("trade_date")).alias("years"),
-            ).first()
-            known_empty = stats.bad == 0
-            partitions = F.col("trade_year").isin([int(y) for y in stats.years])
-        report.counts["rejected"] = quarantine(wh, candidates, source_kind, run_ts, known_empty)
+        # One pass over the batch: how many records are valid or rejected, and which years does it touch?
+        stats = candidates.agg(
+            F.count_if(F.col("reject_reason").isNull()).alias("good"),
+            F.count_if(F.col("reject_reason").isNotNull()).alias("bad"),
+            F.collect_set(F.year("trade_date")).alias("years"),
+        ).first()
+        partitions = F.col("trade_year").isin([int(y) for y in stats.years]) if prune_years else None
+        report.counts["rejected"] = quarantine(wh, candidates, source_kind, run_ts, known_empty=stats.bad == 0)
         inserted = wh.insert_new(
             "staging.stocks", first_candles(candidates).select(*CANDLE_COLUMNS), partitions=partitions
         )
         report.inserted["staging.stocks"] = inserted
+        report.counts["duplicates"] = stats.good - inserted
         wh.log(step, "staging.stocks", inserted, run_ts)
         return report
     finally:
@@ -333,16 +332,17 @@ def date_of_key(date_sk: int) -> dt.date:
     return dt.date(date_sk // 10000, date_sk // 100 % 100, date_sk % 100)
 
 
-def curate_incremental(wh: Warehouse, run_ts, bootstrap: bool = False) -> LoadReport:
+def curate_incremental(wh: Warehouse, run_ts, bootstrap: bool = False, mark: dt.date | None = None) -> LoadReport:
     """New staging dates into the date dimension, then facts strictly after the
     high-water mark taken before the run.  Securities are not refreshed.  An empty
     fact has no mark and stays empty, unless ``bootstrap`` asks to fill it completely.
+    To finish a run that was interrupted, pass the ``mark`` it began with.
 
     The mark is used as a literal, so the staging scan prunes to the
     ``trade_year`` partitions at or after it.
     """
     report = LoadReport("curate_incremental")
-    mark = high_water_mark(wh)
+    mark = mark or high_water_mark(wh)
     report.counts["mark"] = mark
     report.inserted["curated.dim_trade_date"] = load_dim_date(wh, run_ts)
     facts = 0

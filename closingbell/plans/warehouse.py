@@ -88,8 +88,8 @@ TABLES = {
         TableSpec("quality.unusable_pages", "page_id bigint, url string, reason string, reported_at timestamp", ("page_id",)),
         TableSpec(
             "ops.load_log",
-            "step string, target string, inserted bigint, logged_at timestamp",
-            ("step", "target"),
+            "step string, target string, inserted bigint, logged_at timestamp, run bigint",
+            ("run", "step", "target"),
         ),
     ]
 }
@@ -104,8 +104,6 @@ def as_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-
-
 class Warehouse:
     """Tables under ``root``; each table is the folder ``root/<schema>/<table>``."""
 
@@ -114,6 +112,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._pending_log: list[tuple[str, str, int, object]] = []
         self._log_deferred = 0
+        self._run: int | None = None
 
     def path(self, table: str) -> str:
         schema, name = table.split(".")
@@ -225,12 +224,23 @@ class Warehouse:
             if not self._log_deferred:
                 self.flush_log()
 
+    def run_number(self) -> int:
+        """The number of this run: the loads made through one ``Warehouse`` object are one run."""
+        if self._run is None:
+            self._run = (self.read("ops.load_log").agg(F.max("run")).first()[0] or 0) + 1
+        return self._run
+
+    def load_counts(self) -> DataFrame:
+        """Rows that each load of the latest run inserted, per step and target."""
+        log = self.read("ops.load_log")
+        latest = log.agg(F.max("run").alias("run"))
+        return log.join(latest, "run").groupBy("step", "target").agg(F.sum("inserted").cast("bigint").alias("inserted"))
+
     def flush_log(self) -> None:
         """Append the recorded load counts to ``ops.load_log`` in one write."""
         if not self._pending_log:
             return
-        rows = self.spark.createDataFrame(
-            self._pending_log, "step string, target string, inserted bigint, logged_at timestamp"
-        )
+        run = self.run_number()
+        rows = self.spark.createDataFrame([(*entry, run) for entry in self._pending_log], self.schema("ops.load_log"))
         self._pending_log = []
         self.append("ops.load_log", rows)

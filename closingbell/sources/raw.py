@@ -55,22 +55,14 @@ def stored_copies(lines: DataFrame, latest: bool) -> DataFrame:
 
     The landing time per path is aggregated first (two narrow columns, with a
     partial aggregate before the shuffle) and semi-joined back on
-    ``(doc_path, landed_at)``.  That side holds one row per path, so once its
-    size is proven it is broadcast and the lines are not shuffled at all.
+    ``(doc_path, landed_at)``.  That side holds one row per path; adaptive execution
+    broadcasts it when its real size allows, and then the lines are not shuffled.
     """
     pick = F.max("landed_at") if latest else F.min("landed_at")
     chosen = lines.groupBy("doc_path").agg(pick.alias("landed_at"))
-    chosen = chosen
     return lines.join(chosen, ["doc_path", "landed_at"], "left_semi")
 
 
-def stored_price_lines(quote_lines: DataFrame) -> DataFrame:
-    """Stored copies of every price document: latest history, earliest daily."""
-    history = stored_copies(quote_lines.where(is_history()), latest=True)
-    daily = stored_copies(quote_lines.where(is_daily()), latest=False)
-    return history.unionByName(daily)
-
-
 def scan_raw_history(quote_lines: DataFrame) -> DataFrame:
     """Stored history documents with the path's universe and ticker."""
     return stored_copies(quote_lines.where(is_history()), latest=True).select(

@@ -7,26 +7,64 @@ stages its documents (first valid record per key wins, rejects quarantined)
 and then adds the fact rows past the high-water mark read at that batch.
 Both steps are insert-if-absent, so a batch replayed after a failure inserts
 nothing twice, and a restart resumes from the checkpoint.
+
+Two small tables lie beside the stream's own checkpoint.  ``marks`` keeps the mark
+each batch began with: a batch that stopped in the middle of its fact write goes on from
+there, not from the newer mark its own rows made.  ``landings`` keeps when each document
+first landed: only that landing counts, in whichever batch a later copy arrives.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell.operators.staging import daily_candidates
 from closingbell.plans import loads
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import prepare_session
+from closingbell.sources.documents import folder_exists
 
 LINE_SCHEMA = "doc_path string, landed_at timestamp, pos int, envelope string, record string"
 
 
-def process_daily_batch(wh: Warehouse, lines: DataFrame, batch_id: int, run_ts) -> None:
-    """Stage one micro-batch of daily lines, then add facts past the mark."""
+def kept_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder) if folder_exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def mark_of_batch(wh: Warehouse, batch_id: int, checkpoint: str) -> dt.date | None:
+    """The high-water mark the batch first began with; kept on the first attempt."""
+    folder, schema = f"{checkpoint}/marks", "batch_id bigint, mark date"
+    kept = kept_rows(wh.spark, folder, schema).where(F.col("batch_id") == batch_id).agg(F.min("mark")).first()[0]
+    if kept is not None:
+        return kept
+    mark = loads.high_water_mark(wh)
+    wh.spark.createDataFrame([(batch_id, mark)], schema).write.mode("append").parquet(folder)
+    return mark
+
+
+def first_landings(lines: DataFrame, checkpoint: str) -> DataFrame:
+    """Lines of documents that no earlier landing was streamed of; notes the new documents.
+
+    A document whose lines arrive in several batches has one landing time, so all of them count.
+    """
+    spark, folder, schema = lines.sparkSession, f"{checkpoint}/landings", "doc_path string, first_landed timestamp"
+    known = kept_rows(spark, folder, schema)
+    arrived = lines.groupBy("doc_path").agg(F.min("landed_at").alias("first_landed"))
+    arrived.join(known, "doc_path", "left_anti").hint("rebalance").write.mode("append").parquet(folder)
+    first = kept_rows(spark, folder, schema).groupBy("doc_path").agg(F.min("first_landed").alias("first_landed"))
+    return lines.join(first, "doc_path").where("landed_at <= first_landed").select(lines.columns)
+
+
+def process_daily_batch(wh: Warehouse, lines: DataFrame, batch_id: int, run_ts, checkpoint: str) -> None:
+    """Stage one micro-batch of daily lines, then add facts past the mark the batch began with."""
     step = f"stream_daily:batch={batch_id}"
+    mark = mark_of_batch(wh, batch_id, checkpoint)
     with wh.deferred_log():
-        loads._load_candles(wh, daily_candidates(lines), step, "daily", run_ts, prune_years=True)
-        loads.curate_incremental(wh, run_ts)
+        loads._load_candles(wh, daily_candidates(first_landings(lines, checkpoint)), step, "daily", run_ts, prune_years=True)
+        loads.curate_incremental(wh, run_ts, mark=mark)
 
 
 def stream_daily(
@@ -50,7 +88,7 @@ def stream_daily(
         .parquet(landing)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_daily_batch(wh, df, batch_id, run_ts))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_daily_batch(wh, df, batch_id, run_ts, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

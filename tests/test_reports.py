@@ -10,9 +10,11 @@ import pytest
 from lines import (
     LINE_SCHEMA, at, candle, daily_envelope, daily_path, history, listing_lines, trading_days, universe,
 )
+from pyspark.sql import functions as F
 
-from closingbell.operators import quality, windows
+from closingbell.operators import checks, quality, windows
 from closingbell.plans import daily, jobs, loads
+from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
 
@@ -81,6 +83,59 @@ def test_load_counts(spark, folder):
     }
 
 
+def test_second_replay_inserts_and_counts_nothing(spark, folder):
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("quote_lines", "listing_lines", "universe_lists")]
+    root = fresh_root(spark, "replayed-twice")
+    first, _ = replay_layers(spark, *tables, root, RUN)
+    assert sum(r.inserted for r in first.load_counts().collect()) == 33
+    second, _ = replay_layers(spark, *tables, root, RUN)
+    counts = [r.inserted for r in second.load_counts().collect()]
+    assert len(counts) == 7 and not any(counts)
+
+
+def test_history_load_reports_repeats(spark, folder):
+    quotes = spark.createDataFrame(history("AAA", [1, 2, 3], ["2024-01-02", "2024-01-03", "2024-01-03"]), LINE_SCHEMA)
+    report = loads.stage_history(Warehouse(spark, fresh_root(spark, "repeats")), quotes, universe(spark, ["AAA"]), RUN)
+    assert (report.inserted["staging.stocks"], report.counts["duplicates"], report.counts["rejected"]) == (2, 1, 0)
+
+
+def test_newest_documents_are_scanned(spark, folder):
+    daily_lines = jobs.scan_raw_daily_job(spark, folder)
+    assert rows(daily_lines.select("path_domain", "path_date", "pos")) == {("t1", day(8), k) for k in range(4)}
+    (listed, other) = sorted(jobs.scan_raw_listing_job(spark, folder).collect(), key=lambda r: r.pos)
+    assert listed.doc_path == other.doc_path and listed.doc_path.endswith("stock_list_2024-01-05.json")
+    assert (json.loads(listed.record)["sector"], json.loads(other.record)["name"]) == ("Utilities", "New Co")
+
+
+def test_keys_are_unique_and_stay(spark, folder):
+    keys = jobs.surrogate_keys_job(spark, folder).collect()
+    found = {(r.table_name, r.natural_key): r.sk for r in keys}
+    assert len(found) == len(keys) == len({(r.table_name, r.sk) for r in keys}) == 3 + 5 + 13
+    assert found["curated.dim_trade_date", "2024-01-08"] == 20240108
+    assert {found["curated.dim_stock_meta", key] for key in ("AAA|1", "AAA|9", "BBB|2")} == {1, 2, 3}
+
+
+def test_nulls_in_required_columns(spark, folder):
+    assert jobs.check_not_null_job(spark, folder).count() == 0
+    history_rows, daily_rows, listing_rows = (job(spark, folder) for job in (jobs.contract_history_job, jobs.contract_daily_job, jobs.contract_listing_job))
+    broken = history_rows.where("symbol = 'CCC'").withColumn("close", F.lit(None).cast("decimal(12,4)"))
+    found = checks.check_not_null(broken, daily_rows, listing_rows).collect()
+    assert [(r.source_kind, r.pos, r.column_name) for r in found] == [("history", 0, "close")]
+
+
+def test_sector_summaries(spark, tmp_path):
+    """AAA doubles in 31 days, BBB stands still; both are in one sector."""
+    days = trading_days(dt.date(2023, 11, 1), 31)
+    quotes = history("AAA", [100] + [200] * 30, days) + history("BBB", [50] * 31, days)
+    spark.createDataFrame(quotes, LINE_SCHEMA).write.parquet(f"{tmp_path}/quote_lines.parquet")
+    listing_lines(spark, [("AAA", 1, {}), ("BBB", 2, {})]).write.parquet(f"{tmp_path}/listing_lines.parquet")
+    universe(spark, ["AAA", "BBB"]).write.parquet(f"{tmp_path}/universe_lists.parquet")
+    last = dt.date.fromisoformat(days[-1])
+    assert rows(jobs.sector_performance_job(spark, str(tmp_path))) == {("energy", "pipelines", 2, 0.5, None, last)}
+    (row,) = jobs.sql_query_job(spark, str(tmp_path)).collect()
+    assert (row.sector, row.securities, float(row.avg_perf_30td), row.latest_as_of) == ("energy", 2, 0.5, last)
+
+
 def test_windows_count_rows_not_days(spark):
     fact = spark.createDataFrame([("AAA", 1, day(n), Decimal(c)) for n, c in ((2, 10), (3, 11), (9, 12))], "symbol string, cik long, trade_date date, close decimal(12,4)")
     assert {(r.trade_date, r.close_2) for r in windows.lag_close(fact, [2]).collect()} == {(day(2), None), (day(3), None), (day(9), Decimal(10))}

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from lines import LINE_SCHEMA, at, candle, daily_envelope, daily_path, history, listing_lines, universe
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from closingbell.plans import landing, loads
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
 from closingbell.sources import html
-from closingbell.streaming.daily import stream_daily
+from closingbell.streaming.daily import process_daily_batch, stream_daily
 
 RUN = dt.datetime(2024, 2, 1, 6, 0, 0)
 
@@ -53,6 +54,46 @@ def test_stream_resumes_after_stop_without_repeats(spark):
     assert wh.read("curated.fact_stock_prices").count() == 7
 
 
+class StopsWithinFacts(Warehouse):
+    """Stores only the newest day of a fact write and then stops, as a lost job may."""
+
+    def append(self, table, rows):
+        if table != "curated.fact_stock_prices":
+            return super().append(table, rows)
+        super().append(table, rows.where("trade_date_sk = 20240108"))
+        raise RuntimeError("stopped")
+
+
+def test_batch_stopped_within_its_fact_write_is_completed(spark):
+    root = fresh_root(spark, "stream-stop")
+    wh = Warehouse(spark, f"{root}/wh")
+    loads.stage_listing(wh, listing_lines(spark, [("AAA", 1, {})]), RUN)
+    loads.stage_history(wh, spark.createDataFrame(history("AAA", [1], ["2024-01-04"]), LINE_SCHEMA), universe(spark, ["AAA"]), RUN)
+    loads.curate_full(wh, RUN)
+    rows = [(daily_path("t1", "2024-01-08"), at(6, 9), k, daily_envelope("2024-01-08"), candle(day, 2, code="AAA"))
+            for k, day in enumerate(["2024-01-05", "2024-01-08"])]
+    batch = spark.createDataFrame(rows, LINE_SCHEMA)
+    with pytest.raises(RuntimeError):
+        process_daily_batch(StopsWithinFacts(spark, wh.root), batch, 0, RUN, f"{root}/checkpoint")
+    assert {r.trade_date.day for r in loads.fact_rows(wh).collect()} == {4, 8}
+    process_daily_batch(wh, batch, 0, RUN, f"{root}/checkpoint")
+    assert sorted(r.trade_date.day for r in loads.fact_rows(wh).collect()) == [4, 5, 8]
+
+
+def test_only_the_first_landing_of_a_streamed_document_counts(spark):
+    root = fresh_root(spark, "stream-copies")
+    wh = Warehouse(spark, f"{root}/wh")
+
+    def land(batch_id, landed, pos, symbol):
+        line = (daily_path("t1", "2024-01-08"), landed, pos, daily_envelope("2024-01-08"), candle("2024-01-08", 2, code=symbol))
+        process_daily_batch(wh, spark.createDataFrame([line], LINE_SCHEMA), batch_id, RUN, f"{root}/checkpoint")
+
+    land(0, at(6, 9), 0, "AAA")
+    land(1, at(6, 9), 1, "BBB")  # the rest of the same landing
+    land(2, at(7, 9), 0, "CCC")  # a later copy
+    assert {r.symbol for r in wh.read("staging.stocks").collect()} == {"AAA", "BBB"}
+
+
 PAGE = """<html><body><p>members</p>
 <table class="x"><tr><th>Symbol</th><th>Security</th><th>Sector</th><th>Sub-Industry</th>
 <th>Headquarters Location</th><th>Date added</th><th>CIK</th><th>Founded</th></tr>
