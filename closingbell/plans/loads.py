@@ -26,7 +26,6 @@ from closingbell.operators.staging import (
     history_candidates,
     listing_candidates,
     rejected,
-    valid,
 )
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
 from closingbell.plans.warehouse import Warehouse
