@@ -157,6 +157,20 @@ def test_passages_beside_other_shared_words(spark):
     assert {(1, 0, passage), (3, 2, long), (3, 2, prose(204, 200)), (4, 0, " ".join(changed))} == {x for x in cut if x[:2] != (4, 1)}
 
 
+def test_edited_passages(spark):
+    """Of passages with every tenth word changed at random places, few are missed."""
+    draw, texts = random.Random(7), []
+    for k in range(400):
+        passage = prose(5000 + k, 60).split()
+        changed = list(passage)
+        for place in draw.sample(range(60), 6):
+            changed[place] = f"new{place}"
+        texts += [" ".join([prose(6000 + 2 * k + n, 40), *words, prose(8000 + 2 * k + n, 40)]) for n, words in enumerate([passage, changed])]
+    found = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({(r.doc_id, r.other_id) for r in found} & {(2 * k + 1, 2 * k) for k in range(400)}) >= 380
+
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     rows = [(k, f"text {k // 2}" if k < 60 else "copy" if k < 120 else None) for k in range(203)]
     got = document_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
