@@ -171,6 +171,18 @@ def test_edited_passages(spark):
 
 
 
+def test_passage_twice_in_one_document(spark):
+    passage = prose(400, 70)
+    twice = " ".join([prose(401, 80), passage, prose(402, 80), passage, prose(403, 80)])
+    once = " ".join([prose(404, 80), passage, prose(405, 80)])
+    for texts in ([twice, once], [once, twice]):
+        found = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        spans = {(r.start, r.other_start) for r in found}
+        places = [twice.encode().index(passage.encode()), twice.encode().rindex(passage.encode())]
+        assert {x[texts.index(twice) == 0] for x in spans} == set(places)
+
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     rows = [(k, f"text {k // 2}" if k < 60 else "copy" if k < 120 else None) for k in range(203)]
     got = document_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
