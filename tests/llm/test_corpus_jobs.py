@@ -157,6 +157,19 @@ def test_passages_beside_other_shared_words(spark):
     assert {(1, 0, passage), (3, 2, long), (3, 2, prose(204, 200)), (4, 0, " ".join(changed))} == {x for x in cut if x[:2] != (4, 1)}
 
 
+def test_passages_made_of_common_lines(spark):
+    """Documents that alone share two lines find each other among the many that have one of them."""
+    texts, expected = [], set()
+    for group in range(6):
+        lines, first = [prose(300 + 2 * group, 30), prose(301 + 2 * group, 30)], len(texts)
+        for k in range(first, first + 60):
+            shared = " ".join(lines) if k - first in (20, 41) else lines[k % 2]
+            texts.append(" ".join([prose(1000 + k, 70), shared, prose(2000 + k, 70)]))
+        expected.add((first + 41, first + 20, " ".join(lines)))
+    found = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, texts[r.doc_id].encode()[r.start : r.stop].decode()) for r in found} == expected
+
+
 def test_edited_passages(spark):
     """Of passages with every tenth word changed at random places, few are missed."""
     draw, texts = random.Random(7), []
@@ -170,7 +183,6 @@ def test_edited_passages(spark):
     assert len({(r.doc_id, r.other_id) for r in found} & {(2 * k + 1, 2 * k) for k in range(400)}) >= 380
 
 
-
 def test_passage_twice_in_one_document(spark):
     passage = prose(400, 70)
     twice = " ".join([prose(401, 80), passage, prose(402, 80), passage, prose(403, 80)])
@@ -182,7 +194,6 @@ def test_passage_twice_in_one_document(spark):
         assert {x[texts.index(twice) == 0] for x in spans} == set(places)
 
 
-
 def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     rows = [(k, f"text {k // 2}" if k < 60 else "copy" if k < 120 else None) for k in range(203)]
     got = document_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
