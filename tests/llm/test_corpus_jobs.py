@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from closingbell.llm import byte_bpe, elias_fano
 from closingbell.llm.contamination import find_items, without_items
 from closingbell.llm.language import identify_languages
-from closingbell.llm.licences import find_licences
+from closingbell.llm.licences import common_licences, find_licences
 from closingbell.llm.passages import shared_passages
 from closingbell.llm.queries import tokenizer_file
 from closingbell.llm.repeats import repeat_digests, without_repeats
@@ -223,3 +223,16 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.licence) for r in found} == {(0, "MIT notice"), (1, "Apache-2.0 notice")}
     row = next(r for r in found if r.doc_id == 0)
     assert texts[0].encode()[row.start : row.stop] == b"Released under the MIT License"
+
+
+def test_whole_licence_texts(spark):
+    """Coverage and span refer to the whole text; its opening alone is not the licence."""
+    known = common_licences()
+    names = ["MIT", "ISC", "BSD-3-Clause", "LGPL-2.1", "MPL-2.0", "CC-BY-SA-4.0", "GPL-3.0"]
+    texts = [f"{prose(k, 50)}\n{known[name].strip()}\n{prose(k + 50, 50)}" for k, name in enumerate(names)]
+    texts.append(" ".join(known["MIT"].split()[:70]))
+    found = {(r.doc_id, r.licence): r for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for k, name in enumerate(names):
+        row = found[k, name]
+        assert row.coverage == 1 and texts[k].encode()[row.start : row.stop].decode().split()[-3:-1] == known[name].split()[-3:-1]
+    assert not [key for key in found if key[0] == len(names)]
