@@ -172,7 +172,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     the language its markup declares (``declared``, without a region) and its ``host``.
     """
     number = F.regexp_extract("url", r"^[^?#]*/(\d{1,18})(?:\.\w+)?/?(?:[?#].*)?$", 1)
-    declared = F.regexp_extract(F.substring("html", 1, 2000), r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)
     read = pages.select(
         F.when(number != "", number).cast("long").alias("page_of"), F.when(declared != "", declared).alias("declared"),
         F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1).alias("host"),

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from closingbell.llm import byte_bpe, elias_fano
 from closingbell.llm.contamination import find_items, without_items
-from closingbell.llm.language import identify_languages
+from closingbell.llm.language import identify_languages, page_evidence
 from closingbell.llm.licences import common_licences, find_licences
 from closingbell.llm.passages import shared_passages
 from closingbell.llm.queries import tokenizer_file
@@ -217,6 +217,11 @@ def test_languages_of_held_out_texts(spark, empty):
     assert identify_languages(empty.selectExpr("*", "text as lang")).count() == 0
 
 
+def test_declared_language_after_a_long_comment(spark):
+    page = ("https://example.org/a/7", f"<!-- {'x' * 5000} --><html lang='de-AT'><body></body></html>")
+    assert [r.declared for r in page_evidence(spark.createDataFrame([page], "url string, html string")).collect()] == ["de"]
+
+
 def test_licence_notices(spark):
     texts = ["Intro.\nReleased under the MIT License.\nMore", "licensed UNDER the Apache License version 2.0", "the license of the house", None, ""]
     found = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
