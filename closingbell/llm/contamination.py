@@ -19,6 +19,7 @@ PERMUTATIONS = 48
 FACTORS = np.random.default_rng(13).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ITEMS_PER_SCAN = 5000
 BLOCK = 8
+SHORT = 2  # items of so few shingles are looked up by them
 CHUNK_SHINGLES = 1 << 16
 NEVER = np.uint64(2**64 - 1)
 
@@ -34,16 +35,22 @@ class ItemIndex:
     A short item has a tiny share of a long document's shingles, so whole documents cannot be
     compared by MinHash.  Each size class therefore has windows of its own: twice its largest
     item, and half overlapping, so that an item lies inside one and makes up a quarter of it or more.
+    Items of one or two shingles would make up less, and are looked up by the shingles themselves.
     """
 
     def __init__(self, items: list[tuple[object, bytes]], shingle_words: int):
         self.shingle_words = shingle_words
         self.items = [(key, np.unique(shingles(hashed_words(text)[0], shingle_words))) for key, text in items]
         minima: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.short: dict[int, list[int]] = defaultdict(list)
         for k, (_, own) in enumerate(self.items):
-            if len(own):
+            if len(own) <= SHORT:
+                for shingle in own.tolist():
+                    self.short[shingle].append(k)
+            else:
                 for least in (own[None, :] * FACTORS[:, None]).min(axis=1).tolist():
                     minima[size_class(len(own))][least].append(k)
+        self.short_known = np.array(sorted(self.short), dtype=np.uint64)
         self.classes = {}
         for level, by_value in minima.items():
             bits = max(16, len(by_value).bit_length() + 6)
@@ -84,7 +91,12 @@ class ItemIndex:
         for first, group in grouped_shingles(texts, self.shingle_words):
             offsets = np.cumsum([0, *map(len, group)])
             pairs = set()
-            for start, stop, item in self.candidates(np.concatenate(group)):
+            hashes = np.concatenate(group)
+            if len(self.short_known):
+                hits = np.flatnonzero(self.short_known[np.searchsorted(self.short_known[:-1], hashes)] == hashes)
+                owners = np.searchsorted(offsets, hits, side="right") - 1
+                pairs.update((text, item) for text, k in zip(owners.tolist(), hits.tolist()) for item in self.short[int(hashes[k])])
+            for start, stop, item in self.candidates(hashes):
                 a, b = np.searchsorted(offsets, [start, min(stop, offsets[-1]) - 1], side="right") - 1
                 pairs.update((text, item) for text in range(a, b + 1))
             for text, item in sorted(pairs):

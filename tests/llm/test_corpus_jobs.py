@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from closingbell.llm import byte_bpe, elias_fano
-from closingbell.llm.contamination import find_items, without_items
+from closingbell.llm.contamination import ItemIndex, find_items, without_items
 from closingbell.llm.language import identify_languages, page_evidence
 from closingbell.llm.licences import common_licences, find_licences
 from closingbell.llm.passages import shared_passages
@@ -133,6 +133,12 @@ def test_benchmark_items_are_found_inside_long_texts(docs, empty, spark):
     assert find_items(empty, items).count() == find_items(docs, items.where("item_id > 9")).count() == 0
 
 
+def test_every_copy_of_a_short_item_is_found():
+    items = [(k, prose(10_000 + k, 5 + k % 2).encode()) for k in range(2000)]
+    texts = [f"{prose(20_000 + k, 40)} {item.decode()} {prose(30_000 + k, 40)}".encode() for k, item in items]
+    assert [(text, key) for text, key, _ in ItemIndex(items, 5).matches(texts, 0.8)] == [(k, k) for k in range(2000)]
+
+
 def test_shared_passages(docs, empty):
     found = {(r.doc_id, r.other_id) for r in shared_passages(docs).collect()}
     assert {(5, 4), (6, 4), (8, 7)} <= found
