@@ -1,31 +1,46 @@
 """Typed access to fields of JSON text, evaluated as JVM column expressions.
 
-Vendor documents follow Python's JSON reading rules: a bare ``NaN`` or
-``Infinity`` number is accepted and a repeated key keeps its last value.  Spark's
-VARIANT parser is strict, so bare non-finite numbers are first rewritten into
-marked JSON strings; the mark lets callers recover the original text and makes
-every numeric coercion reject them, as it rejects the string ``"NaN"``.
+Vendor documents follow Python's JSON reading rules: a bare ``NaN`` or ``Infinity`` is
+accepted where a number may stand, a repeated key keeps its last value, and anything else that
+is not JSON (single quotes, raw control characters, text behind the value) is refused.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prefix (a Unicode noncharacter) marking a bare NaN/Infinity rewritten as a string.
-NONFINITE_MARK = "﷐"
+READER = {"allowSingleQuotes": "false"}
 
-_BARE_NONFINITE = r"([:\[,]\s*)(NaN|-?Infinity)(?=\s*[,}\]])"
+# Key of the object put behind a text to see where its value ends; a Unicode noncharacter.
+END_KEY = "\ufdd0"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_json_text(text) -> Column:
-    """JSON text with bare NaN/Infinity numbers rewritten as marked strings, so
-    strict JSON functions accept what Python's JSON reader accepts."""
-    return F.regexp_replace(_col(text), _BARE_NONFINITE, f'$1"{NONFINITE_MARK}$2"')
+def json_object(text, fields: Mapping[str, str]) -> Column:
+    """The named fields (name to type) of a text that is exactly one JSON object, else null.
+
+    A ``string`` field holds the content of a JSON string or the text of any other value, and null
+    for JSON null; a ``variant`` field keeps JSON null apart from an absent key.
+
+    Spark's reader stops after the first value.  The text is therefore read as the first of two
+    array elements: text behind the object breaks the array or moves the second element.
+    """
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, END_KEY: "string"}.items())
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',{{"{END_KEY}":"1"}}]')), f"array<struct<{schema}>>", READER)
+    # The lambda variable lets three uses share one parse.
+    whole = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & F.get(p, 1)[END_KEY].isNotNull(), F.get(p, 0)))
+    return F.get(whole, 0)
+
+
+def object_keys(text) -> Column:
+    """Top-level keys of a JSON object."""
+    return F.map_keys(F.from_json(_col(text), "map<string,string>", READER))
 
 
 def one_json_value(text) -> Column:
@@ -39,28 +54,10 @@ def one_json_value(text) -> Column:
     return F.when(whole, _col(text))
 
 
-def parse_json_text(text) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(strict_json_text(text))
-
-
-def parse_json_object(text) -> Column:
-    """Parse JSON text that must hold an object; null for anything else."""
-    text = _col(text)
-    parsed = parse_json_text(text)
-    return F.when(F.ltrim(text).startswith("{"), parsed)
-
-
-def field(obj: Column, key: str) -> Column:
-    """The value under ``key`` as a VARIANT: SQL NULL when the key is absent,
-    a variant null when the key holds JSON null."""
-    return F.try_variant_get(obj, f"$['{key}']", "variant")
-
-
 def json_text(value: Column) -> Column:
-    """Compact JSON text of a VARIANT value, with marked non-finite numbers restored."""
+    """Compact JSON text of a VARIANT value; a non-finite number is written bare, as it was read."""
     text = F.to_json(value)
-    return F.regexp_replace(text, f'^"{NONFINITE_MARK}(.*)"$', "$1")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.regexp_replace(text, '"', "")).otherwise(text)
 
 
 # JSON type by the first character of a value's JSON text; anything else is a number.

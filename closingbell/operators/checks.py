@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import date_parts, parse_instant, parse_trade_date, parse_wall_clock
-from closingbell.functions.json_values import as_string, field, json_text, json_type, parse_json_object, one_json_value, strict_json_text
+from closingbell.functions.json_values import as_string, json_object, json_text, json_type, one_json_value
 from closingbell.functions.labels import normalize_label
 from closingbell.functions.values import coerce_integer, quantize_text
 from closingbell.operators.contracts import (
@@ -19,6 +19,9 @@ from closingbell.operators.contracts import (
     HISTORY,
     LABEL_FIELDS,
     PRICE_FIELDS,
+    missing,
+    parse_lines,
+    record_value,
 )
 from closingbell.sources.raw import is_daily, is_history
 
@@ -47,42 +50,22 @@ def check_payload(replies: DataFrame) -> DataFrame:
     )
 
 
-def _required_keys(doc_path):
-    return F.when(is_history(doc_path), F.lit("history")).when(is_daily(doc_path), F.lit("daily"))
-
-
-def _record_keys() -> F.Column:
-    """Top-level keys of each record; null when the record is not a JSON object."""
-    return F.json_object_keys(one_json_value(strict_json_text(F.col("record"))))
-
-
-def _has(keys: F.Column, key: str) -> F.Column:
-    return F.coalesce(F.array_contains(keys, F.lit(key)), F.lit(False))
-
-
 def check_required(quote_lines: DataFrame) -> DataFrame:
     """The first required key missing from each price line (envelope keys
     first); a present key holding null passes.  ``bad_json`` marks a record
     that is not a JSON object; such a line names no key."""
-    staged = quote_lines.select(
-        "doc_path",
-        F.col("pos").cast("int").alias("pos"),
-        F.json_object_keys(F.col("envelope")).alias("_ek"),
-        _record_keys().alias("_rk"),
-    )
+    keys = {
+        part: list(dict.fromkeys(getattr(HISTORY, f"{part}_keys") + getattr(DAILY, f"{part}_keys"))) for part in ("envelope", "record")
+    }
+    parsed = parse_lines(quote_lines, keys["envelope"], keys["record"])
 
     def first_missing(spec):
-        out = None
-        for k in spec.envelope_keys:
-            cond = ~_has(F.col("_ek"), k)
-            out = F.when(cond, F.lit(k)) if out is None else out.when(cond, F.lit(k))
-        for k in spec.record_keys:
-            out = out.when(~_has(F.col("_rk"), k), F.lit(k))
-        return out
+        absent = [F.when(missing(part, k), F.lit(k)) for part in keys for k in getattr(spec, f"{part}_keys")]
+        return F.coalesce(*absent)
 
-    missing = F.when(is_history(), first_missing(HISTORY)).when(is_daily(), first_missing(DAILY))
-    missing = F.when(F.col("_rk").isNotNull(), missing)
-    return staged.select("doc_path", "pos", missing.alias("missing_key"), F.col("_rk").isNull().alias("bad_json"))
+    bad = F.col("_record").isNull()
+    named = F.when(~bad & is_history(), first_missing(HISTORY)).when(~bad & is_daily(), first_missing(DAILY))
+    return parsed.select("doc_path", F.col("pos").cast("int").alias("pos"), named.alias("missing_key"), bad.alias("bad_json"))
 
 
 def check_ingestion_type(quote_lines: DataFrame) -> DataFrame:
@@ -96,14 +79,10 @@ def check_ingestion_type(quote_lines: DataFrame) -> DataFrame:
     ).withColumn("ok", F.coalesce(F.col("found") == F.col("expected"), F.lit(False)))
 
 
-def _record_value(key: str, kind: str) -> F.Column:
-    return F.from_json(F.col("record"), f"`{key}` {kind}").getField(key)
-
-
 def check_volume(quote_lines: DataFrame) -> DataFrame:
     """Each line's volume coerced to an integer; ``ok`` false when it is not
     an integer or is negative."""
-    staged = quote_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), _record_value("volume", "variant").alias("_v"))
+    staged = quote_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), record_value("volume").alias("_v"))
     coerced = staged.select("doc_path", "pos", coerce_integer(F.col("_v")).alias("volume"))
     return coerced.withColumn("ok", F.coalesce(F.col("volume") >= 0, F.lit(False)))
 
@@ -115,10 +94,9 @@ def coerce_integers(quote_lines: DataFrame, listing_lines: DataFrame) -> DataFra
         staged = lines.select(
             "doc_path",
             F.col("pos").cast("int").alias("pos"),
-            _record_keys().alias("_rk"),
-            _record_value(key, "variant").alias("_v"),
+            record_value(key).alias("_v"),
         )
-        return staged.where(_has(F.col("_rk"), key)).select(
+        return staged.where(F.col("_v").isNotNull()).select(
             "doc_path", "pos", F.lit(key).alias("field"), coerce_integer(F.col("_v")).alias("value")
         )
 
@@ -128,26 +106,10 @@ def coerce_integers(quote_lines: DataFrame, listing_lines: DataFrame) -> DataFra
 def quantize_prices(quote_lines: DataFrame) -> DataFrame:
     """One row per price key present in a record that is a JSON object: the
     value's JSON text and the price rounded half away from zero to 4 places."""
-    texts = F.from_json(F.col("record"), ", ".join(f"`{p}` string" for p in PRICE_FIELDS))
-    values = parse_json_object(F.col("record"))
-    staged = quote_lines.select(
-        "doc_path",
-        F.col("pos").cast("int").alias("pos"),
-        _record_keys().alias("_rk"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("field"),
-                        texts.getField(p).alias("text"),
-                        field(values, p).alias("value"),
-                    )
-                    for p in PRICE_FIELDS
-                ]
-            )
-        ).alias("_f"),
-    )
-    return staged.where(F.array_contains(F.col("_rk"), F.col("_f.field"))).select(
+    texts, values = (json_object("record", dict.fromkeys(PRICE_FIELDS, kind)) for kind in ("string", "variant"))
+    staged = quote_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), texts.alias("_t"), values.alias("_v"))
+    fields = [F.struct(F.lit(p).alias("field"), F.col("_t")[p].alias("text"), F.col("_v")[p].alias("value")) for p in PRICE_FIELDS]
+    return staged.select("doc_path", "pos", F.explode(F.array(*fields)).alias("_f")).where(F.col("_f.value").isNotNull()).select(
         "doc_path",
         "pos",
         F.col("_f.field").alias("field"),
@@ -161,13 +123,12 @@ def parse_dates(quote_lines: DataFrame) -> DataFrame:
     staged = quote_lines.select(
         "doc_path",
         F.col("pos").cast("int").alias("pos"),
-        _record_keys().alias("_rk"),
-        _record_value("date", "variant").alias("_d"),
+        record_value("date").alias("_d"),
     )
     kind = json_type(F.col("_d"))
     raw = F.when(kind == "string", as_string(F.col("_d"))).when(kind != "null", json_text(F.col("_d")))
     text = F.when(kind == "string", as_string(F.col("_d")))
-    return staged.where(_has(F.col("_rk"), "date")).select(
+    return staged.where(F.col("_d").isNotNull()).select(
         "doc_path", "pos", raw.alias("raw"), parse_trade_date(text).alias("trade_date")
     )
 
@@ -183,7 +144,7 @@ def parse_ingested_at(quote_lines: DataFrame, listing_lines: DataFrame) -> DataF
     the wall clock (offset dropped), listing documents convert to UTC."""
     def one(lines: DataFrame, parse) -> DataFrame:
         docs = lines.select("doc_path", "landed_at", "envelope").dropDuplicates(["doc_path", "landed_at"])
-        v = field(parse_json_object(F.col("envelope")), "ingested_at")
+        v = json_object("envelope", {"ingested_at": "variant"})["ingested_at"]
         text = F.when(json_type(v) == "string", as_string(v))
         raw = F.when(json_type(v) == "string", as_string(v)).when(json_type(v) != "null", json_text(v))
         return docs.select("doc_path", "landed_at", raw.alias("raw"), parse(text).alias("parsed"))
@@ -194,14 +155,10 @@ def parse_ingested_at(quote_lines: DataFrame, listing_lines: DataFrame) -> DataF
 def normalize_labels(listing_lines: DataFrame) -> DataFrame:
     """Name, sector and sub-industry labels in lower snake case, one row per
     string-valued label of a listing record."""
-    rec = parse_json_object(F.col("record"))
-    staged = listing_lines.select(
-        "doc_path",
-        F.col("pos").cast("int").alias("pos"),
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("field"), field(rec, k).alias("value")) for k in LABEL_FIELDS])
-        ).alias("_f"),
-    )
+    labels = json_object("record", dict.fromkeys(LABEL_FIELDS, "variant"))
+    read = listing_lines.select("doc_path", F.col("pos").cast("int").alias("pos"), labels.alias("_l"))
+    values = F.array(*[F.struct(F.lit(k).alias("field"), F.col("_l")[k].alias("value")) for k in LABEL_FIELDS])
+    staged = read.select("doc_path", "pos", F.explode(values).alias("_f"))
     strings = staged.where(json_type(F.col("_f.value")) == "string").select(
         "doc_path", "pos", F.col("_f.field").alias("field"), as_string(F.col("_f.value")).alias("label_in")
     )

@@ -10,12 +10,14 @@ the envelope and record text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import parse_instant, parse_trade_date, parse_wall_clock
-from closingbell.functions.json_values import as_string, json_type, one_json_value, strict_json_text
+from closingbell.functions.json_values import as_string, json_object, json_type, object_keys
 from closingbell.functions.labels import normalize_label
 from closingbell.functions.values import coerce_integer, quantize_text
 
@@ -132,32 +134,45 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _present(keys_col: str, key: str) -> Column:
-    return F.coalesce(F.array_contains(F.col(keys_col), F.lit(key)), F.lit(False))
+def missing(part: str, key: str) -> Column:
+    """Whether the parsed ``envelope`` or ``record`` lacks ``key``; a key that holds null is there."""
+    known = F.coalesce(F.array_contains(F.col(f"_{part}_keys"), F.lit(key)), F.lit(False))
+    return F.col(f"_{part}")[key].isNull() & ~known
 
 
-def parse_lines(lines: DataFrame, envelope_keys, record_keys, typed_record_keys) -> DataFrame:
+def record_value(key: str) -> Column:
+    """The record's value under ``key`` with its JSON type; null when the record has no such key or is no object."""
+    return json_object("record", {key: "variant"})[key]
+
+
+def record_integer(key: str) -> Column:
+    """The record's value under ``key`` as an integer.  Plain digits mean the same as text and as a
+    number, so only other values are read again with their type."""
+    text = F.col("_record")[key]
+    return F.when(text.rlike("^-?[0-9]{1,18}$"), text.cast("bigint")).otherwise(coerce_integer(record_value(key)))
+
+
+def record_date(key: str) -> Column:
+    """The record's date text under ``key`` as a date.  Only a string holds dashes between digits;
+    anything else is read again with its type, as the number 20240105 is no date."""
+    text, value = F.col("_record")[key], record_value(key)
+    typed = F.when(json_type(value) == "string", as_string(value))
+    return parse_trade_date(F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text).otherwise(typed))
+
+
+def parse_lines(lines: DataFrame, envelope_keys, record_keys) -> DataFrame:
     """Parse each line's envelope and record once.
 
-    Adds ``_ek``/``_rk`` (the top-level keys of the envelope and the record;
-    null when the text is not a JSON object), ``_e``/``_r`` (structs of the
-    needed values: JSON text for scalars, strings unquoted) and, for
-    ``typed_record_keys``, VARIANT values whose JSON type matters.  Python's
-    JSON rules apply: a bare NaN is a number and a repeated key keeps its
-    last value.
+    Adds the structs ``_envelope`` and ``_record`` of the needed values as text, null when the line's
+    text is not a JSON object.  Only where a value is null are the keys looked up too
+    (``_envelope_keys``, ``_record_keys``), to tell a null from an absent key.
     """
-    env_schema = ", ".join(f"`{k}` string" for k in envelope_keys)
-    rec_schema = ", ".join(
-        f"`{k}` {'variant' if k in typed_record_keys else 'string'}" for k in record_keys
-    )
-    return lines.withColumns(
-        {
-            "_ek": F.json_object_keys(F.col("envelope")),
-            "_e": F.from_json(F.col("envelope"), env_schema),
-            "_rk": F.json_object_keys(one_json_value(strict_json_text(F.col("record")))),
-            "_r": F.from_json(F.col("record"), rec_schema),
-        }
-    )
+    fields = {"envelope": envelope_keys, "record": record_keys}
+    parsed = lines.withColumns({f"_{part}": json_object(part, dict.fromkeys(of, "string")) for part, of in fields.items()})
+    unsure = {
+        part: F.col(f"_{part}").isNotNull() & reduce(or_, [F.col(f"_{part}")[k].isNull() for k in of]) for part, of in fields.items()
+    }
+    return parsed.withColumns({f"_{part}_keys": F.when(unsure[part], object_keys(part)) for part in fields})
 
 
 def validate_candles(lines: DataFrame, spec: CandleSpec, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -171,21 +186,20 @@ def validate_candles(lines: DataFrame, spec: CandleSpec, carry: tuple[str, ...]
     volume, negative volume, ingestion time, trade date, null values.
     Input columns named in ``carry`` are passed through unchanged.
     """
-    parsed = parse_lines(lines, spec.envelope_keys, spec.record_keys, ("date", "volume"))
-    date_v, volume_v = F.col("_r.date"), F.col("_r.volume")
+    parsed = parse_lines(lines, spec.envelope_keys, spec.record_keys)
     typed = parsed.withColumns(
         {
-            "_prices": F.struct(*[quantize_text(F.col(f"_r.{p}")).alias(p) for p in PRICE_FIELDS]),
-            "_volume": coerce_integer(volume_v),
-            "_ingested_at": parse_wall_clock(F.col("_e.ingested_at")),
-            "_trade_date": parse_trade_date(F.when(json_type(date_v) == "string", as_string(date_v))),
+            "_prices": F.struct(*[quantize_text(F.col(f"_record.{p}")).alias(p) for p in PRICE_FIELDS]),
+            "_volume": record_integer("volume"),
+            "_ingested_at": parse_wall_clock(F.col("_envelope.ingested_at")),
+            "_trade_date": record_date("date"),
         }
     )
     checks: list[tuple[Column, str]] = []
-    checks += [(~_present("_ek", k), f"missing:{k}") for k in spec.envelope_keys]
-    checks.append((~F.col("_e.ingestion_type").eqNullSafe(spec.ingestion_type), "ingestion_type"))
-    checks.append((F.col("_rk").isNull(), "record"))
-    checks += [(~_present("_rk", k), f"missing:{k}") for k in spec.record_keys]
+    checks += [(missing("envelope", k), f"missing:{k}") for k in spec.envelope_keys]
+    checks.append((~F.col("_envelope.ingestion_type").eqNullSafe(spec.ingestion_type), "ingestion_type"))
+    checks.append((F.col("_record").isNull(), "record"))
+    checks += [(missing("record", k), f"missing:{k}") for k in spec.record_keys]
     checks += [(F.col(f"_prices.{p}").isNull(), f"price:{p}") for p in PRICE_FIELDS]
     checks.append((F.col("_volume").isNull(), "volume"))
     checks.append((F.col("_volume") < 0, "negative_volume"))
@@ -193,16 +207,16 @@ def validate_candles(lines: DataFrame, spec: CandleSpec, carry: tuple[str, ...]
     checks.append((F.col("_trade_date").isNull(), "date"))
     for k in spec.null_keys:
         in_record = spec.symbol_in_record and k == spec.symbol_key
-        value = F.col(f"_r.{k}") if in_record else F.col(f"_e.{k}")
+        value = F.col(f"_record.{k}") if in_record else F.col(f"_envelope.{k}")
         checks.append((value.isNull(), f"null:{k}"))
 
     reasoned = typed.withColumn("reject_reason", _first_reason(checks))
     ok = F.col("reject_reason").isNull()
-    symbol_src = F.col(f"_r.{spec.symbol_key}") if spec.symbol_in_record else F.col(f"_e.{spec.symbol_key}")
+    symbol_src = F.col(f"_record.{spec.symbol_key}") if spec.symbol_in_record else F.col(f"_envelope.{spec.symbol_key}")
     values = {
         "symbol": symbol_src,
-        "domain": F.col("_e.domain"),
-        "source": F.col("_e.source"),
+        "domain": F.col("_envelope.domain"),
+        "source": F.col("_envelope.source"),
         "ingestion_type": F.lit(spec.ingestion_type),
         "ingested_at": F.col("_ingested_at"),
         "trade_date": F.col("_trade_date"),
@@ -240,35 +254,35 @@ def validate_listings(lines: DataFrame) -> DataFrame:
     that is null after normalisation.  The ticker is kept as written and the
     ingestion time is converted to UTC using its offset.
     """
-    parsed = parse_lines(lines, LISTING_ENVELOPE_KEYS, LISTING_RECORD_KEYS, ("CIK",))
+    parsed = parse_lines(lines, LISTING_ENVELOPE_KEYS, LISTING_RECORD_KEYS)
     typed = parsed.withColumns(
         {
-            "_cik": coerce_integer(F.col("_r.CIK")),
-            "_ingested_at": parse_instant(F.col("_e.ingested_at")),
-            "_label_list": F.transform(F.array(*[F.col(f"_r.{k}") for k in LABEL_FIELDS]), normalize_label),
+            "_cik": record_integer("CIK"),
+            "_ingested_at": parse_instant(F.col("_envelope.ingested_at")),
+            "_label_list": F.transform(F.array(*[F.col(f"_record.{k}") for k in LABEL_FIELDS]), normalize_label),
         }
     )
     typed = typed.withColumn(
         "_labels", F.struct(*[F.col("_label_list")[i].alias(k) for i, k in enumerate(LABEL_FIELDS)])
     )
     checks: list[tuple[Column, str]] = []
-    checks += [(~_present("_ek", k), f"missing:{k}") for k in LISTING_ENVELOPE_KEYS]
-    checks.append((F.col("_rk").isNull(), "record"))
-    checks += [(~_present("_rk", k), f"missing:{k}") for k in LISTING_RECORD_KEYS]
+    checks += [(missing("envelope", k), f"missing:{k}") for k in LISTING_ENVELOPE_KEYS]
+    checks.append((F.col("_record").isNull(), "record"))
+    checks += [(missing("record", k), f"missing:{k}") for k in LISTING_RECORD_KEYS]
     checks.append((F.col("_cik").isNull(), "cik"))
     checks.append((F.col("_ingested_at").isNull(), "ingested_at"))
-    checks.append((F.col("_r.symbol").isNull(), "null:symbol"))
+    checks.append((F.col("_record.symbol").isNull(), "null:symbol"))
     checks += [(F.col(f"_labels.{k}").isNull(), f"null:{k}") for k in LABEL_FIELDS]
     reasoned = typed.withColumn("reject_reason", _first_reason(checks))
     ok = F.col("reject_reason").isNull()
     values = {
-        "symbol": F.col("_r.symbol"),
+        "symbol": F.col("_record.symbol"),
         "name": F.col("_labels.name"),
         "sector": F.col("_labels.sector"),
         "sub_industry": F.col("_labels.sub_industry"),
         "cik": F.col("_cik"),
-        "domain": F.col("_e.domain"),
-        "source": F.col("_e.source"),
+        "domain": F.col("_envelope.domain"),
+        "source": F.col("_envelope.source"),
         "ingested_at": F.col("_ingested_at"),
     }
     typed_values = F.struct(*[values[c].cast(LISTING_TYPES[c]).alias(c) for c in LISTING_COLUMNS])

@@ -125,8 +125,8 @@ def reply_audit(replies: DataFrame, landed_paths: DataFrame) -> DataFrame:
     flagged = with_path.join(existing, "doc_path", "left")
     is_daily_reply = F.col("request_kind") == DAILY_KIND
     usable = F.col("reason").isNull() & ~(is_daily_reply & F.col("_landed").isNotNull())
-    order = F.when(F.col("request_kind") == DAILY_KIND, F.col("received_at").cast("long")).otherwise(
-        -F.col("received_at").cast("long")
+    order = F.when(F.col("request_kind") == DAILY_KIND, F.unix_micros("received_at")).otherwise(
+        -F.unix_micros("received_at")
     )
     w = Window.partitionBy("doc_path", usable.alias("_u")).orderBy(order, "reply_id")
     rank = F.row_number().over(w)

@@ -611,10 +611,10 @@ def land_listing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_universe_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Save each universe's ticker list (dated and latest) from its newest page; pages without a
-    members table go to ``quality.unusable_pages``."""
+    """Save each universe's ticker list (dated and latest) from its newest page that has a
+    Symbol column; universes without one go to ``quality.universes_without_page``."""
     pages, wh = _pages(spark, folder), Warehouse(spark, fresh_root(spark, "universe"))
-    daily.report_unusable_pages(wh, pages, pages.agg(F.max("fetched_at")).first()[0])
+    daily.report_universes(wh, pages, pages.agg(F.max("fetched_at")).first()[0])
     return landing.refresh_universe(pages, wh.root)
 
 
@@ -623,17 +623,17 @@ def land_history_job(spark: SparkSession, folder: str) -> DataFrame:
     ``quality.failed_replies`` with their reason."""
     replies, wh = _replies(spark, folder), Warehouse(spark, fresh_root(spark, "landing"))
     run_ts = replies.agg(F.max("received_at")).first()[0]
-    daily.report_failed_replies(wh, replies, envelopes.HISTORY_KIND, run_ts)
+    daily.report_replies(wh, replies, envelopes.HISTORY_KIND, spark.createDataFrame([], "doc_path string"), run_ts)
     return landing.land_history(replies, wh.root, DEFAULT_SOURCE, run_ts)
 
 
 def land_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land usable daily replies once per universe and business date,
-    skipping paths already landed; unusable replies go to ``quality.failed_replies``."""
+    skipping paths already landed; replies that do not land go to ``quality.failed_replies``."""
     replies, wh = _replies(spark, folder), Warehouse(spark, fresh_root(spark, "landing"))
     run_ts = replies.agg(F.max("received_at")).first()[0]
-    daily.report_failed_replies(wh, replies, envelopes.DAILY_KIND, run_ts)
     existing = tables.quote_lines(spark, folder).where(raw.is_daily()).select("doc_path")
+    daily.report_replies(wh, replies, envelopes.DAILY_KIND, existing, run_ts)
     return landing.land_daily(replies, existing, wh.root, DEFAULT_SOURCE, run_ts)
 
 

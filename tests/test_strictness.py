@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
-from lines import LINE_SCHEMA, candle, history_envelope, history_path
+from brute_force import HISTORY_REC, PRICES, parse_object, price
+from lines import LINE_SCHEMA, candle, history_envelope, history_path, listing_envelope, listing_record
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import parse_wall_clock
-from closingbell.operators.checks import check_payload, check_required
+from closingbell.operators.checks import check_payload, check_required, coerce_integers, normalize_labels, quantize_prices
+from closingbell.operators.contracts import HISTORY, validate_candles, validate_listings
 from closingbell.operators.quality import price_range_anomalies
 from closingbell.operators.windows import monthly_candles
 from closingbell.sources import vendor
@@ -30,6 +33,44 @@ def test_records_that_are_no_objects_name_no_key(spark):
     assert got == {0: (None, True), 1: (None, True), 2: (None, False)}
 
 
+RECORD_TEXTS = [
+    candle("2024-01-02", 1, place="Fields, NaN, Infinity, TX"), candle("2024-01-02", float("nan")), candle("2024-01-02", 1).replace('"', "'"),
+    candle("2024-01-02", 1, place="a") .replace('"a"', '"a\tb"'), candle("2024-01-02", None), candle("2024-01-02", "NaN"), "{}", "", "5", "null",
+    candle("2024-01-02", 1) + candle("2024-01-02", 1), candle("2024-01-02", 1) + ",", candle("2024-01-02", 1)[:-1], "{open: 1}",
+    '{"open": 01}', '{"volume": 1, "volume": null}', " " + candle("2024-01-02", -float("inf")) + "\n", candle("2024-01-02", 1, open=...), None,
+]
+
+
+def test_records_are_read_as_the_json_module_reads_them(spark):
+    """Texts made up for the test, some deliberately broken."""
+    rows = [(history_path("t1", "AAA"), dt.datetime(2024, 1, 3), k, history_envelope("AAA"), text) for k, text in enumerate(RECORD_TEXTS)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    bad = {r.pos: r.bad_json for r in check_required(lines).collect()}
+    reasons = {r.pos: r.reject_reason for r in validate_candles(lines, HISTORY).collect()}
+    raw = {(r.pos, r.field): r.raw for r in quantize_prices(lines).collect()}
+    volumes = {r.pos for r in coerce_integers(lines, lines.limit(0)).collect()}
+    for k, text in enumerate(RECORD_TEXTS):
+        value = parse_object(text)
+        assert bad[k] == (value is None), text
+        assert reasons[k] == first_failure(value), text
+        assert (k in volumes) == (value is not None and "volume" in value), text
+        assert raw.get((k, "open")) == (None if value is None or "open" not in value else json.dumps(value["open"])), text
+
+
+def first_failure(record):
+    if record is None:
+        return "record"
+    absent = next((k for k in HISTORY_REC if k not in record), None)
+    return f"missing:{absent}" if absent else next((f"price:{k}" for k in PRICES if price(record[k]) is None), None)
+
+
+def test_labels_of_records_with_odd_places(spark):
+    record = listing_record("AAA", 7).replace("Nowhere", "Fields, Infinity, TX")
+    lines = spark.createDataFrame([("p", dt.datetime(2024, 1, 3), 0, listing_envelope(), record)], LINE_SCHEMA)
+    assert validate_listings(lines).first().reject_reason is None
+    assert {r.field for r in normalize_labels(lines).collect()} == {"name", "sector", "sub_industry"}
+
+
 @pytest.mark.parametrize("text, valid", [
     ("2024-01-05T10:00:00+02:00", True), ("2024-01-05 10:00:00.123", True), ("2024-01-05T9:5:1", False),
     ("2024-01-05 10:00:00 Europe/Paris", False), ("2024-01", False),
