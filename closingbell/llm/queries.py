@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.llm.byte_bpe import token_digests
+from closingbell.llm.collocations import collocations
 from closingbell.llm.contamination import find_items
 from closingbell.llm.language import document_languages
 from closingbell.llm.licences import find_licences
@@ -75,3 +76,8 @@ def language_labels(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """List the licence notices in all documents with their spans."""
     return find_licences(documents(spark, folder))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """List the strongest phrases of two to four words of each language."""
+    return collocations(documents(spark, folder))
