@@ -30,6 +30,19 @@ CODES, WEIGHTS = (np.random.default_rng(seed).integers(1, 1 << 63, size, dtype=n
 COUNTS = "lang string, phrase string, words int, since int, n long"
 
 
+class Since:
+    """For every slot, the first scan from which a phrase with that slot is frequent; sent out compressed."""
+
+    def __init__(self):
+        self.scans = np.full(SLOTS, NEVER, dtype=np.uint8)
+
+    def __getstate__(self) -> bytes:
+        return pa.compress(self.scans, codec="zstd", asbytes=True)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.scans = np.frombuffer(pa.decompress(packed, SLOTS, codec="zstd"), dtype=np.uint8)
+
+
 class Words:
     """The words of a text: their bytes with one space behind each, where they lie, their hashes and pieces."""
 
@@ -107,7 +120,7 @@ def counted(docs: DataFrame, frequent, scan: int, shards: int) -> DataFrame:
     """Counts of all phrases active in this scan, one row for each chunk of text they occur in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = frequent.value
+        table = frequent.value.scans
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             for lang in pc.unique(batch.column(0)).to_pylist():
@@ -152,7 +165,7 @@ def phrase_slots(phrases: DataFrame) -> DataFrame:
     return phrases.select("lang", "phrase", "words").mapInArrow(locate, "slot long")
 
 
-def mark_frequent(frequent: np.ndarray, phrases: DataFrame, scan: int) -> bool:
+def mark_frequent(frequent: Since, phrases: DataFrame, scan: int) -> bool:
     """Note in the table which phrases are frequent from ``scan`` on; whether any is new.
 
     The driver gets one bit a slot, so its share does not grow with the corpus.
@@ -162,7 +175,7 @@ def mark_frequent(frequent: np.ndarray, phrases: DataFrame, scan: int) -> bool:
     for row in bits.toLocalIterator():
         packed = np.frombuffer(row.bits, dtype=np.uint8)
         start = (row.bucket - 1) * len(packed) * 8
-        part = frequent[start : start + len(packed) * 8]
+        part = frequent.scans[start : start + len(packed) * 8]
         fresh = np.unpackbits(packed, bitorder="little")[: len(part)].astype(bool) & (part == NEVER)
         part[fresh] = scan
         new |= bool(fresh.any())
@@ -180,7 +193,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int =
     phrase counted early that would not have to be.
     """
     spark: SparkSession = docs.sparkSession
-    frequent, state, scan, last = np.full(SLOTS, NEVER, dtype=np.uint8), spark.createDataFrame([], COUNTS), 0, 0
+    frequent, state, scan, last = Since(), spark.createDataFrame([], COUNTS), 0, 0
     while scan < last + shards:
         table = spark.sparkContext.broadcast(frequent)
         found = counted(docs.where(F.col("shard") == scan % shards).select("lang", "text"), table, scan, shards)
@@ -191,7 +204,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int =
         scan += 1
         if mark_frequent(frequent, state.where((F.col("n") >= min_count) & F.col("words").between(1, MAX_WORDS - 1)), scan):
             last = scan
-        table.unpersist()
+        table.destroy()
     return state.where(F.col("n") >= min_count).drop("since")
 
 
