@@ -18,6 +18,7 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 NESTED_PERCENT = 80
 TOP = 2000
+RANKED_PARTS = 64
 SHARDS = 2
 SLOTS = 1 << 25  # bytes of the table that tells when a phrase became frequent, whatever the corpus size
 NEVER = 255
@@ -257,7 +258,10 @@ def collocations(
     kept = lowest.join(inner_phrases(found), ["lang", "phrase"], "left").where(
         F.expr(f"around is null or cast(around as {exact}) * 100 < cast(a as {exact}) * {NESTED_PERCENT}")
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Ranked in parts first, so that the last step gets a bounded number of rows for a language.
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    for keys in (["lang", part_of], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("lang", "n")
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    return kept.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

@@ -11,6 +11,7 @@ from closingbell.llm.collocations import collocations
 from closingbell.llm.contamination import find_items
 from closingbell.llm.language import document_languages
 from closingbell.llm.licences import find_licences
+from closingbell.llm.line_quality import quality_rules
 from closingbell.llm.passages import shared_passages
 from closingbell.llm.repeats import repeat_digests
 from closingbell.llm.sharding import document_shards
@@ -81,3 +82,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """List the strongest phrases of two to four words of each language."""
     return collocations(documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by counts of bad signs and by its share of content lines."""
+    return quality_rules(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
