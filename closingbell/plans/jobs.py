@@ -27,7 +27,7 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
-from closingbell.plans import daily, landing, loads
+from closingbell.plans import daily, days, landing, loads
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
@@ -566,10 +566,10 @@ def wrap_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A warehouse curated on history catches up every missed daily run in
-    order (stage the day, then add facts past the mark); the final fact."""
+    """A warehouse curated on history catches up every missed daily run, as if
+    each day was staged and its facts past the mark added in turn; the final fact."""
     wh, q, run_ts = _history_warehouse(spark, folder, "catch-up")
-    loads.daily_catch_up(wh, q, run_ts)
+    days.load_days(wh, q, run_ts)
     return loads.fact_rows(wh)
 
 
@@ -723,6 +723,21 @@ def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return loads.fact_rows(wh).join(before, ["symbol", "cik", "trade_date"], "left_anti").select(*NATURAL_FACT)
 
 
+def stream_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the waiting daily replies on a warehouse built by a replay and follow their stored documents
+    as a stream; the staging candles it added."""
+    from closingbell.streaming.daily import stream_documents
+
+    wh, _, _ = _replay(spark, folder)
+    replies = _replies(spark, folder)
+    run_ts = replies.agg(F.max("received_at")).first()[0]
+    before = wh.read("staging.stocks").select(*stg.CANDLE_KEY)
+    existing = tables.quote_lines(spark, folder).where(raw.is_daily()).select("doc_path")
+    landing.land_daily(replies, existing, wh.root, DEFAULT_SOURCE, run_ts)
+    stream_documents(wh, wh.root, f"{wh.root}/stream", run_ts)
+    return wh.read("staging.stocks").join(before, stg.CANDLE_KEY, "left_anti").select(*CANDLE_COLUMNS)
+
+
 def vendor_reply_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor reply's landing outcome: landed, skipped as already landed,
     superseded by another reply for the same path, or failed with its reason."""

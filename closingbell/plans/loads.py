@@ -29,8 +29,7 @@ from closingbell.operators.staging import (
 )
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
 from closingbell.plans.warehouse import Warehouse
-from closingbell.session import fresh_root
-from closingbell.sources.raw import is_daily, missing_history_files, path_date
+from closingbell.sources.raw import missing_history_files, path_date
 
 DATE_KEY_FACTOR = 100_000_000  # fact and mart keys: security key * 10^8 + yyyyMMdd
 
@@ -271,11 +270,12 @@ def _date_keys(wh: Warehouse, *columns) -> DataFrame:
     return F.broadcast(wh.read("curated.dim_trade_date").select(*columns))
 
 
-def _fact_rows(wh: Warehouse, candles: DataFrame, unlisted: Observation | None = None) -> DataFrame:
+def fact_of_candles(wh: Warehouse, candles: DataFrame, unlisted: Observation | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Candles swapped to dimension keys: every security row of the ticker, and the date.
 
     With ``unlisted``, candles whose ticker has no security row are counted
     (as ``n``) while the rows are produced, instead of in a separate job.
+    Columns named in ``carry`` are passed through.
     """
     sec = _security_keys(wh, "symbol", F.col("stock_meta_sk").alias("symbol_sk"))
     dates = _date_keys(wh, F.col("date").alias("trade_date"), F.col("date_sk").alias("trade_date_sk"))
@@ -296,6 +296,7 @@ def _fact_rows(wh: Warehouse, candles: DataFrame, unlisted: Observation | None =
         "close",
         "adjusted_close",
         "volume",
+        *carry,
     )
 
 
@@ -307,7 +308,7 @@ def curate_full(wh: Warehouse, run_ts) -> LoadReport:
     staging = wh.read("staging.stocks")
     unlisted = Observation("unlisted_candles")
     report.inserted["curated.fact_stock_prices"] = wh.insert_new(
-        "curated.fact_stock_prices", _fact_rows(wh, staging, unlisted)
+        "curated.fact_stock_prices", fact_of_candles(wh, staging, unlisted)
     )
     report.counts["unlisted_candles"] = int(unlisted.get.get("n", 0))
     for target, n in report.inserted.items():
@@ -346,14 +347,14 @@ def curate_incremental(wh: Warehouse, run_ts, bootstrap: bool = False, mark: dt.
     report.inserted["curated.dim_trade_date"] = load_dim_date(wh, run_ts)
     facts = 0
     if mark is None and bootstrap:
-        facts = wh.insert_new("curated.fact_stock_prices", _fact_rows(wh, wh.read("staging.stocks")))
+        facts = wh.insert_new("curated.fact_stock_prices", fact_of_candles(wh, wh.read("staging.stocks")))
     if mark is not None:
         staging = wh.read_partitioned("staging.stocks")
         newer = staging.where((F.col("trade_year") >= mark.year) & (F.col("trade_date") > F.lit(mark)))
         newer = newer.select(*CANDLE_COLUMNS)
         facts = wh.insert_new(
             "curated.fact_stock_prices",
-            _fact_rows(wh, newer),
+            fact_of_candles(wh, newer),
             partitions=F.col("trade_year") >= mark.year,
         )
     report.inserted["curated.fact_stock_prices"] = facts
@@ -367,17 +368,20 @@ def curate_incremental(wh: Warehouse, run_ts, bootstrap: bool = False, mark: dt.
 
 def priced_securities(wh: Warehouse, price: str = "close") -> DataFrame:
     """Fact rows with the security's natural key and attributes and the trade date."""
+    return with_natural_keys(wh, wh.read("curated.fact_stock_prices").select("symbol_sk", "trade_date_sk", price))
+
+
+def with_natural_keys(wh: Warehouse, fact: DataFrame) -> DataFrame:
     sec = _security_keys(wh, F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik", "sector", "sub_industry")
     dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date"))
-    fact = wh.read("curated.fact_stock_prices").select("symbol_sk", "trade_date_sk", price)
     return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk")
 
 
 def snapshot_rows(
-    priced: DataFrame, run_ts, price: str = "close", horizons: Sequence[int] = DEFAULT_HORIZONS
+    priced: DataFrame, run_ts, price: str = "close", horizons: Sequence[int] = DEFAULT_HORIZONS, load: str | None = None
 ) -> DataFrame:
     """Mart rows (valid or not) from priced fact rows; see ``snapshot_candidates``."""
-    cand = snapshot_candidates(priced, horizons, price)
+    cand = snapshot_candidates(priced, horizons, price, load)
     perf_cols = [F.col(f"perf_{n}td") for n in horizons]
     return cand.select(
         (F.col("symbol_sk") * DATE_KEY_FACTOR + F.date_format("as_of_date", "yyyyMMdd").cast("bigint")).alias(
@@ -406,9 +410,12 @@ def performance_snapshot(
     rerun adds no second row per (security, as_of_date); with ``on_conflict="error"`` it
     raises before it writes.
     """
-    rows = snapshot_rows(priced_securities(wh, price), run_ts, price, horizons).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    return store_snapshots(wh, snapshot_rows(priced_securities(wh, price), run_ts, price, horizons), run_ts, on_conflict)
+
+
+def store_snapshots(wh: Warehouse, rows: DataFrame, run_ts, on_conflict: str = "skip") -> LoadReport:
+    """Append mart rows whose key is new, and keep invalid ones apart."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = LoadReport("performance_snapshot")
         known = wh.read("mart.stock_perf_current").select("stock_meta_sk", "as_of_date")
@@ -452,26 +459,3 @@ def fact_rows(wh: Warehouse) -> DataFrame:
     dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date"))
     fact = wh.read("curated.fact_stock_prices")
     return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk").select("symbol", "cik", "trade_date", "open", "high", "low", "close", "adjusted_close", "volume")
-
-
-def daily_catch_up(wh: Warehouse, quote_lines: DataFrame, run_ts, dates: Sequence[dt.date] | None = None) -> list[LoadReport]:
-    """Catch up missed daily runs: for each business date in ascending order,
-    stage that day's documents, then add facts past the (moving) high-water mark.
-
-    Each step sees the tables the previous step wrote, so a late candle dated on
-    or before the mark at its arrival reaches staging but not the fact.  The
-    loop runs over dates (a handful of missed days); each step is a
-    distributed load.  The daily lines are first written by path date, so that each step
-    reads the lines of its own date only.
-    """
-    folder = fresh_root(wh.spark, "lines-by-date")
-    by_date = quote_lines.where(is_daily()).withColumn("path_day", path_date()).where("path_day is not null")
-    by_date.hint("rebalance", "path_day").write.partitionBy("path_day").parquet(folder)
-    by_date = wh.spark.read.schema(by_date.schema).parquet(folder)
-    reports = []
-    with wh.deferred_log():
-        for day in dates if dates is not None else daily_path_dates(quote_lines):
-            lines = by_date.where(F.col("path_day") == F.lit(day))
-            reports.append(stage_daily(wh, lines, day + dt.timedelta(days=1), run_ts))
-            reports.append(curate_incremental(wh, run_ts))
-    return reports

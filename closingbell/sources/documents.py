@@ -33,28 +33,32 @@ def stored_texts(spark: SparkSession, folder: str, part: str) -> DataFrame:
     return spark.read.schema(schema).text(folder, wholetext=True)
 
 
-def document_lines(spark: SparkSession, raw_root: str, kind: str, date: str | None = None) -> DataFrame:
-    """The records of all stored documents of one kind, or of one ``date`` (ISO text) only.
+def lines_of_documents(docs: DataFrame, raw_root: str, kind: str) -> DataFrame:
+    """The records of documents given as ``value``, ``domain`` and the second part of their key.
 
     A document's keys before ``data`` are its envelope.  Records keep their keys, nulls and
     numbers.  ``landed_at`` is when the reply or page behind the document was received.
     """
-    folder, part, path = KINDS[kind]
-    if not folder_exists(spark, f"{raw_root}/{LANDING_TIMES}"):
-        return spark.createDataFrame([], LINE_SCHEMA)
-    docs = stored_texts(spark, f"{raw_root}/{folder}", part)
-    if date is not None:
-        docs = docs.where(F.col(part) == date)
+    path = KINDS[kind][2]
     elements = F.try_variant_get(F.try_parse_json("value"), "$.data", "array<variant>")
     lines = docs.select(
         path().alias("doc_path"), F.concat(F.substring_index("value", DATA_KEY, 1), F.lit("}")).alias("envelope"),
         F.posexplode(elements).alias("pos", "element"),
     )
-    times = spark.read.schema("doc_path string, landed_at timestamp").parquet(f"{raw_root}/{LANDING_TIMES}")
+    times = docs.sparkSession.read.schema("doc_path string, landed_at timestamp").parquet(f"{raw_root}/{LANDING_TIMES}")
     landed = times.groupBy("doc_path").agg(F.max("landed_at").alias("landed_at"))
     return lines.join(landed, "doc_path").select("doc_path", "landed_at", "pos", "envelope", F.to_json("element").alias("record"))
 
 
+def document_lines(spark: SparkSession, raw_root: str, kind: str, date: str | None = None) -> DataFrame:
+    """The records of all stored documents of one kind, or of one ``date`` (ISO text) only."""
+    folder, part, _ = KINDS[kind]
+    if not folder_exists(spark, f"{raw_root}/{LANDING_TIMES}"):
+        return spark.createDataFrame([], LINE_SCHEMA)
+    docs = stored_texts(spark, f"{raw_root}/{folder}", part)
+    return lines_of_documents(docs if date is None else docs.where(F.col(part) == date), raw_root, kind)
+
+
 def saved_universes(spark: SparkSession, config_root: str) -> DataFrame:
     """The ticker lists saved under ``config_root``, one row per file."""
     files = stored_texts(spark, f"{config_root}/config/domains", "file")

@@ -1,17 +1,14 @@
-"""Stream landed daily price lines into staging and the incremental fact.
-
-The landing folder receives the lines of each day's daily documents (the
-``quote_lines`` shape) as Parquet files, one day after another.  A file
-stream with a checkpoint picks up each new file once; every micro-batch
-stages its documents (first valid record per key wins, rejects quarantined)
-and then adds the fact rows past the high-water mark read at that batch.
-Both steps are insert-if-absent, so a batch replayed after a failure inserts
-nothing twice, and a restart resumes from the checkpoint.
-
-Two small tables lie beside the stream's own checkpoint.  ``marks`` keeps the mark
-each batch began with: a batch that stopped in the middle of its fact write goes on from
-there, not from the newer mark its own rows made.  ``landings`` keeps when each document
-first landed: only that landing counts, in whichever batch a later copy arrives.
+"""Stream daily price documents into staging and the incremental fact.
+
+A stream follows either raw storage itself (:func:`stream_documents`, one JSON document a file) or a
+folder that receives the documents' lines as Parquet files (:func:`stream_daily`).  Its checkpoint
+picks up each new file once.  A micro-batch takes all files that wait and loads their business
+dates in ascending order (see :func:`closingbell.plans.days.load_days`).
+
+Three small tables lie beside the stream's own checkpoint.  ``marks`` keeps the mark each batch began
+with and ``batches`` its new candles: a batch that stopped anywhere, even within a write, goes on
+from there.  ``landings`` keeps when each document first landed: only that landing counts, in
+whichever batch a later copy arrives.
 """
 
 from __future__ import annotations
@@ -21,12 +18,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators.staging import daily_candidates
+from closingbell.functions.dates import DAILY_ROOT
 from closingbell.plans import loads
+from closingbell.plans.days import load_days
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import prepare_session
-from closingbell.sources.documents import folder_exists
+from closingbell.sources.documents import folder_exists, lines_of_documents
 
+DOCUMENT_SCHEMA = "value string, domain string, date string"
 LINE_SCHEMA = "doc_path string, landed_at timestamp, pos int, envelope string, record string"
 
 
@@ -59,38 +58,35 @@ def first_landings(lines: DataFrame, checkpoint: str) -> DataFrame:
 
 
 def process_daily_batch(wh: Warehouse, lines: DataFrame, batch_id: int, run_ts, checkpoint: str) -> None:
-    """Stage one micro-batch of daily lines, then add facts past the mark the batch began with."""
-    step = f"stream_daily:batch={batch_id}"
+    """Stage one micro-batch of daily lines and add its facts, by ascending business date."""
     mark = mark_of_batch(wh, batch_id, checkpoint)
-    with wh.deferred_log():
-        loads._load_candles(wh, daily_candidates(first_landings(lines, checkpoint)), step, "daily", run_ts, prune_years=True)
-        loads.curate_incremental(wh, run_ts, mark=mark)
-
-
-def stream_daily(
-    spark: SparkSession,
-    landing: str,
-    warehouse_root: str,
-    checkpoint: str,
-    run_ts,
-    files_per_batch: int = 1,
-) -> None:
-    """Consume every daily line file landed so far (``availableNow``) and stop.
-
-    Files are taken oldest first, ``files_per_batch`` at a time, so with one
-    file per business day each batch is one day, in landing order.
+    load_days(wh, first_landings(lines, checkpoint), run_ts, folder=f"{checkpoint}/batches/{batch_id}", mark=mark)
+
+
+def run_stream(stream: DataFrame, checkpoint: str, process) -> None:
+    """Process everything that waits and stop."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def stream_daily(spark: SparkSession, landing: str, warehouse_root: str, checkpoint: str, run_ts) -> None:
+    """Load every file of daily lines that has landed since the last run."""
+    wh = Warehouse(prepare_session(spark), warehouse_root)
+    stream = spark.readStream.schema(LINE_SCHEMA).parquet(landing)
+    run_stream(stream, checkpoint, lambda lines, batch_id: process_daily_batch(wh, lines, batch_id, run_ts, checkpoint))
+
+
+def stream_documents(wh: Warehouse, raw_root: str, checkpoint: str, run_ts) -> None:
+    """Load every daily document that was stored below ``raw_root`` since the last run.
+
+    The documents are read as they lie in storage, each file as one text with its universe and date
+    from the path.
     """
-    prepare_session(spark)
-    wh = Warehouse(spark, warehouse_root)
-    stream = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_daily_batch(wh, df, batch_id, run_ts, checkpoint))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    if not folder_exists(wh.spark, f"{raw_root}/{DAILY_ROOT}"):
+        return
+    stream = wh.spark.readStream.schema(DOCUMENT_SCHEMA).option("wholetext", "true").text(f"{raw_root}/{DAILY_ROOT}")
+
+    def process(docs: DataFrame, batch_id: int) -> None:
+        process_daily_batch(wh, lines_of_documents(docs, raw_root, "daily"), batch_id, run_ts, checkpoint)
+
+    run_stream(stream, checkpoint, process)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from closingbell.operators import checks, quality, windows
 from closingbell.plans import daily, jobs, loads
+from closingbell.plans.days import load_days
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
@@ -170,7 +171,7 @@ def test_drift_equals_the_snapshots_of_a_real_catch_up(spark, tmp_path):
     loads.curate_full(wh, RUN)
     loads.performance_snapshot(wh, RUN)
     for k in (34, 35):
-        loads.daily_catch_up(wh, quotes, RUN, [dt.date.fromisoformat(days[k])])
+        load_days(wh, quotes, RUN, [dt.date.fromisoformat(days[k])])
         loads.performance_snapshot(wh, RUN)
     drift = jobs.snapshot_drift_job(spark, str(tmp_path))
     assert rows(drift) == rows(windows.snapshot_drift(loads.mart_rows(wh))) and drift.count() == 2
