@@ -112,3 +112,12 @@ def outdated_candles(candidates: DataFrame) -> DataFrame:
     changed = F.array_compact(F.array(*[F.when(~F.col(f"staged.{v}").eqNullSafe(F.col(f"newest.{v}")), F.lit(v)) for v in values]))
     both = valid(candidates).groupBy(*CANDLE_KEY).agg(staged, newest)
     return both.select(*CANDLE_KEY, "newest.*", changed.alias("changed")).where(F.size("changed") > 0)
+
+
+def staged_with_currency(candidates: DataFrame) -> DataFrame:
+    """Each staged candle with the load that added it (``phase``, ``path_date``) and whether a newer
+    record makes it ``outdated``; one grouping of all valid lines."""
+    values = F.struct(*PRICE_FIELDS, "volume")
+    staged = F.min_by(F.struct(*PRICE_FIELDS, "volume", "phase", "path_date", values.alias("own")), F.struct(*PRICE_ARRIVAL)).alias("staged")
+    both = valid(candidates).groupBy(*CANDLE_KEY).agg(staged, F.max_by(values, F.struct(*LINE_ARRIVAL)).alias("newest"))
+    return both.select(*CANDLE_KEY, "staged.*", (~F.col("staged.own").eqNullSafe(F.col("newest"))).alias("outdated")).drop("own")

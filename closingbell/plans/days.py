@@ -12,10 +12,10 @@ later step inserts only what its table lacks.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.operators.contracts import CANDLE_COLUMNS
@@ -25,26 +25,13 @@ from closingbell.operators.staging import CANDLE_KEY, daily_candidates, valid
 from closingbell.operators.windows import DEFAULT_HORIZONS
 from closingbell.plans import loads
 from closingbell.plans.loads import LoadReport
+from closingbell.plans.runs import CORRECTIONS, closed_runs, kept
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
 from closingbell.sources.raw import path_date
 
 STAGING, FACT, DATES = "staging.stocks", "curated.fact_stock_prices", "curated.dim_trade_date"
-BEFORE_ALL = dt.date(1, 1, 1)
-
-
-def finished(spark: SparkSession, folder: str) -> list[str]:
-    """The tables below ``folder`` whose write was completed, told by Spark's ``_SUCCESS`` file."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(status.getPath().getParent().toString() for status in found or [])
-
-
-def kept(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """The table that an earlier attempt completed below ``folder``, or else the one made and written now."""
-    if not finished(spark, folder):
-        make().write.parquet(f"{folder}/{fresh_root(spark, 'table').rsplit('/', 1)[-1]}")
-    return spark.read.parquet(finished(spark, folder)[0])
+BEFORE_ALL = dt.date(1000, 1, 1)
 
 
 def by_day(rows: DataFrame, *values) -> dict[dt.date, object]:
@@ -143,8 +130,8 @@ def snapshots_of_days(wh: Warehouse, added: DataFrame | None, run_ts, on_conflic
     """Append the mart rows that ``performance_snapshot`` would append after each date of the added facts.
 
     The closes before the run come from a small table of each security's newest ones, not from the
-    fact.  The table is filed under the number of fact rows it was made from: facts are only ever
-    added, so after any other load the number differs and the table is made anew.
+    fact.  The table is filed under the numbers of fact rows and of price corrections it was made from:
+    after any other load they differ, and the table is made anew.
     """
     spark, count = wh.spark, wh.read(FACT).count()  # answered from file footers
     added = (added if added is not None else wh.read(FACT).limit(0).withColumn("path_date", F.lit(BEFORE_ALL))).select("symbol_sk", "trade_date_sk", "close", "path_date")
@@ -152,10 +139,11 @@ def snapshots_of_days(wh: Warehouse, added: DataFrame | None, run_ts, on_conflic
     try:
         before = count - added.count()
         known = added.select("symbol_sk", "trade_date_sk")
-        recent = kept(spark, f"{wh.root}/{RECENT}/rows={before}", lambda: newest_closes(absent_keys(wh.read(FACT), known, ["symbol_sk", "trade_date_sk"])))
+        folder = f"{wh.root}/{RECENT}/corrections={closed_runs(wh, CORRECTIONS)}"
+        recent = kept(spark, f"{folder}/rows={before}", lambda: newest_closes(absent_keys(wh.read(FACT), known, ["symbol_sk", "trade_date_sk"])))
         closes = recent.withColumn("path_date", F.lit(BEFORE_ALL)).unionByName(added)
         if count > before:
-            kept(spark, f"{wh.root}/{RECENT}/rows={count}", lambda: newest_closes(closes))
+            kept(spark, f"{folder}/rows={count}", lambda: newest_closes(closes))
         rows = loads.snapshot_rows(loads.with_natural_keys(wh, closes), run_ts, load="path_date")
         if on_conflict == "error":  # the snapshots before this run are stored already
             rows = rows.join(added.select((F.col("symbol_sk") * loads.DATE_KEY_FACTOR + F.col("trade_date_sk")).alias("stock_perf_sk")), "stock_perf_sk", "left_semi")

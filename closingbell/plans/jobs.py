@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import checks, envelopes, quality, reconcile
+from closingbell.operators import checks, envelopes, quality, reconcile, research
 from closingbell.operators import staging as stg
 from closingbell.operators import star, windows
 from closingbell.operators.contracts import (
@@ -27,11 +27,11 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
-from closingbell.plans import daily, days, landing, loads
+from closingbell.plans import corrections, daily, days, landing, loads, members
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
-from closingbell.sources import raw, tables
+from closingbell.sources import raw, tables, vendor
 
 CONTRACT_CANDLE_OUTPUT = [*CANDLE_COLUMNS, "doc_path", "pos", "reject_reason"]
 CONTRACT_LISTING_OUTPUT = ["doc_path", "pos", *LISTING_COLUMNS, "reject_reason"]
@@ -702,6 +702,72 @@ def listing_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return star.listing_history(stg.valid(stg.listing_candidates(l)))
 
 
+def quality_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day, how complete, plausible and current the candles of a caught-up warehouse are."""
+    q, l, u = _inputs(spark, folder)
+    staged = reconcile.staged_with_currency(reconcile.price_candidates(q, u))
+    root = fresh_root(spark, "quality-by-day")
+    staged.write.parquet(root)
+    staged, listings = spark.read.schema(staged.schema).parquet(root), stg.staging_listings(l)
+    return quality.quality_by_day(staged, listings, reconcile.catch_up_marks(staged, listings))
+
+
+def momentum_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How securities grouped by their trailing return do in the month after."""
+    return research.momentum_backtest(_natural_fact(spark, folder))
+
+
+def sector_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily return and index level of every sector, each security in the sector of its day."""
+    return research.sector_index(_natural_fact(spark, folder), listing_history_job(spark, folder))
+
+
+# ------------------------------------------------------------------ amended histories
+
+
+def admit_new_members_job(spark: SparkSession, folder: str) -> DataFrame:
+    """On a warehouse built with each universe's first list, load the histories of tickers that only
+    the latest list has; the facts it added."""
+    q, l, u = _inputs(spark, folder)
+    run_ts, old = run_timestamp(q), members.first_lists(u)
+    wh, _ = replay_layers(spark, q, l, old, fresh_root(spark, "members"), run_ts)
+    return members.admit_new_members(wh, q, old, u, run_ts)[1]
+
+
+def apply_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the vendor's newest prices into a warehouse built by a replay; the changed facts."""
+    wh, _, run_ts = _replay(spark, folder)
+    q, _, u = _inputs(spark, folder)
+    return corrections.apply_corrections(wh, reconcile.price_candidates(q, u), run_ts)
+
+
+# ------------------------------------------------------------------ vendor fetches
+
+
+def _requests(spark: SparkSession, folder: str):
+    """Universe members, the vendor's recorded answers and the date of the newest lists."""
+    prepare_session(spark)
+    lists = tables.universe_lists(spark, folder)
+    return raw.scan_universe(lists), tables.vendor_answers(spark, folder), lists.agg(F.max(F.to_date("list_date"))).first()[0]
+
+
+def fetch_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the full history of every universe ticker; the usable replies.  Tickers that fail are
+    skipped and kept with their reason in ``quality.failed_requests``."""
+    answers = vendor.fetch_history(*_requests(spark, folder))
+    wh = Warehouse(spark, fresh_root(spark, "fetch"))
+    answers.write.parquet(f"{wh.root}/replies")
+    answers = spark.read.schema(answers.schema).parquet(f"{wh.root}/replies").withColumnRenamed("kind", "request_kind")
+    failed = answers.where("error is not null").select("request_kind", "domain", "symbols", "run_date", F.col("error").alias("reason"))
+    wh.insert_new("quality.failed_requests", failed.withColumn("reported_at", F.col("run_date").cast("timestamp")))
+    return answers.where("error is null").drop("error")
+
+
+def fetch_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the previous day's candles of every universe in one request each; any failure ends the run."""
+    return vendor.fetch_daily(*_requests(spark, folder)).withColumnRenamed("kind", "request_kind").drop("error")
+
+
 # ------------------------------------------------------------------ whole runs
 
 

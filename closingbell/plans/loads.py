@@ -27,6 +27,7 @@ from closingbell.operators.staging import (
     listing_candidates,
     rejected,
 )
+from closingbell.operators.star import FACT_COLUMNS
 from closingbell.operators.windows import DEFAULT_HORIZONS, snapshot_candidates
 from closingbell.plans.warehouse import Warehouse
 from closingbell.sources.raw import missing_history_files, path_date
@@ -453,9 +454,13 @@ def mart_rows(wh: Warehouse) -> DataFrame:
     return wh.read("mart.stock_perf_current").select(*MART_COLUMNS)
 
 
-def fact_rows(wh: Warehouse) -> DataFrame:
-    """The stored fact in natural terms (symbol, cik, trade_date, measures)."""
+def fact_in_natural_terms(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Fact rows with symbol, CIK and trade date in the place of their keys."""
     sec = _security_keys(wh, F.col("stock_meta_sk").alias("symbol_sk"), "symbol", "cik")
     dates = _date_keys(wh, F.col("date_sk").alias("trade_date_sk"), F.col("date").alias("trade_date"))
-    fact = wh.read("curated.fact_stock_prices")
-    return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk").select("symbol", "cik", "trade_date", "open", "high", "low", "close", "adjusted_close", "volume")
+    return fact.join(sec, "symbol_sk").join(dates, "trade_date_sk").select(*FACT_COLUMNS)
+
+
+def fact_rows(wh: Warehouse) -> DataFrame:
+    """The stored fact in natural terms (symbol, cik, trade_date, measures)."""
+    return fact_in_natural_terms(wh, wh.read("curated.fact_stock_prices"))

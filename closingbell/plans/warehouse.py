@@ -84,6 +84,20 @@ TABLES = {
             "symbol string, cik bigint, as_of_date date, reason string, refreshed_at timestamp",
             ("symbol", "cik", "as_of_date"),
         ),
+        TableSpec(
+            "quality.replaced_candles",
+            "run bigint, symbol string, trade_date date, open decimal(12,4), high decimal(12,4), low decimal(12,4), "
+            "close decimal(12,4), adjusted_close decimal(12,4), volume bigint, replaced_at timestamp",
+            ("run", "symbol", "trade_date"),
+        ),
+        TableSpec(
+            "quality.replaced_snapshots",
+            "run bigint, stock_perf_sk bigint, symbol string, cik bigint, as_of_date date, latest_close decimal(12,4), "
+            "perf_30td decimal(10,6), perf_60td decimal(10,6), perf_90td decimal(10,6), perf_180td decimal(10,6), replaced_at timestamp",
+            ("run", "stock_perf_sk"),
+        ),
+        TableSpec("quality.members_without_history", "universe string, symbol string, reported_at timestamp", ("universe", "symbol")),
+        TableSpec("quality.failed_requests", "request_kind string, domain string, symbols string, run_date date, reason string, reported_at timestamp", ("request_kind", "domain", "symbols", "run_date")),
         TableSpec("quality.failed_replies", "reply_id bigint, reason string, reported_at timestamp", ("reply_id",)),
         TableSpec("quality.unusable_pages", "page_id bigint, url string, reason string, reported_at timestamp", ("page_id",)),
         TableSpec("quality.universes_without_page", "universe string, reported_at timestamp", ("universe",)),
@@ -169,6 +183,16 @@ class Warehouse:
         Rows of a partitioned table are rebalanced by partition, so each gets a few
         right-sized files; adaptive execution splits a hot year and merges small ones.
         """
+        return self._write(table, rows, "append")
+
+    def replace(self, table: str, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of the ``trade_year`` partitions they lie in, or of a whole unpartitioned table.
+
+        ``rows`` must be kept elsewhere: if the write stops midway, it has to be repeated from there.
+        """
+        return self._write(table, rows, "overwrite")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> int:
         spec = TABLES[table]
         schema = self.schema(table)
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -180,9 +204,9 @@ class Warehouse:
             out = out.hint("rebalance", *spec.partition_by)
         counter = Observation(f"rows_{table}")
         observed = out.observe(counter, F.count(F.lit(1)).alias("n"))
-        writer = observed.write.mode("append")
+        writer = observed.write.mode(mode)
         if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
+            writer = writer.partitionBy(*spec.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
         return int(counter.get.get("n", 0))
 

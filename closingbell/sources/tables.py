@@ -12,6 +12,7 @@ INPUT_TABLES = (
     "universe_lists",
     "constituent_pages",
     "fetch_replies",
+    "vendor_answers",
 )
 
 
@@ -43,3 +44,8 @@ def constituent_pages(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_replies(spark: SparkSession, folder: str) -> DataFrame:
     """One row per vendor reply that has not been landed yet."""
     return read_table(spark, folder, "fetch_replies")
+
+
+def vendor_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per recorded answer of the vendor to a history or daily request."""
+    return read_table(spark, folder, "vendor_answers")

@@ -101,7 +101,7 @@ def test_vendor_fetches_skip_tickers_and_abort_batches(spark):
     def transport(kind, domain, symbols, run_date):
         return (200, "{}") if "BAD" in symbols else (200, '[{"close": 1}]')
 
-    members = spark.createDataFrame([("t1_current", "AAA"), ("t1_current", "BAD")], "domain string, symbol string")
+    members = spark.createDataFrame([("t1_current", 0, "AAA"), ("t1_current", 1, "BAD")], "domain string, pos int, symbol string")
     errors = {r.symbols: r.error for r in vendor.fetch_history(members, transport, dt.date(2024, 1, 2)).collect()}
     assert errors == {"AAA": None, "BAD": "body is not a list of records"}
     with pytest.raises(RuntimeError):
