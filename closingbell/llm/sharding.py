@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from closingbell.llm.tables import stored
 
 SHARDS = 8
-ROUNDS = 8
+PATIENCE = 6  # rounds without fewer unmet wishes after which propagation has settled: two of each kind
 BUCKET_ROWS = 20_000
 
 
 def preferred(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For every linked node the shard that holds most of its neighbours, and how many."""
+    """For every linked node the shard that holds most of its neighbours, and whether it holds all."""
     near = links.join(nodes.select(F.col("node").alias("b"), "shard"), "b").groupBy("a", "shard").agg(F.count("*").alias("near"))
-    return near.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("near", F.negate("shard").alias("low"))).alias("best")).select(
-        "node", F.negate("best.low").alias("wish"), F.col("best.near").alias("near"))
+    best = F.max(F.struct("near", F.negate("shard").alias("low"))).alias("best")
+    return near.groupBy(F.col("a").alias("node")).agg(best, F.sum("near").alias("links")).select(
+        "node", F.negate("best.low").alias("wish"), (F.col("best.near") == F.col("links")).alias("together"))
 
 
 def quotas(held: dict[int, int], wishes: dict[tuple[int, int], int], shards: int, capacity: int) -> dict[tuple[int, int], float]:
@@ -34,11 +35,11 @@ def quotas(held: dict[int, int], wishes: dict[tuple[int, int], int], shards: int
 
 
 def numbered(nodes: DataFrame, rows: int) -> DataFrame:
-    """Number the rows of each shard from 0, linked ones first, without sorting a shard in one task."""
+    """Number the rows of each shard from 0, those with the least ``loose`` first, without sorting a shard in one task."""
     buckets = max(1, rows // BUCKET_ROWS)
     dealt = nodes.withColumn("bucket", F.pmod(F.xxhash64("node", "row"), F.lit(buckets)))
-    key = ["shard", "alone", "bucket"]
-    before = Window.partitionBy("shard").orderBy("alone", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    key = ["shard", "loose", "bucket"]
+    before = Window.partitionBy("shard").orderBy("loose", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = dealt.groupBy(*key).agg(F.count("*").alias("n")).withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     within = F.row_number().over(Window.partitionBy(*key).orderBy("node", "row")) - 1
     return dealt.withColumn("within", within).join(first, key).withColumn("slot", F.col("first") + F.col("within")).drop("first", "within", "bucket")
@@ -52,14 +53,16 @@ def step(value: Column, bounds: list[int], results: list[int]) -> Column:
     return chosen
 
 
-def balanced_shards(items: DataFrame, links: DataFrame, id_col: str = "doc_id", shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(items: DataFrame, links: DataFrame, id_col: str = "doc_id", shards: int = SHARDS) -> DataFrame:
     """Deal rows into shards whose row counts differ by one at most, keeping links inside shards.
 
     ``links`` has columns ``a`` and ``b`` of ids.  Balanced label propagation: rows start in a shard
     drawn by hash and then move, round by round, to the shard of most of their neighbours, as far as
-    counterflow and free capacity allow.  Half of the rows may move at a time, so that two
-    neighbours do not swap places for ever.  At last, shards that are too full pass on rows, those
-    without links first.  A linked group larger than a shard is spread over several.
+    counterflow and free capacity allow.  Rows move to lower shards in one round, to higher ones in the
+    next and half of them either way in a third, so that two neighbours do not swap places for ever.
+    That goes on until every row is where it wishes to be or no round helps any more.  At last,
+    shards that are too full pass on rows: first those without links, then those whose neighbours
+    are elsewhere too.  A linked group larger than a shard is spread over several.
 
     Returns all columns of ``items`` with ``shard`` and ``slot``, which counts the rows of a shard
     from 0 without gaps.  Rows with a null or shared id are rows of their own; an empty table
@@ -71,23 +74,30 @@ def balanced_shards(items: DataFrame, links: DataFrame, id_col: str = "doc_id",
     both = links.select("a", "b").where("a <> b")
     both = stored(both.union(both.select("b", "a")).distinct(), "shard-links")
     ids = stored(both.select(F.col("a").alias("node")).distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")), "linked-nodes")
-    linked, capacity = ids.count(), -(-total // shards)
-    for turn in range(rounds if linked else 0):
-        wished = stored(ids.join(preferred(ids, both), "node", "left").withColumn("moves", (F.col("wish") != F.col("shard")) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)), "wishes")
-        counts = wished.groupBy("shard", F.when(F.col("moves"), F.col("wish")).alias("wish")).count().collect()
+    linked, capacity, turn, fewest, idle = ids.count(), total // shards, 0, None, 0
+    placing = ids.withColumn("loose", F.lit(0))
+    while linked:
+        wished = stored(ids.join(preferred(ids, both), "node", "left"), "wishes")
+        placing = wished.select("node", "shard", F.when(F.col("together") & (F.col("wish") == F.col("shard")), 0).otherwise(1).alias("loose"))
+        either = (F.col("wish") != F.col("shard")) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
+        moves = (F.col("wish") < F.col("shard"), F.col("wish") > F.col("shard"), either)[turn % 3]
+        counts = wished.groupBy("shard", "wish", moves.alias("moves")).count().collect()
+        unmet = sum(row["count"] for row in counts if row["wish"] != row["shard"])
+        fewest, idle = (unmet, 0) if fewest is None or unmet < fewest else (fewest, idle + 1)
+        if not unmet or idle == PATIENCE:
+            break
         held: dict[int, int] = {}
         for row in counts:
             held[row["shard"]] = held.get(row["shard"], 0) + row["count"]
-        flows = {(row["shard"], row["wish"]): row["count"] for row in counts if row["wish"] is not None}
-        if not flows and not wished.where("wish <> shard").head(1):
-            break
+        flows = {(row["shard"], row["wish"]): row["count"] for row in counts if row["moves"]}
         share = F.lit(0.0)
         for (source, target), part in quotas(held, flows, shards, capacity).items():
             share = F.when((F.col("shard") == source) & (F.col("wish") == target), F.lit(part)).otherwise(share)
         drawn = F.pmod(F.xxhash64("node", F.lit(-1 - turn)), F.lit(1_000_000)) / 1_000_000
-        ids = wished.select("node", F.when(F.col("moves") & (drawn < share), F.col("wish")).otherwise(F.col("shard")).cast("int").alias("shard"))
+        ids = wished.select("node", F.when(moves & (drawn < share), F.col("wish")).otherwise(F.col("shard")).cast("int").alias("shard"))
+        turn += 1
     start = F.pmod(F.xxhash64("node", "row"), F.lit(shards)).cast("int")
-    placed = nodes.join(ids, "node", "left").select("node", "row", "item", F.col("shard").isNull().alias("alone"), F.coalesce("shard", start).alias("shard"))
+    placed = nodes.join(placing, "node", "left").select("node", "row", "item", F.coalesce("loose", F.lit(2)).alias("loose"), F.coalesce("shard", start).alias("shard"))
     placed = stored(numbered(placed, total), "numbered-rows")
     held = {row["shard"]: row["count"] for row in placed.groupBy("shard").count().collect()}
     order = sorted(range(shards), key=lambda k: -held.get(k, 0))

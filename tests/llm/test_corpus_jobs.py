@@ -207,7 +207,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     assert sorted(r.doc_id for r in got) == list(range(203))
     assert all(x == list(range(len(x))) and len(x) in (25, 26) for x in slots.values())
     shards = {r.doc_id: r.shard for r in got}
-    assert sum(shards[k] != shards[k + 1] for k in range(0, 60, 2)) <= 6
+    assert all(shards[k] == shards[k + 1] for k in range(0, 60, 2))
     assert document_shards(empty).count() == 0
 
 
