@@ -322,10 +322,11 @@ def high_water_mark(wh: Warehouse):
 
     A date key is its ``yyyyMMdd`` value (see ``load_dim_date``), so the
     greatest key of the fact is the greatest date with a fact row, and the
-    date dimension need not be read.
+    date dimension need not be read.  Of the fact, only the newest year's keys are.
     """
-    top = wh.read("curated.fact_stock_prices").agg(F.max("trade_date_sk").alias("k")).first().k
-    return None if top is None else date_of_key(top)
+    fact = wh.read_partitioned("curated.fact_stock_prices")
+    year = fact.agg(F.max("trade_year").alias("y")).first().y
+    return None if year is None else date_of_key(fact.where(F.col("trade_year") == year).agg(F.max("trade_date_sk").alias("k")).first().k)
 
 
 def date_of_key(date_sk: int) -> dt.date:
