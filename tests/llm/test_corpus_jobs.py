@@ -123,6 +123,34 @@ def test_close_vectors_equal_all_pairs(spark):
     assert [got[k].component_id for k in range(len(vectors))] == [int(np.flatnonzero(row)[0]) for row in near]
 
 
+def test_copies_of_a_vector_count_as_links(spark):
+    """Copies are merged before the comparison, also more of them than one block of rows holds."""
+    base = np.random.default_rng(8).normal(size=(3, 24))
+    base[1] = base[0] + 0.001
+    vectors = [base[0]] * 2500 + [base[1]] * 40 + [base[2]]
+    rows = [(k + 5, x.tolist(), "a") for k, x in enumerate(vectors)] + [(1, base[0].tolist(), "b"), (2545, base[2].tolist(), "a")]
+    found = close_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    got = {(r.n_links, r.component_id) for r in found if 5 <= r.vec_id < 2545}
+    assert len(found) == len(rows) and got == {(2539, 5)}
+    # A row that stands twice links with its copy.
+    assert [(r.n_links, r.component_id, r.kept) for r in found if r.vec_id == 2545] == [(2, 2545, True)] * 2
+    assert [(r.n_links, r.component_id) for r in found if r.vec_id == 1] == [(0, 1)]
+
+
+@pytest.mark.parametrize("size", [16, 64])
+def test_close_vectors_recall_at_the_limit(spark, size):
+    """Pairs whose cosine lies just above the limit, each with a direction of its own."""
+    draw = np.random.default_rng(size)
+    first, other = draw.normal(size=(2, 1500, size))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= (other * first).sum(axis=1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    second = 0.9801 * first + np.sqrt(1 - 0.9801**2) * other
+    rows = [(k, x.tolist(), 0) for k, x in enumerate(np.concatenate([first, second]))]
+    found = close_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("vec_id >= 1500 and n_links > 0").count() >= 0.99 * 1500
+
+
 def test_benchmark_items_are_found_inside_long_texts(docs, empty, spark):
     words = prose(5, 4000).split()
     edited = words[100:140]
