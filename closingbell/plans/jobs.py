@@ -27,7 +27,7 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
-from closingbell.plans import corrections, daily, days, landing, loads, members
+from closingbell.plans import corrections, daily, days, landing, loads, members, rechecks
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
@@ -734,6 +734,16 @@ def admit_new_members_job(spark: SparkSession, folder: str) -> DataFrame:
     return members.admit_new_members(wh, q, old, u, run_ts)[1]
 
 
+def recheck_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """On a warehouse built from the first landing of every document and the first list of every universe,
+    check the quarantined price records against the newest ones; what became of each."""
+    q, l, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    early = raw.stored_copies(q, latest=False)
+    wh, _ = replay_layers(spark, early, l, members.first_lists(u), fresh_root(spark, "rechecks"), run_ts)
+    return rechecks.recheck_quarantine(wh, q, u, run_ts)[1]
+
+
 def apply_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the vendor's newest prices into a warehouse built by a replay; the changed facts."""
     wh, _, run_ts = _replay(spark, folder)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.operators.contracts import CANDLE_COLUMNS
-from closingbell.operators.keyed import absent_keys
-from closingbell.operators.staging import CANDLE_KEY, NOT_IN_UNIVERSE, first_candles, history_candidates
+from closingbell.operators.staging import NOT_IN_UNIVERSE, first_candles, history_candidates
 from closingbell.plans import loads
+from closingbell.plans.late import add_late_candles
 from closingbell.plans.loads import LoadReport
 from closingbell.plans.runs import ADMISSIONS, close_run, kept, open_run
 from closingbell.plans.warehouse import Warehouse
 from closingbell.sources.raw import CURRENT_SUFFIX, is_history, missing_history_files, path_domain, path_symbol, universe_members
 
-STAGING, FACT, QUARANTINE = "staging.stocks", "curated.fact_stock_prices", "quality.quarantine"
+QUARANTINE = "quality.quarantine"
 
 
 def first_lists(universe_lists: DataFrame) -> DataFrame:
@@ -47,23 +47,12 @@ def admit_new_members(wh: Warehouse, quote_lines: DataFrame, old_lists: DataFram
     lines = quote_lines.where(is_history()).select("*", *names).join(newcomers, ["domain", "symbol"], "left_semi").drop("domain", "symbol")
     candidates = history_candidates(lines, new_lists).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = LoadReport("admit_new_members")
-        first = first_candles(candidates).select(*CANDLE_COLUMNS)
-        report.inserted[STAGING] = wh.insert_new(STAGING, first)
-        report.inserted["curated.dim_trade_date"] = loads.load_dim_date(wh, run_ts)
-        staged = wh.read(STAGING).join(first.select(*CANDLE_KEY), CANDLE_KEY, "left_semi")
-        added = kept(spark, f"{folder}/facts", lambda: absent_keys(loads.fact_of_candles(wh, staged), wh.read(FACT), ["symbol_sk", "trade_date_sk"]))
-        report.inserted[FACT] = wh.insert_new(FACT, added)
-        securities = added.select("symbol_sk").distinct()
-        priced = loads.with_natural_keys(wh, wh.read(FACT).select("symbol_sk", "trade_date_sk", "close").join(securities, "symbol_sk", "left_semi"))
-        report.inserted |= loads.store_snapshots(wh, loads.snapshot_rows(priced, run_ts), run_ts).inserted
+        report, added = add_late_candles(wh, first_candles(candidates).select(*CANDLE_COLUMNS), folder, "admit_new_members", run_ts)
         wh.replace(QUARANTINE, kept(spark, f"{folder}/quarantine", lambda: checked_again(wh.read(QUARANTINE), candidates)))
         missing = missing_history_files(quote_lines, new_lists).join(newcomers, ["domain", "symbol"], "left_semi")
         report.counts["missing_history_files"] = wh.insert_new(
             "quality.members_without_history", missing.select(F.col("domain").alias("universe"), "symbol", F.lit(run_ts).cast("timestamp").alias("reported_at"))
         )
-        for target in (STAGING, "curated.dim_trade_date", FACT):
-            wh.log("admit_new_members", target, report.inserted[target], run_ts)
         close_run(wh, folder)
         return report, loads.fact_in_natural_terms(wh, added)
     finally:

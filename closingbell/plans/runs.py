@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.session import fresh_root
 
-CORRECTIONS, ADMISSIONS = "corrections", "admissions"
+CORRECTIONS, ADMISSIONS, RECHECKS = "corrections", "admissions", "rechecks"
 
 
 def finished(spark: SparkSession, folder: str) -> list[str]:

@@ -8,11 +8,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from lines import LINE_SCHEMA, at, candle, history, history_envelope, history_path, listing_lines, trading_days, universe
+from lines import LINE_SCHEMA, at, candle, daily_envelope, daily_path, history, history_envelope, history_path, listing_lines, trading_days, universe
 from pyspark.sql import functions as F
 
 from closingbell.operators.reconcile import price_candidates
-from closingbell.plans import corrections, days, loads, members
+from closingbell.plans import corrections, days, loads, members, rechecks
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
@@ -121,3 +121,40 @@ def test_new_members_bring_their_history(spark):
     report, added = members.admit_new_members(wh, quotes, old, lists, LATER)
     assert not sum(report.inserted.values()) and added.count() == 0 and contents(wh) == before
     assert loads.curate_full(wh, LATER).inserted["curated.fact_stock_prices"] == 0
+
+
+def test_quarantined_records_are_taken_back_once(spark):
+    """AAA's document is landed again: day 3 is mended, day 4 too but a daily document's candle came first, day 5
+    fails for another reason, and the new document ends before day 39.  BBB joins the universe."""
+    closes = [*range(100, 103), "n/a", "n/a", "n/a", *range(106, 139), "n/a"]
+    early = history("AAA", closes, DAYS) + history("BBB", [7], DAYS[:1])
+    early.append((daily_path("t1", DAYS[4]), at(7), 0, daily_envelope(DAYS[4]), candle(DAYS[4], 55, "AAA")))
+    early.append((daily_path("t1", DAYS[6]), at(8), 0, daily_envelope(DAYS[6]), candle(DAYS[6], None, "AAA")))
+    newer = history("AAA", [*range(100, 105), 105, *range(106, 139)], DAYS, landed=at(9, 9))
+    newer[5] = (*newer[5][:4], candle(DAYS[5], 105, volume=-1))
+    listings = listing_lines(spark, [("AAA", 1, {}), ("BBB", 2, {})])
+    wh, _ = replay_layers(spark, spark.createDataFrame(early, LINE_SCHEMA), listings, universe(spark, ["AAA"]), fresh_root(spark, "recheck-test"), RUN)
+    facts = wh.read("curated.fact_stock_prices").count()
+    quotes, lists = spark.createDataFrame(early + newer, LINE_SCHEMA), universe(spark, ["AAA", "BBB"])
+
+    stopping = Stops(spark, wh.root)
+    stopping.last = "quality.quarantine"
+    with pytest.raises(RuntimeError, match="stopped"):
+        rechecks.recheck_quarantine(stopping, quotes, lists, LATER)
+    report, checked = rechecks.recheck_quarantine(wh, quotes, lists, LATER)
+    history_records = {(r.doc_path.split("symbol=")[1][:3], r.pos): (r.reason_before, r.reason_now, r.staged) for r in checked.collect() if "historical" in r.doc_path}
+    assert history_records == {
+        ("AAA", 3): ("price:open", None, True), ("AAA", 4): ("price:open", None, False),
+        ("AAA", 5): ("price:open", "negative_volume", False), ("BBB", 0): ("not_in_universe", None, True),
+    }
+    assert report.counts == {"checked": 5, "passed": 3}
+    left = {(r.doc_path, r.pos): r.reject_reason for r in wh.read("quality.quarantine").collect()}
+    path = history_path("t1", "AAA")
+    assert left.pop((path, 5)) == "negative_volume" and left.pop((path, 39)) == "price:open" and list(left) == [(daily_path("t1", DAYS[6]), 0)]
+    close = {(r.symbol, r.trade_date.isoformat()): int(r.close) for r in wh.read("staging.stocks").collect()}
+    assert (close["AAA", DAYS[3]], close["AAA", DAYS[4]], close["BBB", DAYS[0]]) == (103, 55, 7)
+    assert wh.read("curated.fact_stock_prices").count() == facts + 2
+
+    before = contents(wh)
+    report, checked = rechecks.recheck_quarantine(wh, quotes, lists, LATER)
+    assert not sum(report.inserted.values()) and report.counts == {"checked": 2, "passed": 0} and contents(wh) == before
