@@ -27,7 +27,7 @@ from closingbell.operators.contracts import (
     validate_listings,
 )
 from closingbell.operators.keyed import LINE_ARRIVAL, first_per_key
-from closingbell.plans import corrections, daily, days, landing, loads, members, rechecks
+from closingbell.plans import backfill, corrections, daily, days, landing, loads, members, rechecks
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root, prepare_session
@@ -734,6 +734,16 @@ def admit_new_members_job(spark: SparkSession, folder: str) -> DataFrame:
     return members.admit_new_members(wh, q, old, u, run_ts)[1]
 
 
+def stage_changed_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the first landing of every document with each universe's first list, then backfill
+    again from everything; the documents that the second backfill had to read."""
+    q, _, u = _inputs(spark, folder)
+    run_ts = run_timestamp(q)
+    wh = Warehouse(spark, fresh_root(spark, "backfills"))
+    backfill.stage_changed_history(wh, raw.stored_copies(q, latest=False), members.first_lists(u), run_ts)
+    return backfill.stage_changed_history(wh, q, u, run_ts)[1]
+
+
 def recheck_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """On a warehouse built from the first landing of every document and the first list of every universe,
     check the quarantined price records against the newest ones; what became of each."""

@@ -67,7 +67,7 @@ def quarantine(wh: Warehouse, candidates: DataFrame, source_kind: str, run_ts, k
     return wh.insert_new("quality.quarantine", first_per_key(bad, ["doc_path", "pos"], ["landed_at"]))
 
 
-def _load_candles(
+def load_candles(
     wh: Warehouse, candidates: DataFrame, step: str, source_kind: str, run_ts, prune_years: bool = False,
     on_error: str = "quarantine",
 ) -> LoadReport:
@@ -117,7 +117,7 @@ def stage_listing(wh: Warehouse, listing_lines: DataFrame, run_ts) -> LoadReport
 
 def stage_history(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFrame, run_ts) -> LoadReport:
     """Backfill staging candles from the stored history documents of universe members."""
-    report = _load_candles(
+    report = load_candles(
         wh, history_candidates(quote_lines, universe_lists), "stage_history", "history", run_ts
     )
     report.counts["missing_history_files"] = missing_history_files(quote_lines, universe_lists).count()
@@ -135,7 +135,7 @@ def stage_daily(wh: Warehouse, quote_lines: DataFrame, run_date, run_ts, skip_we
     step = f"stage_daily:{business.isoformat()}"
     if skip_weekends and business.weekday() >= 5:
         return LoadReport(step)
-    return _load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts, prune_years=True, on_error=on_error)
+    return load_candles(wh, daily_candidates(quote_lines, business), step, "daily", run_ts, prune_years=True, on_error=on_error)
 
 
 def daily_path_dates(quote_lines: DataFrame) -> list[dt.date]:

@@ -101,6 +101,7 @@ TABLES = {
         TableSpec("quality.failed_replies", "reply_id bigint, reason string, reported_at timestamp", ("reply_id",)),
         TableSpec("quality.unusable_pages", "page_id bigint, url string, reason string, reported_at timestamp", ("page_id",)),
         TableSpec("quality.universes_without_page", "universe string, reported_at timestamp", ("universe",)),
+        TableSpec("ops.loaded_documents", "doc_path string, landed_at timestamp, in_universe boolean, records bigint, loaded_at timestamp", ("doc_path", "landed_at", "in_universe")),
         TableSpec(
             "ops.load_log",
             "step string, target string, inserted bigint, logged_at timestamp, run bigint",

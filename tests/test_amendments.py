@@ -12,7 +12,7 @@ from lines import LINE_SCHEMA, at, candle, daily_envelope, daily_path, history,
 from pyspark.sql import functions as F
 
 from closingbell.operators.reconcile import price_candidates
-from closingbell.plans import corrections, days, loads, members, rechecks
+from closingbell.plans import backfill, corrections, days, loads, members, rechecks
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
@@ -158,3 +158,22 @@ def test_quarantined_records_are_taken_back_once(spark):
     before = contents(wh)
     report, checked = rechecks.recheck_quarantine(wh, quotes, lists, LATER)
     assert not sum(report.inserted.values()) and report.counts == {"checked": 2, "passed": 0} and contents(wh) == before
+
+
+def test_second_backfill_reads_changed_documents_only(spark):
+    """AAA stays as it was, BBB is landed again with one more day, CCC is new, and DDD joins the universe."""
+    early = history("AAA", [1, "n/a", 3], DAYS) + history("BBB", [1, 2], DAYS) + history("DDD", [4, 5], DAYS)
+    newer = history("BBB", [8, 9, 10], DAYS, landed=at(9, 9)) + history("CCC", [7], DAYS, landed=at(6))
+    first, both = spark.createDataFrame(early, LINE_SCHEMA), spark.createDataFrame(early + newer, LINE_SCHEMA)
+    old, new = universe(spark, ["AAA", "BBB", "CCC"]), universe(spark, ["AAA", "BBB", "CCC", "DDD"])
+    changed, full = (Warehouse(spark, fresh_root(spark, "backfill-test")) for _ in range(2))
+    report, read = backfill.stage_changed_history(changed, first, old, RUN)
+    assert report.inserted["staging.stocks"] == 4 and read.count() == 3
+    report, read = backfill.stage_changed_history(changed, both, new, LATER)
+    assert {(r.doc_path, r.records, r.in_universe) for r in read.collect()} == {(history_path("t1", s), n, True) for s, n in [("BBB", 3), ("CCC", 1), ("DDD", 2)]}
+    assert report.inserted["staging.stocks"] == 4
+    loads.stage_history(full, first, old, RUN)
+    loads.stage_history(full, both, new, LATER)
+    assert contents(changed) == contents(full)
+    report, read = backfill.stage_changed_history(changed, both, new, LATER)
+    assert report.inserted["staging.stocks"] == 0 and read.count() == 0
