@@ -246,11 +246,12 @@ def load_dim_security(wh: Warehouse, run_ts) -> int:
     return wh.append("curated.dim_stock_meta", out)
 
 
-def load_dim_date(wh: Warehouse, run_ts) -> int:
-    """Add every staging trade date not yet in the date dimension.
+def load_dim_date(wh: Warehouse, run_ts, candles: DataFrame | None = None) -> int:
+    """Add every trade date of ``candles`` (default: all of staging) not yet in the date dimension.
 
     The key is the date as ``yyyyMMdd``, so it needs no coordination."""
-    dates = wh.read("staging.stocks").select(F.col("trade_date").alias("date")).distinct()
+    candles = wh.read("staging.stocks") if candles is None else candles
+    dates = candles.select(F.col("trade_date").alias("date")).distinct()
     fresh = dates.join(wh.read("curated.dim_trade_date").select("date"), "date", "left_anti")
     out = fresh.select(
         F.date_format("date", "yyyyMMdd").cast("bigint").alias("date_sk"),
