@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from closingbell.operators.checks import check_ingestion_type
+from closingbell.operators.checks import check_ingestion_type, parse_ingested_at
 
 LINES = "doc_path string, landed_at timestamp, pos int, envelope string, record string"
 
@@ -25,3 +25,9 @@ def test_ingestion_type_merges_lines_without_sorting_them(spark):
     found = check_ingestion_type(lines(spark))
     assert first_aggregate(found) == "HashAggregate"
     assert sorted((r.doc_path, r.ok) for r in found.collect()) == [(f"raw/historical/{k}", True) for k in range(3)]
+
+
+def test_ingestion_times_merge_lines_without_sorting_them(spark):
+    found = parse_ingested_at(lines(spark), lines(spark))
+    assert first_aggregate(found) == "HashAggregate"
+    assert [r.raw for r in found.collect()] == ["2024-01-02T03:04:05+00:00"] * 6
