@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
+
 from closingbell.operators.checks import check_ingestion_type, parse_ingested_at
+from closingbell.sources import vendor
 
 LINES = "doc_path string, landed_at timestamp, pos int, envelope string, record string"
 
@@ -31,3 +34,20 @@ def test_ingestion_times_merge_lines_without_sorting_them(spark):
     found = parse_ingested_at(lines(spark), lines(spark))
     assert first_aggregate(found) == "HashAggregate"
     assert [r.raw for r in found.collect()] == ["2024-01-02T03:04:05+00:00"] * 6
+
+
+def test_fetches_hand_on_answers_in_small_batches():
+    requests = pd.DataFrame({"kind": "history", "domain": "u", "symbols": [str(k) for k in range(200)], "run_date": "2024-01-02"})
+    answers = list(vendor._fetcher(lambda kind, domain, symbols, run_date: (200, f"[{symbols}]"))(iter([requests])))
+    assert max(map(len, answers)) <= 64
+    assert [body for part in answers for body in part["body"]] == [f"[{k}]" for k in range(200)]
+
+
+def test_recorded_answers_are_checked_outside_arrow_batches(spark):
+    requests = spark.createDataFrame([("history", "u", s, None) for s in "abcde"], "kind string, domain string, symbols string, run_date date")
+    known = [("history", "u", "a", 200, "[1]"), ("history", "u", "b", 503, "x"), ("history", "u", "c", 200, "x"), ("history", "u", "d", 200, None)]
+    answers = spark.createDataFrame(known, "request_kind string, domain string, symbols string, status int, body string")
+    found = vendor.recorded(requests, answers)
+    assert "MapInPandas" not in found._jdf.queryExecution().sparkPlan().toString()
+    errors = {r.symbols: r.error for r in found.collect()}
+    assert errors == {"a": None, "b": "status 503", "c": "body is not JSON", "d": "body is not JSON", "e": "no answer recorded"}
