@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from closingbell.llm.collocations import collocations
+from closingbell.llm.collocations import Words, collocations
 
 DOCS = "doc_id long, text string, lang string, phrase string, n int"
 
@@ -62,3 +64,15 @@ def test_phrases_equal_a_plain_count(spark, min_count, top, shards):
 
 def test_no_texts_no_phrases(spark):
     assert collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_phrases_are_cut_out_with_small_numbers():
+    text = np.frombuffer(b"one two, three " * 50_000, dtype=np.uint8)
+    words = Words(text)
+    tracemalloc.start()
+    phrases = words.phrases(np.arange(len(words.hashes) - 3), 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = phrases.buffers()[2].size
+    assert phrases[0].as_py() == "one two three one" and phrases[1].as_py() == "two three one two"
+    assert peak < 14 * size
