@@ -12,7 +12,7 @@ from lines import (
 )
 from pyspark.sql import functions as F
 
-from closingbell.operators import checks, quality, windows
+from closingbell.operators import checks, quality, staging, windows
 from closingbell.plans import daily, jobs, loads
 from closingbell.plans.days import load_days
 from closingbell.plans.replay import replay_layers
@@ -54,6 +54,14 @@ def test_catch_up_and_late_candles_make_up_the_full_fact(spark, folder):
     assert caught_up | {r[:3] for r in late} == full and len(full) == len(caught_up) + 2 == 13
 
 
+def test_candles_after_the_mark_validate_history_once(spark, folder, monkeypatch):
+    calls, validated = [], staging.history_candidates
+    monkeypatch.setattr(staging, "history_candidates", lambda *tables: calls.append(tables) or validated(*tables))
+    after = jobs.after_high_water_mark_job(spark, folder)
+    assert rows(after.select("symbol", "trade_date", "close")) == {("AAA", day(8), Decimal("13.0000")), ("BBB", day(8), Decimal("22.0000"))}
+    assert len(calls) == 1
+
+
 def test_gaps_corrections_and_listing_periods(spark, folder):
     assert rows(jobs.trading_gaps_job(spark, folder)) == {("BBB", day(4), day(5), 2)}
     (row,) = jobs.outdated_candles_job(spark, folder).collect()
