@@ -21,7 +21,7 @@ from closingbell.llm.queries import tokenizer_file
 from closingbell.llm.repeats import repeat_digests, without_repeats
 from closingbell.llm.sharding import document_shards
 from closingbell.llm.simhash import fingerprint, simhash_groups
-from closingbell.llm.token_files import token_file_digests
+from closingbell.llm.token_files import token_file_digests, worker_encoder
 from closingbell.llm.vectors import close_vectors
 
 DOCS = "doc_id long, text string, component_id string, part long"
@@ -108,6 +108,15 @@ def test_token_files_hold_the_library_ids(docs, empty):
     assert token_file_digests(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_tasks_of_a_worker_share_the_words_they_have_seen():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as rules:
+        held = {"rules": rules.read()}
+    library, text = Tokenizer.from_str(held["rules"]), "Naïve ÉTÉ cafe\u0301 plain words, 中文 don't"
+    ids = worker_encoder(held).encode(text)
+    assert np.frombuffer(ids, worker_encoder(held).kind).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert b"plain" in worker_encoder(held)
+
+
 def test_close_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(12, 16))
