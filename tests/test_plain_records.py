@@ -1,10 +1,14 @@
 """Plain price records are read with their types; all others take the full checks, with the same outcome."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
+from closingbell.functions.json_values import flat_object
 from closingbell.operators.contracts import CANDLE_COLUMNS, HISTORY, validate_candles, with_plain_values
+from closingbell.sources.raw import scan_raw_history
+from lines import LINE_SCHEMA, history_path
 
 ENVELOPE = json.dumps({"symbol": "AB", "domain": "u1", "source": "s", "ingestion_type": "historical", "ingested_at": "2024-01-06T01:02:03+02:00"})
 RECORD = '{"date": "2024-01-05", "open": %s, "high": 2.5, "low": 1, "close": 2e0, "adjusted_close": 2.00005, "volume": %s}'
@@ -33,3 +37,18 @@ def test_full_checks_give_plain_records_the_same_values(spark):
     quick, full = (validate_candles(as_lines(spark, r), HISTORY).select(columns).orderBy("pos").collect() for r in (records, nested))
     assert quick == full
     assert [row.reject_reason for row in quick[: len(PLAIN)]] == [None] * len(PLAIN)
+
+
+def test_path_parts_are_read_once_per_document(spark):
+    """Only the step that groups the lines by document looks into the paths."""
+    rows = [(history_path("t1", symbol), dt.datetime(2024, 1, day), k, ENVELOPE, "{}") for symbol in ("AA", "BB") for day in (3, 4) for k in range(3)]
+    found = scan_raw_history(spark.createDataFrame(rows + [(None, dt.datetime(2024, 1, 4), 0, ENVELOPE, "{}")], LINE_SCHEMA))
+    readers = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "regexp_extract" in line]
+    assert readers and all("Aggregate [doc_path" in line for line in readers)
+    assert sorted((r.path_domain, r.path_symbol, r.landed_at.day, r.pos) for r in found.collect()) == [("t1", s, 4, k) for s in ("AA", "BB") for k in range(3)]
+
+
+def test_only_a_single_object_without_braces_inside_is_flat(spark):
+    texts = ['{"a": 1}', '{"a": "é"}', "{}", "{", "}", "", None, '{"a": 1}\n', ' {"a": 1}', '{"a": {}}', '{"a": 1}, {"a": 2}', '{"a": "}"}', "[1]"]
+    lines = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, text string")
+    assert sorted(r.k for r in lines.where(flat_object("text", {"a": "string"}).isNotNull()).collect()) == [0, 1, 2]
