@@ -7,8 +7,9 @@ only new natural keys, and records how many rows it really inserted in
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -156,6 +157,19 @@ def _only_rejects_keep_text(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("record", F.when(F.col("reject_reason").isNotNull(), F.col("record")))
 
 
+@contextlib.contextmanager
+def held(candidates: DataFrame, level: StorageLevel = StorageLevel.DISK_ONLY) -> Iterator[DataFrame]:
+    """Validated lines for several steps: computed on first use and kept until the block ends.
+
+    They are kept on disk by default, so that the steps in between have all the memory.
+    """
+    candidates = _only_rejects_keep_text(candidates).persist(level)
+    try:
+        yield candidates
+    finally:
+        candidates.unpersist()
+
+
 def _insert_by_step(wh: Warehouse, candidates: DataFrame) -> dict[tuple[int, dt.date | None], int]:
     """Insert the first valid candle of every new key; counts by phase and path date what was inserted."""
     known = wh.read("staging.stocks").select(*CANDLE_KEY)
@@ -191,7 +205,9 @@ def stage_daily_all(wh: Warehouse, quote_lines: DataFrame, run_ts) -> LoadReport
         candidates.unpersist()
 
 
-def stage_prices(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFrame, run_ts) -> LoadReport:
+def stage_prices(
+    wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFrame, run_ts, candidates: DataFrame | None = None
+) -> LoadReport:
     """Stage the history backfill and every landed daily document in one pass,
     with the result of ``stage_history`` followed by ``stage_daily`` for each
     path date in ascending order.
@@ -200,21 +216,24 @@ def stage_prices(wh: Warehouse, quote_lines: DataFrame, universe_lists: DataFram
     write, and the first valid record per key in arrival order (history
     first, then daily by path date) is inserted in one write; the rows each
     step would have inserted are logged per step.
+
+    A caller that needs the validated lines for other steps too passes them as
+    ``candidates`` (see ``held``); ``quote_lines`` is then not read.
     """
-    dates = daily_path_dates(quote_lines)
-    candidates = history_candidates(quote_lines, universe_lists).unionByName(daily_candidates(quote_lines))
-    candidates = _only_rejects_keep_text(candidates).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = LoadReport("stage_prices")
-        report.counts["rejected"] = quarantine(wh, candidates, "price", run_ts)
-        counts = _insert_by_step(wh, candidates)
-        for step, key in [("stage_history", (0, None)), *((f"stage_daily:{d.isoformat()}", (1, d)) for d in dates)]:
-            report.inserted[step] = counts.get(key, 0)
-            wh.log(step, "staging.stocks", counts.get(key, 0), run_ts)
-        report.counts["missing_history_files"] = missing_history_files(quote_lines, universe_lists).count()
-        return report
-    finally:
-        candidates.unpersist()
+    if candidates is None:
+        validated = history_candidates(quote_lines, universe_lists).unionByName(daily_candidates(quote_lines))
+        with held(validated, StorageLevel.MEMORY_AND_DISK) as candidates:
+            return stage_prices(wh, quote_lines, universe_lists, run_ts, candidates)
+    # Each landed document has lines among the candidates, so they tell which documents there are.
+    dates = daily_path_dates(candidates)
+    report = LoadReport("stage_prices")
+    report.counts["rejected"] = quarantine(wh, candidates, "price", run_ts)
+    counts = _insert_by_step(wh, candidates)
+    for step, key in [("stage_history", (0, None)), *((f"stage_daily:{d.isoformat()}", (1, d)) for d in dates)]:
+        report.inserted[step] = counts.get(key, 0)
+        wh.log(step, "staging.stocks", counts.get(key, 0), run_ts)
+    report.counts["missing_history_files"] = missing_history_files(candidates, universe_lists).count()
+    return report
 
 
 def _as_date(value) -> dt.date:

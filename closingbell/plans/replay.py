@@ -15,6 +15,7 @@ def replay_layers(
     universe_lists: DataFrame,
     root: str,
     run_ts,
+    candidates: DataFrame | None = None,
 ) -> tuple[Warehouse, list[loads.LoadReport]]:
     """Listings, history, every daily path date in ascending order, the star
     schema and the performance mart, written under ``root``.  History and the
@@ -22,12 +23,13 @@ def replay_layers(
 
     Arrival order reproduces a live warehouse: history documents first, then
     daily documents by path date, each by landing time and position.
+    ``candidates`` are the validated price lines, if the caller holds them.
     """
     wh = Warehouse(spark, root)
     with wh.deferred_log():
         reports = [
             loads.stage_listing(wh, listing_lines, run_ts),
-            loads.stage_prices(wh, quote_lines, universe_lists, run_ts),
+            loads.stage_prices(wh, quote_lines, universe_lists, run_ts, candidates),
             loads.curate_full(wh, run_ts),
             loads.performance_snapshot(wh, run_ts),
         ]

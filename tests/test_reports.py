@@ -12,7 +12,7 @@ from lines import (
 )
 from pyspark.sql import functions as F
 
-from closingbell.operators import checks, quality, staging, windows
+from closingbell.operators import checks, quality, reconcile, staging, windows
 from closingbell.plans import daily, jobs, loads
 from closingbell.plans.days import load_days
 from closingbell.plans.replay import replay_layers
@@ -102,6 +102,21 @@ def test_second_replay_inserts_and_counts_nothing(spark, folder):
     assert len(counts) == 7 and not any(counts)
 
 
+def test_held_lines_are_loaded_without_the_raw_ones(spark, folder):
+    quotes, listings, lists = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("quote_lines", "listing_lines", "universe_lists")]
+    lists = lists.union(universe(spark, ["DDD"], "t2"))  # DDD has no document
+    _, expected = replay_layers(spark, quotes, listings, lists, fresh_root(spark, "raw-lines"), RUN)
+    with loads.held(reconcile.price_candidates(quotes, lists)) as candidates:
+        _, reports = replay_layers(spark, quotes.where("false"), listings, lists, fresh_root(spark, "held-lines"), RUN, candidates)
+    assert reports == expected and reports[1].counts["missing_history_files"] == 1
+
+
+def test_corrections_validate_prices_once(spark, folder, monkeypatch):
+    monkeypatch.delattr(loads, "history_candidates")
+    changed = jobs.apply_corrections_job(spark, folder).select("symbol", "cik", "trade_date", "close", "old_close")
+    assert rows(changed) == {("AAA", cik, day(5), Decimal("12.5000"), Decimal("12.0000")) for cik in (1, 9)}
+
+
 def test_history_load_reports_repeats(spark, folder):
     quotes = spark.createDataFrame(history("AAA", [1, 2, 3], ["2024-01-02", "2024-01-03", "2024-01-03"]), LINE_SCHEMA)
     report = loads.stage_history(Warehouse(spark, fresh_root(spark, "repeats")), quotes, universe(spark, ["AAA"]), RUN)
