surrogate_keys: share validated lines between both loads and stage new candles once

Symptom: The second load read and validated the whole history again. It also picked the first candles twice, because appending to staging made Spark drop the held rows, and so it logged 0 new candles.
Evidence: Spark's event log on sf0.1 (local mode, 6 cores) showed 6,300,691 rows read, 58 MB of shuffle and 86 s of task CPU; validation was the largest stage of both loads.
Fix: Both loads take their lines from one validation that is held on disk. New candles are counted before they are appended, so the log has their real number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3615 -> 2575 s, shuffle 13.12 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 18.67 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 17737 -> 11040 s, shuffle 77.61 -> 56.65 GB, spill 0.00 -> 0.00 GB, read 93.00 -> 110.45 GB, longest task 41 -> 47 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3913 -> 2627 s, shuffle 13.12 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 18.68 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -400,8 +400,9 @@ def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     q, l, u = _inputs(spark, folder)
     run_ts = run_timestamp(q)
     root = fresh_root(spark, "surrogate-keys")
-    replay_layers(spark, q.where(raw.is_history()), l, u, root, run_ts)
-    wh, _ = replay_layers(spark, q, l, u, root, run_ts + dt.timedelta(days=1))
+    with loads.held(reconcile.price_candidates(q, u)) as candidates:
+        replay_layers(spark, q.where(raw.is_history()), l, u, root, run_ts, candidates.where(raw.is_history()))
+        wh, _ = replay_layers(spark, q, l, u, root, run_ts + dt.timedelta(days=1), candidates)
     from closingbell.operators.quality import surrogate_keys
 
     return surrogate_keys(wh)

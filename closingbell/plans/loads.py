@@ -176,8 +176,10 @@ def _insert_by_step(wh: Warehouse, candidates: DataFrame) -> dict[tuple[int, dt.
     fresh = first_candles(candidates).join(known, CANDLE_KEY, "left_anti").select(*CANDLE_COLUMNS, "phase", "path_date")
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Counted first: ``fresh`` depends on staging, so the append makes Spark drop and recompute what it holds.
+        counts = {(r["phase"], r["path_date"]): r["count"] for r in fresh.groupBy("phase", "path_date").count().collect()}
         wh.append("staging.stocks", fresh.select(*CANDLE_COLUMNS))
-        return {(r["phase"], r["path_date"]): r["count"] for r in fresh.groupBy("phase", "path_date").count().collect()}
+        return counts
     finally:
         fresh.unpersist()
 

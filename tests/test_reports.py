@@ -18,6 +18,7 @@ from closingbell.plans.days import load_days
 from closingbell.plans.replay import replay_layers
 from closingbell.plans.warehouse import Warehouse
 from closingbell.session import fresh_root
+from closingbell.sources.raw import is_history
 
 RUN = dt.datetime(2024, 2, 1, 6, 0, 0)
 
@@ -117,6 +118,15 @@ def test_corrections_validate_prices_once(spark, folder, monkeypatch):
     assert rows(changed) == {("AAA", cik, day(5), Decimal("12.5000"), Decimal("12.0000")) for cik in (1, 9)}
 
 
+def test_second_replay_counts_what_came_in_between(spark, folder):
+    quotes, listings, lists = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("quote_lines", "listing_lines", "universe_lists")]
+    root = fresh_root(spark, "replayed-later")
+    replay_layers(spark, quotes.where(is_history()), listings, lists, root, RUN)
+    wh, reports = replay_layers(spark, quotes, listings, lists, root, RUN)
+    assert reports[1].inserted == {"stage_history": 0, "stage_daily:2024-01-08": 3}
+    assert wh.read("staging.stocks").count() == 9
+
+
 def test_history_load_reports_repeats(spark, folder):
     quotes = spark.createDataFrame(history("AAA", [1, 2, 3], ["2024-01-02", "2024-01-03", "2024-01-03"]), LINE_SCHEMA)
     report = loads.stage_history(Warehouse(spark, fresh_root(spark, "repeats")), quotes, universe(spark, ["AAA"]), RUN)
@@ -131,7 +141,8 @@ def test_newest_documents_are_scanned(spark, folder):
     assert (json.loads(listed.record)["sector"], json.loads(other.record)["name"]) == ("Utilities", "New Co")
 
 
-def test_keys_are_unique_and_stay(spark, folder):
+def test_keys_are_unique_and_stay(spark, folder, monkeypatch):
+    monkeypatch.delattr(loads, "history_candidates")  # both loads share the lines that were validated before
     keys = jobs.surrogate_keys_job(spark, folder).collect()
     found = {(r.table_name, r.natural_key): r.sk for r in keys}
     assert len(found) == len(keys) == len({(r.table_name, r.sk) for r in keys}) == 3 + 5 + 13
