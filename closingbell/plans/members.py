@@ -46,14 +46,17 @@ def admit_new_members(wh: Warehouse, quote_lines: DataFrame, old_lists: DataFram
     names = F.concat(path_domain(), F.lit(CURRENT_SUFFIX)).alias("domain"), path_symbol().alias("symbol")
     lines = quote_lines.where(is_history()).select("*", *names).join(newcomers, ["domain", "symbol"], "left_semi").drop("domain", "symbol")
     candidates = history_candidates(lines, new_lists).persist(StorageLevel.MEMORY_AND_DISK)
+    candles = first_candles(candidates).select(*CANDLE_COLUMNS).persist(StorageLevel.DISK_ONLY)
     try:
-        report, added = add_late_candles(wh, first_candles(candidates).select(*CANDLE_COLUMNS), folder, "admit_new_members", run_ts)
+        report, added = add_late_candles(wh, candles, folder, "admit_new_members", run_ts)
         wh.replace(QUARANTINE, kept(spark, f"{folder}/quarantine", lambda: checked_again(wh.read(QUARANTINE), candidates)))
-        missing = missing_history_files(quote_lines, new_lists).join(newcomers, ["domain", "symbol"], "left_semi")
+        # The candidates have lines of every document that a new ticker has.
+        missing = missing_history_files(candidates, new_lists).join(newcomers, ["domain", "symbol"], "left_semi")
         report.counts["missing_history_files"] = wh.insert_new(
             "quality.members_without_history", missing.select(F.col("domain").alias("universe"), "symbol", F.lit(run_ts).cast("timestamp").alias("reported_at"))
         )
         close_run(wh, folder)
         return report, loads.fact_in_natural_terms(wh, added)
     finally:
+        candles.unpersist()
         candidates.unpersist()

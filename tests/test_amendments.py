@@ -123,6 +123,17 @@ def test_new_members_bring_their_history(spark):
     assert loads.curate_full(wh, LATER).inserted["curated.fact_stock_prices"] == 0
 
 
+def test_new_members_are_staged_from_held_rows(spark, monkeypatch):
+    """The steps of an admission read its candles and documents several times."""
+    quotes, lists = spark.createDataFrame(history("AAA", [1], DAYS) + history("BBB", [2, 3], DAYS), LINE_SCHEMA), universe(spark, ["AAA", "BBB"])
+    held, add, missing = [], members.add_late_candles, members.missing_history_files
+    monkeypatch.setattr(members, "add_late_candles", lambda wh, candles, *more: held.append(candles.storageLevel.useDisk) or add(wh, candles, *more))
+    monkeypatch.setattr(members, "missing_history_files", lambda lines, new: held.append(lines.storageLevel.useDisk) or missing(lines, new))
+    wh, _ = replay_layers(spark, quotes, listing_lines(spark, [("BBB", 2, {})]), universe(spark, ["AAA"]), fresh_root(spark, "held-members"), RUN)
+    _, added = members.admit_new_members(wh, quotes, universe(spark, ["AAA"]), lists, LATER)
+    assert [int(r.close) for r in added.orderBy("trade_date").collect()] == [2, 3] and held == [True, True]
+
+
 def test_quarantined_records_are_taken_back_once(spark):
     """AAA's document is landed again: day 3 is mended, day 4 too but a daily document's candle came first, day 5
     fails for another reason, and the new document ends before day 39.  BBB joins the universe."""
